@@ -64,6 +64,6 @@ def boosted_classifier(trees: int = 8, depth: int = 4, seed: int = SEED) -> GBTC
     )
 
 
-def logistic_classifier(max_iter: int = 50, penalty: float = 1e-4) -> LogisticRegression:
+def logistic_classifier(max_iter: int = 20, penalty: float = 1e-4) -> LogisticRegression:
     """Multinomial logistic regression. The slight penalty keeps coefficients finite on separable classes."""
     return LogisticRegression(family="multinomial", maxIter=max_iter, regParam=penalty)

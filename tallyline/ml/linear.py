@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.sampling import SEED, uniform_draw
 from tallyline.ml.moments import Moments, moments_by, moments_of
-from tallyline.ml.preparation import assembler
+from tallyline.ml.preparation import VECTOR, assembler
 from tallyline.ml.tuning import TRAIN_SHARE, Search, Setting, Trial, best_trial
 from tallyline.session import in_parallel, summary_frame
 
@@ -26,6 +27,8 @@ DEFAULT_SETTING: Setting = {"maxIter": 20, "regParam": 0.5, "elasticNetParam": 0
 # Features whose correlation matrix has an eigenvalue this small depend on each other up to rounding error.
 _COLLINEAR_BELOW = 1e-11
 
+_FAR_IN_DEVIATIONS = 1000
+
 
 @dataclass(frozen=True, eq=False)
 class LinearFit:
@@ -56,13 +59,15 @@ def fit_elastic_nets(spark: SparkSession, training: Moments, settings: Sequence[
     """One elastic net per setting, without touching the training rows again."""
     if not training.count:
         raise ValueError(f"no complete rows to learn {training.label} from")
-    packing = assembler(training.features)
     schema = ", ".join(f"`{name}` double" for name in (*training.features, training.label))
-    rows = packing.transform(summary_frame(spark, _equivalent_rows(training), schema)).coalesce(1)
+    rows = summary_frame(spark, _equivalent_rows(training), schema)
+    preparation = Pipeline(stages=_preparation(training)).fit(rows)
+    prepared, vector = preparation.transform(rows).coalesce(1), preparation.stages[-1].getOutputCol()
 
     def fit(setting: Setting) -> LinearFit:
-        found = LinearRegression(labelCol=training.label, **setting).fit(rows)
-        return LinearFit(PipelineModel([packing, found]), found.coefficients.toArray(), found.intercept, training)
+        found = LinearRegression(featuresCol=vector, labelCol=training.label, **setting).fit(prepared)
+        slopes = found.coefficients.toArray()
+        return LinearFit(PipelineModel([*preparation.stages, found]), slopes, training.intercept(slopes), training)
 
     return in_parallel(spark, fit, settings)
 
@@ -111,11 +116,19 @@ def least_squares(frame: DataFrame, features: Sequence[str], label: str) -> Data
     if np.linalg.eigvalsh(found.correlation[:-1, :-1]).min() < _COLLINEAR_BELOW:
         return summary_frame(frame.sparkSession, [(found.count, *[None] * len(figures))], schema)
     slopes = np.linalg.solve(found.covariance[:-1, :-1], found.covariance[:-1, -1])
-    intercept = found.label_mean - slopes @ found.mean[:-1]
+    intercept = found.intercept(slopes)
     row = (found.count, intercept, *slopes, found.rmse(slopes, intercept), found.r2(slopes, intercept))
     return summary_frame(frame.sparkSession, [row], schema)
 
 
+def _preparation(moments: Moments) -> list[VectorAssembler | StandardScaler]:
+    """Packing the features, and centring them if one lies so far from zero that MLlib would lose its variance."""
+    stages, deviation = [assembler(moments.features)], moments.deviation[:-1]
+    if np.any((deviation > 0) & (np.abs(moments.mean[:-1]) > _FAR_IN_DEVIATIONS * deviation)):
+        stages.append(StandardScaler(withMean=True, withStd=False, inputCol=VECTOR, outputCol=f"centred_{VECTOR}"))
+    return stages
+
+
 def _equivalent_rows(moments: Moments) -> np.ndarray:
     """Rows with the given means and covariances: one on each side of the mean along every principal axis."""
     variances, axes = np.linalg.eigh(moments.correlation)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.ml.models import PREDICTION
-from tallyline.ml.preparation import is_complete
+from tallyline.ml.models import PREDICTED_CLASS, PREDICTION
+from tallyline.ml.preparation import complete_rows, is_complete
+from tallyline.operators.encoding import quantile_buckets
 
 
 def rmse(label: Column, prediction: Column) -> Column:
@@ -33,3 +34,28 @@ def regression_quality(scored: DataFrame, label: str, baseline: float | Column)
         rmse(actual, F.col(PREDICTION)).alias("rmse"),
         rmse(actual, F.col("_baseline")).alias("baseline_rmse"),
     )
+
+
+def calibration(scored: DataFrame, label: str, buckets: int = 10) -> DataFrame:
+    """Per quantile bucket of the prediction: its rows, their mean prediction and their mean label.
+
+    Where the two means part, the model is biased for that kind of row, however good its overall error is.
+    """
+    tested = complete_rows(scored.select(label, PREDICTION), [label, PREDICTION])
+    return quantile_buckets(tested, PREDICTION, buckets).groupBy("bucket").agg(
+        F.count("*").alias("test_rows"), F.avg(PREDICTION).alias("predicted"), F.avg(label).alias("observed")
+    )
+
+
+def class_quality(scored: DataFrame, label: str) -> DataFrame:
+    """Per class: how often it occurs and how often it is predicted, with its precision and recall."""
+    outcomes = scored.select(label, PREDICTED_CLASS, (F.col(label) == F.col(PREDICTED_CLASS)).alias("hit"))
+    mentions = outcomes.unpivot("hit", [label, PREDICTED_CLASS], "role", "class")
+    is_actual = F.col("role") == label
+    actual, predicted, hits = F.count_if(is_actual), F.count_if(~is_actual), F.count_if(is_actual & F.col("hit"))
+    return mentions.groupBy(F.col("class").alias(label)).agg(
+        actual.alias("actual_rows"),
+        predicted.alias("predicted_rows"),
+        F.try_divide(hits, predicted).alias("precision"),
+        F.try_divide(hits, actual).alias("recall"),
+    )

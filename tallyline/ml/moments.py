@@ -63,6 +63,10 @@ class Moments:
         scale = np.where(self.deviation > 0, self.deviation, 1.0)
         return self.covariance / np.outer(scale, scale)
 
+    def intercept(self, coefficients: np.ndarray) -> float:
+        """The intercept with which a linear model's mean residual on these rows is 0."""
+        return float(self.mean[-1] - coefficients @ self.mean[:-1])
+
     def rmse(self, coefficients: np.ndarray, intercept: float) -> float | None:
         """The root mean squared error of a linear model on these rows; None without rows."""
         if not self.count:

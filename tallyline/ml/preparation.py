@@ -12,7 +12,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.session import persisted
+from tallyline.session import persisted, spread
 
 VECTOR = "features"
 
@@ -33,15 +33,10 @@ def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def training_rows(frame: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
     """The complete rows of ``columns``, cached inside the block for learners that pass over them many times.
 
-    An input with fewer partitions than the cluster has cores is dealt out evenly. Rows are sorted within each
-    partition, because MLlib's random draws go by row position: a partition that is rebuilt after an executor
-    is lost, or in a rerun, then draws the same rows again.
+    Rows are sorted within each partition, because MLlib's random draws go by row position: a partition that
+    is rebuilt after an executor is lost, or in a rerun, then draws the same rows again.
     """
-    rows = complete_rows(frame.select(*columns), columns)
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
-    return persisted(rows.sortWithinPartitions(*columns))
+    return persisted(spread(complete_rows(frame.select(*columns), columns)).sortWithinPartitions(*columns))
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.advertising import CLICK, PER_CLICK, PER_THOUSAND_VIEWS, VIEW, has_excess_clicks
-from tallyline.operators.tallies import combined, roll_up
+from tallyline.functions.advertising import CLICK, PER_CLICK, PER_THOUSAND_VIEWS, VIEW, charges, has_excess_clicks
+from tallyline.operators.tallies import combined, roll_up, tallies
 
 OK = "ok"
 
@@ -84,6 +84,35 @@ def excess_click_patterns(
     )
 
 
+def never_viewed_by_platform(log: DataFrame) -> DataFrame:
+    """Per platform: the ads that were clicked on it but never viewed anywhere, and their clicks there."""
+    views_anywhere = F.sum("views").over(Window.partitionBy("ad_id"))
+    return (
+        roll_up(log, "ad_id", "platform")
+        .withColumn("views", views_anywhere)
+        .where((F.col("views") == 0) & (F.col("clicks") > 0))
+        .groupBy("platform")
+        .agg(F.count("*").alias("ads"), *combined("clicks"))
+    )
+
+
+def repeated_events(events: DataFrame) -> DataFrame:
+    """Per reporting day: the rows that repeat another in every column, and what they were billed.
+
+    The log has no event key, so a resent row looks like a simultaneous one. The figures are therefore the most
+    that resending can have added.
+    """
+    different = events.groupBy(events.columns).agg((F.count("*") - 1).alias("repeats"))
+    repeats = tallies(different).withColumns({name: F.col(name) * F.col("repeats") for name in ("views", "clicks")})
+    return repeats.groupBy("date").agg(
+        F.sum(F.col("repeats") + 1).alias("events"),
+        F.sum("repeats").alias("repeats"),
+        F.sum("views").alias("repeated_views"),
+        F.sum("clicks").alias("repeated_clicks"),
+        charges().cast("double").alias("repeated_revenue"),
+    )
+
+
 def click_before_view(log: DataFrame) -> DataFrame:
     """The viewed ads whose first click is strictly earlier than their first view."""
     ads = roll_up(log, "ad_id").where(F.col("first_click") < F.col("first_view"))

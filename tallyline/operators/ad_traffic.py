@@ -45,6 +45,24 @@ def daily_leaders(ad_days: DataFrame, k: int = 10) -> DataFrame:
     return ad_days.select("date", "ad_id", rank.alias("rank"), "views", "clicks").where(F.col("rank") <= k)
 
 
+def traffic_spikes(log: DataFrame, days_back: int = 7, factor: float = 2.0) -> DataFrame:
+    """Each reporting day's events against the median of the days before it, and the ad with most of them.
+
+    A day with at least ``factor`` times the usual events is a spike, which ``spike_attribution`` can explain.
+    """
+    busiest = F.min(F.struct((-F.col("events")).alias("negated_events"), "ad_id"))
+    days = roll_up(log, "date", "ad_id").groupBy("date").agg(*combined("events"), busiest.alias("busiest"))
+    days_before = Window.orderBy(F.unix_date("date")).rangeBetween(-days_back, -1)
+    return days.withColumn("usual_events", F.percentile("events", 0.5).over(days_before)).select(
+        "date",
+        "events",
+        "usual_events",
+        (F.col("events") >= F.col("usual_events") * factor).eqNullSafe(True).alias("is_spike"),
+        F.col("busiest.ad_id").alias("top_ad"),
+        (-F.col("busiest.negated_events") / F.col("events")).alias("top_ad_share"),
+    )
+
+
 def spike_attribution(log: DataFrame, day: date) -> DataFrame:
     """Each ad's views and clicks on ``day`` and the day before, and its share of the growth between them."""
     day_before = day - timedelta(days=1)
@@ -59,7 +77,8 @@ def spike_attribution(log: DataFrame, day: date) -> DataFrame:
             _sum_where(views, F.col("date") == day).alias("views"),
             _sum_where(clicks, F.col("date") == day).alias("clicks"),
         )
-        .withColumn("growth", views + clicks - F.col("views_before") - F.col("clicks_before"))
+        # Naming the counts in the order above lets the total below share this aggregation's scan and shuffle.
+        .withColumn("growth", -F.col("views_before") - F.col("clicks_before") + views + clicks)
     )
     return ads.withColumn("growth_share", F.try_divide("growth", ads.agg(F.sum("growth")).scalar()))
 

@@ -13,9 +13,11 @@ from tallyline.functions.clock import LOCAL_ZONE, Zone, local_date
 from tallyline.functions.numbers import exact_sum, or_zero, rounded_ratio
 from tallyline.functions.text import ASCII_DIGITS, first_match, first_word
 
+_DAYS_PER_WORD = 64
+
 
 def taxi_totals(trips: DataFrame, include_unknown: bool = False) -> DataFrame:
-    """Per taxi: its ``trips`` and their decimal ``miles``, ``revenue`` and ``tips``, null without values.
+    """Per taxi: its ``trips`` and their decimal ``miles`` and ``revenue``, null without values.
 
     Trips without a taxi are left out, unless ``include_unknown`` counts them as one more taxi.
     """
@@ -82,9 +84,18 @@ def make_earnings(totals: DataFrame, cars: DataFrame) -> DataFrame:
 
 
 def taxi_summary(trips: DataFrame, cars: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFrame:
-    """One line for every taxi in either table: its totals, active days, number of cars and first model."""
-    active_days = F.count_distinct(local_date("trip_start_timestamp", zone)).alias("active_days")
-    driven = _with_taxi(trips).groupBy("taxi_id").agg(*_totals(), active_days)
+    """One line for every taxi in either table: its totals, active days, number of cars and first model.
+
+    Active days are marked as bits, 64 to a word, so a taxi is shuffled once per word and not once per day.
+    """
+    day = F.unix_date(local_date("trip_start_timestamp", zone))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, _DAYS_PER_WORD))
+    spans = _with_taxi(trips).groupBy("taxi_id", F.floor(day / _DAYS_PER_WORD)).agg(
+        *_totals(), exact_sum(F.col("tips")).alias("tips"), F.bit_count(F.bit_or(day_bit)).alias("active_days")
+    )
+    driven = spans.groupBy("taxi_id").agg(
+        *(F.sum(name).alias(name) for name in ("trips", "miles", "revenue", "tips", "active_days"))
+    )
     registered = _with_taxi(cars).groupBy("taxi_id").agg(
         F.count("*").alias("cars"), F.min("car_model").alias("car_model")
     )
@@ -100,7 +111,6 @@ def _totals() -> list[Column]:
         F.count("*").alias("trips"),
         exact_sum(F.col("trip_miles")).alias("miles"),
         exact_sum(F.col("trip_total")).alias("revenue"),
-        exact_sum(F.col("tips")).alias("tips"),
     ]
 
 

@@ -1,7 +1,7 @@
 """Tallies: the additive form of the ad log that every ad operator works on.
 
-A tally stands for one or more events with the same attributes. It holds their counts and their first and
-last times, all of which combine further. So an operator gives the same answer on the raw log as on any
+A tally stands for one or more events with the same attributes. It holds their counts and their first
+times, all of which combine further. So an operator gives the same answer on the raw log as on any
 roll-up that kept the attributes it needs, and a job with many questions has to scan the log only once.
 Combining happens before the shuffle, so an ad with a third of all events leaves each task as one row.
 """
@@ -20,31 +20,31 @@ _COMBINE = {
     "first_time": F.min,
     "first_view": F.min,
     "first_click": F.min,
-    "last_time": F.max,
 }
 
 
 def tallies(log: DataFrame) -> DataFrame:
     """Raw events as tallies of one event each; a roll-up, which has no ``event`` column, as it is.
 
-    Raw events also gain the attribute ``event_date``: the day of ``time`` as stored, which need not be the
-    reporting day in ``date``.
+    Events with a ``time`` also gain the attribute ``event_date``: the day of that time as stored, which need
+    not be the reporting day in ``date``.
     """
     if "event" not in log.columns:
         return log
     time, is_view, is_click = F.col("time"), F.col("event") == VIEW, F.col("event") == CLICK
-    return log.withColumns(
-        {
+    added = {
+        "events": F.lit(1).cast("long"),
+        "views": F.when(is_view, 1).otherwise(0).cast("long"),
+        "clicks": F.when(is_click, 1).otherwise(0).cast("long"),
+    }
+    if "time" in log.columns:
+        added |= {
             "event_date": time.cast("date"),
-            "events": F.lit(1).cast("long"),
-            "views": F.when(is_view, 1).otherwise(0).cast("long"),
-            "clicks": F.when(is_click, 1).otherwise(0).cast("long"),
             "first_time": time,
             "first_view": F.when(is_view, time),
             "first_click": F.when(is_click, time),
-            "last_time": time,
         }
-    ).drop("event")
+    return log.withColumns(added).drop("event")
 
 
 def combined(*measures: str) -> list[Column]:
@@ -54,4 +54,5 @@ def combined(*measures: str) -> list[Column]:
 
 def roll_up(log: DataFrame, *keys: str | Column) -> DataFrame:
     """One tally per value of ``keys``. Spark prunes the measures that the caller doesn't go on to use."""
-    return tallies(log).groupBy(*keys).agg(*combined(*_COMBINE))
+    rows = tallies(log)
+    return rows.groupBy(*keys).agg(*combined(*(name for name in rows.columns if name in _COMBINE)))

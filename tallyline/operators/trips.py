@@ -12,6 +12,7 @@ from tallyline.operators.statistics import covariation
 CASH = "Cash"
 
 _HOURS_PER_DAY_QUARTER = 6
+_SECONDS_PER_HOUR = 3600
 
 
 def price_against_distance(trips: DataFrame) -> DataFrame:
@@ -50,6 +51,27 @@ def top_tip_dates(trips: DataFrame, k: int = 3, zone: Zone = LOCAL_ZONE) -> Data
     )
 
 
+def quality_audit(trips: DataFrame, max_miles_per_hour: float = 100) -> DataFrame:
+    """How many trips show each ``fault`` that distorts means and rankings. A trip can show several."""
+    start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
+    miles, seconds, total = F.col("trip_miles"), F.col("trip_seconds"), F.col("trip_total")
+    faults = {
+        "no_taxi": F.col("taxi_id").isNull(),
+        "missing_time": start.isNull() | end.isNull(),
+        "missing_measure": seconds.isNull() | miles.isNull() | total.isNull(),
+        "ends_before_start": end < start,
+        "no_distance": miles <= 0,
+        "too_fast": miles * _SECONDS_PER_HOUR > seconds * float(max_miles_per_hour),
+        "total_not_positive": total <= 0,
+    }
+    counts = (F.count_if(shown).alias(fault) for fault, shown in faults.items())
+    return (
+        trips.agg(F.count("*").alias("all_trips"), *counts)
+        .unpivot("all_trips", list(faults), "fault", "trips")
+        .select("fault", "trips", F.try_divide("trips", "all_trips").alias("share"))
+    )
+
+
 def hourly_starts(trips: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFrame:
     """``trips`` per local ``date`` and ``hour`` of their start: the input of the three views of demand.
 

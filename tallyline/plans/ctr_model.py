@@ -40,7 +40,8 @@ def train_model(
     tested = regression_quality(score(winner.model, test), LABEL, winner.training.label_mean).first()
     skipped = train.count() - winner.training.count
     logger.info("Skipped %d training rows and %d test rows as incomplete", skipped, tested.skipped_rows)
-    logger.info("Best setting %s: validation RMSE %s, test RMSE %s", search.best.setting, search.best.score, tested.rmse)
+    best = search.best
+    logger.info("Best setting %s: validation RMSE %s, test RMSE %s", best.setting, best.score, tested.rmse)
     if not winner.coefficients.any():
         logger.warning("The penalty removed every coefficient, so the model is a constant. Try lighter ones.")
     report = tuning_report(spark, search, "max_iter int, reg_param double, l1_ratio double, validation_rmse double")

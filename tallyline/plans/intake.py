@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import ad_audit
-from tallyline.session import in_parallel, persisted
+from tallyline.session import in_parallel, spread
 from tallyline.sources import csv_lines, files
-from tallyline.sources.parquet import read_stored, replace_partitions, store_all
+from tallyline.sources.parquet import read_stored, replace_partitions, store, store_all
 from tallyline.sources.tables import AD_EVENTS, TAXI_TRIPS
 
 
@@ -38,14 +38,15 @@ def load_ad_events(spark: SparkSession, log_path: str, target_folder: str) -> Da
 def import_trips(lines: DataFrame, target_folder: str) -> DataFrame:
     """Type CSV lines into the Parquet folder ``trips``, and put damaged ones in ``quarantine``.
 
-    Both folders are replaced. Returns every ``line_id`` with its ``status`` and, if it is sound, its trip.
+    Lines are parsed once, into ``lines``, which traces every trip back to its line. All three folders are
+    replaced. Returns every ``line_id`` with its ``status`` and, if it is sound, its trip.
     """
     trip_columns, is_sound = TAXI_TRIPS.schema.names, F.col("status") == csv_lines.OK
-    parsed = csv_lines.parse_lines(lines, TAXI_TRIPS.schema)
-    with persisted(parsed.withColumn("line", F.when(~is_sound, F.col("line")))) as rows:
-        outputs = {
-            "trips": rows.where(is_sound).select(trip_columns),
-            "quarantine": rows.where(~is_sound).select("line_id", "file_name", "line", "status"),
-        }
-        store_all(lines.sparkSession, outputs, target_folder)
-    return parsed.select("line_id", "status", *trip_columns)
+    parsed = csv_lines.parse_lines(spread(lines), TAXI_TRIPS.schema)
+    checked = store(parsed.withColumn("line", F.when(~is_sound, F.col("line"))), files.join(target_folder, "lines"))
+    outputs = {
+        "trips": checked.where(is_sound).select(trip_columns),
+        "quarantine": checked.where(~is_sound).select("line_id", "file_name", "line", "status"),
+    }
+    store_all(lines.sparkSession, outputs, target_folder)
+    return checked.select("line_id", "status", *trip_columns)

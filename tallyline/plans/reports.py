@@ -21,17 +21,9 @@ from tallyline.sources import files
 from tallyline.sources.parquet import store, store_all
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS
 
-_AD_ATTRIBUTES = (
-    "ad_id",
-    "date",
-    "event_date",
-    "platform",
-    "campaign_union_id",
-    "ad_cost_type",
-    "ad_cost",
-    "has_video",
-    "target_audience_count",
-)
+_PRICING = ("ad_id", "campaign_union_id", "ad_cost_type", "ad_cost")
+_PLACEMENT = ("platform", "has_video", "target_audience_count")
+_AUDITED_ATTRIBUTES = ("ad_cost_type", "has_video", "campaign_union_id", "ad_cost", "target_audience_count")
 
 
 def ad_report(spark: SparkSession, log_path: str, report_folder: str) -> DataFrame:
@@ -39,26 +31,19 @@ def ad_report(spark: SparkSession, log_path: str, report_folder: str) -> DataFra
 
     The peak is the reporting day with the most events. The rate percentile is that of the day before it.
     """
-    with persisted(roll_up(AD_EVENTS.read(spark, log_path), *_AD_ATTRIBUTES)) as log:
-        busiest = roll_up(log, "date").orderBy(F.desc("events"), "date").select("date").first()
-        # An empty log has no peak, and then any day gives the same empty tables.
-        tables = store_all(spark, _ad_tables(log, busiest.date if busiest else date.today()), report_folder)
-    rates, video, revenue = tables["ctr_summary_valid"], tables["ctr_by_video"], tables["daily_revenue"]
-    headlines = {
-        "events": or_zero(tables["daily_stats"].agg(F.sum("events")).scalar()),
-        "peak_date": _leading(tables["daily_stats"], "date", F.desc("events")),
-        "peak_ad": _leading(tables["peak_day_ads"], "ad_id", F.desc("views")),
-        "mean_ctr": rates.select("mean_ctr").scalar(),
-        "median_ctr": rates.select("median_ctr").scalar(),
-        "video_ctr": F.round(video.select("avg_with_video").scalar(), 5),
-        "plain_ctr": F.round(video.select("avg_without_video").scalar(), 5),
-        "excess_click_ads": tables["excess_click_count"].select("ads").scalar(),
-        "best_date": _leading(revenue, "date", F.desc("revenue")),
-        "worst_date": _leading(revenue, "date", F.asc("revenue")),
-        "top_platform": _leading(tables["platform_stats"], "platform", F.desc("views")),
-        "early_click_ads": tables["click_before_view"].agg(F.count("*")).scalar(),
-    }
-    return _store_headlines(spark, headlines, report_folder)
+    events = AD_EVENTS.read(spark, log_path)
+    with (
+        persisted(roll_up(events, *_PRICING, *_PLACEMENT, "date", "event_date")) as detail,
+        persisted(roll_up(detail, *_PRICING, "date")) as ad_days,
+        persisted(roll_up(detail, *_PRICING, *_PLACEMENT)) as ads,
+    ):
+        results = {
+            **_tables_by_ad(ads),
+            **_tables_by_day(ad_days),
+            "excess_clicks_by_day_platform": ad_audit.excess_clicks_by_day_platform(detail),
+        }
+        tables = store_all(spark, results, report_folder)
+    return _store_headlines(spark, _ad_headlines(tables), report_folder)
 
 
 def trip_report(
@@ -90,27 +75,52 @@ def trip_report(
     return _store_headlines(spark, _trip_headlines(tables), report_folder)
 
 
-def _ad_tables(log: DataFrame, peak: date) -> dict[str, DataFrame]:
-    peak_day_ads = roll_up(log.where(F.col("date") == peak), "ad_id")
+def _tables_by_ad(ads: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "ctr_summary_all": ad_ctr.ctr_summary_all(ads),
+        "ctr_summary_valid": ad_ctr.ctr_summary_valid(ads),
+        "ctr_by_video": ad_ctr.ctr_by_video(ads),
+        "top_ctr": ad_ctr.top_ctr(ads),
+        "platform_stats": ad_traffic.platform_stats(ads),
+        "platform_share": ad_traffic.platform_share(ads),
+        "excess_click_count": ad_audit.excess_click_count(ads),
+        "excess_clicks_by_attribute": ad_audit.excess_clicks_by_each(ads, _AUDITED_ATTRIBUTES),
+        "excess_click_patterns": ad_audit.excess_click_patterns(ads),
+        "click_before_view": ad_audit.click_before_view(ads),
+        "first_event_click": ad_audit.first_event_click(ads),
+    }
+
+
+def _tables_by_day(ad_days: DataFrame) -> dict[str, DataFrame]:
+    busiest = roll_up(ad_days, "date").orderBy(F.desc("events"), "date").select("date").first()
+    # An empty log has no peak, and then any day gives the same empty tables.
+    peak = busiest.date if busiest else date.today()
+    peak_day_ads = roll_up(ad_days.where(F.col("date") == peak), "ad_id")
     return {
-        "ctr_summary_all": ad_ctr.ctr_summary_all(log),
-        "ctr_summary_valid": ad_ctr.ctr_summary_valid(log),
-        "ctr_by_video": ad_ctr.ctr_by_video(log),
-        "ctr_quantile_before_peak": ad_ctr.ctr_quantile(log, peak - timedelta(days=1)),
-        "top_ctr": ad_ctr.top_ctr(log),
-        "daily_stats": ad_traffic.daily_stats(log),
-        "top_ad_days": ad_traffic.top_ad_days(log),
+        "ctr_quantile_before_peak": ad_ctr.ctr_quantile(ad_days, peak - timedelta(days=1)),
+        "daily_stats": ad_traffic.daily_stats_of_ad_days(ad_days),
+        "top_ad_days": ad_traffic.top_ad_days(ad_days),
         "peak_day_ads": peak_day_ads.select("ad_id", "events", "views", "clicks"),
-        "peak_day_growth": ad_traffic.spike_attribution(log, peak),
-        "platform_stats": ad_traffic.platform_stats(log),
-        "platform_share": ad_traffic.platform_share(log),
-        "daily_revenue": ad_billing.exact_daily_revenue(log),
-        "excess_click_count": ad_audit.excess_click_count(log),
-        "excess_clicks_by_day_platform": ad_audit.excess_clicks_by_day_platform(log),
-        "excess_clicks_by_attribute": ad_audit.excess_clicks_by_each(log),
-        "excess_click_patterns": ad_audit.excess_click_patterns(log),
-        "click_before_view": ad_audit.click_before_view(log),
-        "first_event_click": ad_audit.first_event_click(log),
+        "peak_day_growth": ad_traffic.spike_attribution(ad_days, peak),
+        "daily_revenue": ad_billing.exact_daily_revenue(ad_days),
+    }
+
+
+def _ad_headlines(tables: Mapping[str, DataFrame]) -> dict[str, Column]:
+    rates, video, revenue = tables["ctr_summary_valid"], tables["ctr_by_video"], tables["daily_revenue"]
+    return {
+        "events": or_zero(tables["daily_stats"].agg(F.sum("events")).scalar()),
+        "peak_date": _leading(tables["daily_stats"], "date", F.desc("events")),
+        "peak_ad": _leading(tables["peak_day_ads"], "ad_id", F.desc("views")),
+        "mean_ctr": rates.select("mean_ctr").scalar(),
+        "median_ctr": rates.select("median_ctr").scalar(),
+        "video_ctr": F.round(video.select("avg_with_video").scalar(), 5),
+        "plain_ctr": F.round(video.select("avg_without_video").scalar(), 5),
+        "excess_click_ads": tables["excess_click_count"].select("ads").scalar(),
+        "best_date": _leading(revenue, "date", F.desc("revenue")),
+        "worst_date": _leading(revenue, "date", F.asc("revenue")),
+        "top_platform": _leading(tables["platform_stats"], "platform", F.desc("views")),
+        "early_click_ads": tables["click_before_view"].agg(F.count("*")).scalar(),
     }
 
 

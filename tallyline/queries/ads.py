@@ -39,6 +39,27 @@ SELECT * FROM {counts_per("ad_id, date")} ORDER BY views DESC, clicks DESC, ad_i
 """
 
 
+def ads_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days had at least twice the usual traffic of the week before, and each day's busiest ad."""
+    return ad_traffic.traffic_spikes(AD_EVENTS.load(spark, data_dir))
+
+
+ADS_TRAFFIC_SPIKES_SQL = """
+WITH ads AS (SELECT date, ad_id, count(*) AS n FROM ad_events GROUP BY ALL),
+     days AS (
+         SELECT date, sum(n)::BIGINT AS events, first(ad_id ORDER BY n DESC, ad_id) AS top_ad, max(n) AS most
+         FROM ads GROUP BY date
+     )
+SELECT date, events, usual_events, coalesce(events >= 2 * usual_events, false) AS is_spike,
+       top_ad, most / events AS top_ad_share
+FROM (
+    SELECT *, (SELECT median(events) FROM days AS earlier WHERE days.date - earlier.date BETWEEN 1 AND 7)
+               AS usual_events
+    FROM days
+)
+"""
+
+
 def ads_spike_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each ad's views and clicks grew into the spike of 2019-04-05."""
     return ad_traffic.spike_attribution(AD_EVENTS.load(spark, data_dir), SPIKE_DAY)

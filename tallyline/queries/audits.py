@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import ad_audit
 from tallyline.plans.intake import load_ad_events
-from tallyline.queries.sql_parts import counts_per
+from tallyline.queries.sql_parts import EARNING, counts_per
 from tallyline.sources.files import scratch_folder
 from tallyline.sources.tables import AD_EVENTS
 
@@ -107,6 +107,32 @@ FROM seen JOIN {counts_per("ad_id")} USING (ad_id) GROUP BY attribute, value
 """
 
 
+def ads_never_viewed_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which platforms ads get clicks although no view of them was ever logged."""
+    return ad_audit.never_viewed_by_platform(AD_EVENTS.load(spark, data_dir))
+
+
+ADS_NEVER_VIEWED_BY_PLATFORM_SQL = """
+SELECT platform, count(DISTINCT ad_id) AS ads, count(*) AS clicks FROM ad_events
+WHERE event = 'click' AND ad_id NOT IN (SELECT ad_id FROM ad_events WHERE event = 'view') GROUP BY platform
+"""
+
+
+def ads_repeated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's rows are exact repeats, and how much of its revenue rests on them."""
+    return ad_audit.repeated_events(AD_EVENTS.load(spark, data_dir))
+
+
+ADS_REPEATED_EVENTS_SQL = f"""
+SELECT date, count(*) AS events, count(*) FILTER (is_repeat) AS repeats,
+       count(*) FILTER (is_repeat AND event = 'view') AS repeated_views,
+       count(*) FILTER (is_repeat AND event = 'click') AS repeated_clicks,
+       sum(if(is_repeat, {EARNING}, 0))::DOUBLE AS repeated_revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(AD_EVENTS.schema.names)}) > 1 AS is_repeat FROM ad_events)
+GROUP BY date
+"""
+
+
 def ads_click_before_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewed ads that were clicked before their first view."""
     return ad_audit.click_before_view(AD_EVENTS.load(spark, data_dir))

@@ -8,9 +8,9 @@ from tallyline.plans.incremental import AdFeatureTable, EventDayRevenue
 from tallyline.queries.ads import ADS_DAILY_STATS_SQL
 from tallyline.queries.features import AD_FEATURES_SQL
 from tallyline.queries.sql_parts import EARNING, LOCAL_START, VIEWS_AND_CLICKS, counts_per
-from tallyline.sources.arrivals import date_loads, file_stream, replay
+from tallyline.sources.arrivals import date_loads, file_stream
 from tallyline.sources.files import scratch_folder
-from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS
+from tallyline.sources.tables import AD_EVENTS, TAXI_CARS
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
 from tallyline.streaming.trips import CarModelUsage, SlidingDemand
@@ -40,7 +40,7 @@ GROUP BY event_day
 
 def stream_ads_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily traffic table, built from the log as a stream."""
-    return DailyStats(spark, scratch_folder(spark, "daily-stats")).catch_up(replay(spark, AD_EVENTS, data_dir))
+    return DailyStats(spark, scratch_folder(spark, "daily-stats")).backfill(data_dir)
 
 
 STREAM_ADS_DAILY_STATS_SQL = ADS_DAILY_STATS_SQL
@@ -48,8 +48,7 @@ STREAM_ADS_DAILY_STATS_SQL = ADS_DAILY_STATS_SQL
 
 def stream_ads_hourly_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, clicks and their rate per hour and platform, built from the log as a stream."""
-    job = HourlyPlatform(spark, scratch_folder(spark, "hourly-platform"))
-    return job.catch_up(replay(spark, AD_EVENTS, data_dir))
+    return HourlyPlatform(spark, scratch_folder(spark, "hourly-platform")).backfill(data_dir)
 
 
 STREAM_ADS_HOURLY_PLATFORM_SQL = f"""
@@ -60,8 +59,7 @@ FROM {counts_per("date_trunc('hour', time) AS hour_start, platform")}
 
 def stream_campaign_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's spend, billed from the log as a stream."""
-    job = CampaignSpend(spark, scratch_folder(spark, "campaign-spend"))
-    return job.catch_up(replay(spark, AD_EVENTS, data_dir))
+    return CampaignSpend(spark, scratch_folder(spark, "campaign-spend")).backfill(data_dir)
 
 
 STREAM_CAMPAIGN_SPEND_SQL = f"""
@@ -72,7 +70,7 @@ FROM ad_events GROUP BY campaign_union_id
 
 def stream_ads_click_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of ads with suspect logging, kept from the log as a stream."""
-    return ClickAudit(spark, scratch_folder(spark, "click-audit")).catch_up(replay(spark, AD_EVENTS, data_dir))
+    return ClickAudit(spark, scratch_folder(spark, "click-audit")).backfill(data_dir)
 
 
 STREAM_ADS_CLICK_AUDIT_SQL = f"""
@@ -85,8 +83,7 @@ FROM ad_events GROUP BY ad_id HAVING excess_clicks OR click_first
 
 def stream_ads_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten busiest ads, ranked from the log as a stream."""
-    job = DailyLeaders(spark, scratch_folder(spark, "daily-leaders"))
-    return job.catch_up(replay(spark, AD_EVENTS, data_dir))
+    return DailyLeaders(spark, scratch_folder(spark, "daily-leaders")).backfill(data_dir)
 
 
 STREAM_ADS_DAILY_LEADERS_SQL = f"""
@@ -136,8 +133,7 @@ FROM delivered JOIN watermarks USING (batch) GROUP BY ALL
 
 def stream_trips_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi demand in sliding one-hour windows, built from the trips as a stream."""
-    job = SlidingDemand(spark, scratch_folder(spark, "sliding-demand"))
-    return job.catch_up(replay(spark, TAXI_TRIPS, data_dir))
+    return SlidingDemand(spark, scratch_folder(spark, "sliding-demand")).backfill(data_dir)
 
 
 STREAM_TRIPS_DEMAND_SQL = f"""
@@ -153,7 +149,7 @@ SELECT window_start, count(*) AS trips, coalesce(sum(trip_total), 0) AS revenue
 def stream_trips_by_car_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and miles per car model, built from the trips as a stream."""
     job = CarModelUsage(spark, scratch_folder(spark, "car-model-usage"), TAXI_CARS.load(spark, data_dir))
-    return job.catch_up(replay(spark, TAXI_TRIPS, data_dir))
+    return job.backfill(data_dir)
 
 
 STREAM_TRIPS_BY_CAR_MODEL_SQL = """

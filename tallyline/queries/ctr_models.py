@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyline.ml import ctr, learners
 from tallyline.ml.linear import coefficient_report
-from tallyline.ml.models import PREDICTION
+from tallyline.ml.metrics import calibration
+from tallyline.ml.models import PREDICTION, score
 from tallyline.operators.ad_features import AD_KEY, LABEL, ad_features
 from tallyline.plans import ctr_model
 from tallyline.plans.daily_retrain import retrain_daily
-from tallyline.sources.arrivals import replay
 from tallyline.sources.files import scratch_folder
-from tallyline.sources.tables import AD_EVENTS, ADS_TO_SCORE, CTR_TEST, CTR_TRAIN
+from tallyline.sources.tables import AD_EVENTS, CTR_TEST, CTR_TRAIN
 from tallyline.streaming.scoring import CtrScoring
 
 
@@ -36,7 +36,7 @@ def predict_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test ads as a stream with the saved recommended model, and return the appended CSV."""
     job = CtrScoring(spark, scratch_folder(spark, "ctr-scoring"), _saved_model(spark, data_dir))
-    return job.catch_up(replay(spark, ADS_TO_SCORE, data_dir))
+    return job.backfill(data_dir)
 
 
 def events_to_ctr_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,12 @@ def score_logged_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*AD_KEY, PREDICTION, F.col(LABEL).alias("observed_ctr"))
 
 
+def ctr_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommended model's predicted against the observed rate, per decile of its test predictions."""
+    train, test = _sets(spark, data_dir)
+    return calibration(score(ctr.fit_recommended(train).model, test), LABEL)
+
+
 def ctr_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the linear model's training and test errors grow with its penalty."""
     return ctr.penalty_path(*_sets(spark, data_dir))

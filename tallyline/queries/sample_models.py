@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.ml import clustering, learners, linear
 from tallyline.ml.forest_search import search_forests
 from tallyline.ml.holdout import classify_with_holdout
+from tallyline.ml.metrics import class_quality
 from tallyline.ml.preparation import unpack_array
 from tallyline.ml.tuning import tuning_report
 from tallyline.queries.sql_parts import complete
@@ -100,6 +101,11 @@ def flower_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classified_flowers(spark, data_dir, learners.forest_classifier())
 
 
+def flower_class_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's precision and recall per species on the held-out flowers, which accuracy alone hides."""
+    return class_quality(flower_random_forest(spark, data_dir).where(F.col("split") == "test"), "species")
+
+
 def flower_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species that logistic regression gives each flower, with its accuracy on a held-out fifth."""
     return _classified_flowers(spark, data_dir, learners.logistic_classifier())

@@ -18,5 +18,8 @@ def counts_per(keys: str, where: str = "true") -> str:
 
 
 def complete(*columns: str) -> str:
-    """The condition that none of the numeric columns is null or NaN."""
-    return " AND ".join(f"NOT isnan({column}::DOUBLE)" for column in columns)
+    """The condition that none of the numeric columns is null or NaN.
+
+    It goes by the text, because DuckDB answers ``isnan`` from Parquet statistics, which can leave NaN out.
+    """
+    return " AND ".join(f"{column}::VARCHAR NOT LIKE '%nan'" for column in columns)

@@ -48,6 +48,28 @@ def trips_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.quantile_profile(TAXI_TRIPS.load(spark, data_dir), columns)
 
 
+def trips_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips have missing or impossible values, by kind of fault."""
+    return trips.quality_audit(TAXI_TRIPS.load(spark, data_dir))
+
+
+TRIPS_QUALITY_AUDIT_SQL = """
+WITH counts AS (
+    SELECT count(*) AS all_trips,
+           count(*) - count(taxi_id) AS no_taxi,
+           count(*) - count(trip_end_timestamp - trip_start_timestamp) AS missing_time,
+           count(*) - count(trip_miles + trip_total + trip_seconds) AS missing_measure,
+           count(*) FILTER (trip_end_timestamp < trip_start_timestamp) AS ends_before_start,
+           count(*) FILTER (trip_miles <= 0) AS no_distance,
+           count(*) FILTER (trip_miles * 3600 > trip_seconds::DOUBLE * 100) AS too_fast,
+           count(*) FILTER (trip_total <= 0) AS total_not_positive
+    FROM taxi_trips
+)
+SELECT fault, trips, trips / nullif(all_trips, 0) AS share
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE all_trips) INTO NAME fault VALUE trips)
+"""
+
+
 def trips_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff that explains the prices best: a base price, a price per mile and one per second."""
     fit = least_squares(TAXI_TRIPS.load(spark, data_dir), ["trip_miles", "trip_seconds"], "trip_total")

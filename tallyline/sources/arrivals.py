@@ -31,7 +31,7 @@ def replay(spark: SparkSession, table: Table, data_dir: str, batches: int = BACK
     folder = table.path_in(data_dir)
     stored = spark.read.parquet(folder)
     rows = table.conform(stored)
-    enough_files = batches * batches
+    enough_files = max(batches * batches, 2)
     if len(stored.inputFiles()) < enough_files or not set(rows.dtypes) <= set(stored.dtypes):
         folder = files.scratch_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(folder)

@@ -6,7 +6,8 @@ doesn't say whether a line's shape or one of its values is at fault.
 
 from __future__ import annotations
 
-from datetime import timedelta
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,38 +41,41 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     field doesn't fit its type. Empty fields are null, nothing is trimmed, and timestamps, which must look
     like ``2016-04-01T08:15:00.000+03:00`` or end in ``Z``, are returned in UTC.
     """
-    line, fields = F.col("line"), F.col("_fields")
-    has_shape = _matches(line, ",".join([_FIELD] * len(schema)))
-    split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = {f"_{name}": _unquoted(fields[place]) for place, name in enumerate(schema.names)}
-    values = {column.name: _typed(F.col(f"_{column.name}"), column.dataType) for column in schema}
-    misfits = F.array(*(F.col(f"_{name}").isNotNull() & F.col(name).isNull() for name in schema.names))
-    status = F.when(fields.isNull(), BAD_SHAPE).when(F.array_contains(misfits, True), BAD_VALUE).otherwise(OK)
+    fields = F.col("_fields")
+    texts = {name: F.get(fields, place) for place, name in enumerate(schema.names)}
+    misfits = reduce(operator.or_, (F.col(name).isNull() & (text != "") for name, text in texts.items()))
     return (
-        lines.withColumn("_fields", F.when(has_shape, split))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("status", status)
+        lines.withColumn("_fields", _split(F.col("line"), len(schema)))
+        .withColumn("_fields", F.when(F.array_size(fields) == len(schema), fields))
+        .withColumns({name: _typed(text, schema[name].dataType) for name, text in texts.items()})
+        .withColumn("status", F.when(fields.isNull(), BAD_SHAPE).when(misfits, BAD_VALUE).otherwise(OK))
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in schema.names})
         .select(*lines.columns, "status", *schema.names)
     )
 
 
+def _split(line: Column, expected: int) -> Column:
+    """A line's unquoted fields. Most lines have no quotes, and those are simply cut at their commas."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",", expected + 1)).when(
+        _matches(line, ",".join([_FIELD] * expected)), F.transform(quoted_fields, _unquoted)
+    )
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
 def _unquoted(field: Column) -> Column:
-    """The text of a well-formed field; null if it is empty."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _typed(text: Column, kind: T.DataType) -> Column:
-    """``text`` as a value of type ``kind``; null if it doesn't fit."""
+    """``text`` as a value of type ``kind``; null if it is empty or doesn't fit."""
     match kind:
         case T.StringType():
-            return text
+            return F.when(text != "", text)
         case T.IntegralType():
             return F.when(_matches(text, _INTEGER), text.try_cast(kind))
         case T.DoubleType():
@@ -84,7 +88,5 @@ def _typed(text: Column, kind: T.DataType) -> Column:
 
 def _in_utc(text: Column) -> Column:
     local = text.substr(1, _LOCAL_TIME_LENGTH).try_cast("timestamp_ntz")
-    offset = text.substr(_LOCAL_TIME_LENGTH + 1, len("+03:00"))
-    size = offset.substr(2, 2).try_cast("int") * 60 + offset.substr(5, 2).try_cast("int")
-    minutes_ahead = F.when(offset == "Z", 0).when(offset.startswith("-"), -size).otherwise(size)
-    return local - minutes_ahead * F.lit(timedelta(minutes=1))
+    offset = F.replace(text.substr(_LOCAL_TIME_LENGTH + 1, len("+03:00")), F.lit("Z"), F.lit("+00:00"))
+    return local - offset.try_cast("interval hour to minute")

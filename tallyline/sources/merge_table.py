@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from tallyline.functions.numbers import or_zero
 from tallyline.session import persisted
 from tallyline.sources import files
-from tallyline.sources.parquet import read_stored, replace_partitions
+from tallyline.sources.parquet import read_stored, replace_partitions, store
 
 # These fix where a key is stored, so they can't change for an existing table.
 _ID_BLOCK_BITS = 16
@@ -77,41 +78,39 @@ class MergeTable:
             merged = stored.join(rows, same_keys, "left_anti").select(rows.columns).unionByName(rows)
             return keep(merged) if keep else merged
 
-        return self._merge(load, rows, replace)
+        return self._merge(load, rows, replace, removes_rows=keep is not None)
 
     def accumulate(self, load: str, rows: DataFrame, aggregates: Sequence[Column]) -> bool:
         """Combine ``rows`` with the stored rows of the same keys. False if ``load`` was applied before."""
         groups = list(dict.fromkeys([*self._keys, self._partition]))
         return self._merge(load, rows, lambda stored: stored.unionByName(rows).groupBy(groups).agg(*aggregates))
 
-    def _merge(self, load: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
+    def _merge(
+        self, load: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], removes_rows: bool = False
+    ) -> bool:
         self._publish_pending()
         if self._is_applied(load):
             return False
         with persisted(rows):
             touched = self._partitions_of(rows)
-            stored = self.read().where(F.col(self._partition).cast("string").isin(touched))
+            merged = merge(self.read().where(F.col(self._partition).isin(touched)))
             # Rebalancing joins small partitions into one task and splits a large one among many.
-            merged = merge(stored).to(self._schema).hint("rebalance", self._partition)
-            merged.write.parquet(self._pending, mode="overwrite")
-        files.create_text(self._spark, self._seal, json.dumps({"load": load, "partitions": touched}))
+            pending = store(merged.to(self._schema).hint("rebalance", self._partition), self._pending)
+        vacated = touched - self._partitions_of(pending) if removes_rows else ()
+        files.create_text(self._spark, self._seal, json.dumps({"load": load, "vacated": sorted(map(str, vacated))}))
         self._publish_pending()
         return True
 
     def _publish_pending(self) -> None:
         seal = files.read_text(self._spark, self._seal)
-        if seal is None:
-            return
-        note = json.loads(seal)
-        if self._is_applied(note["load"]):
-            return
-        rows = read_stored(self._spark, self._pending, self._schema)
-        vacated = set(note["partitions"]).difference(self._partitions_of(rows))
-        replace_partitions(rows, self._current, self._partition, vacated)
-        files.touch(self._spark, self._marker(note["load"]))
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return sorted(str(value) for (value,) in rows.select(self._partition).distinct().collect())
+        note = json.loads(seal) if seal else None
+        if note and not self._is_applied(note["load"]):
+            rows = read_stored(self._spark, self._pending, self._schema)
+            replace_partitions(rows, self._current, self._partition, note["vacated"])
+            files.touch(self._spark, self._marker(note["load"]))
+
+    def _partitions_of(self, rows: DataFrame) -> set[date | int]:
+        return {value for (value,) in rows.select(self._partition).distinct().collect()}
 
     def _is_applied(self, load: str) -> bool:
         return files.exists(self._spark, self._marker(load))

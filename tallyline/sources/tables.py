@@ -44,6 +44,8 @@ class Table:
         any number for a double, a zoned timestamp for its UTC time, and a vector for an array. Anything
         else raises a ``SchemaError`` that lists every problem.
         """
+        if frame.schema == self.schema:
+            return frame
         stored = {field.name.lower(): field for field in frame.schema}
         columns, problems = [], []
         for declared in self.schema:
@@ -61,9 +63,9 @@ class Table:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
         return frame.select(columns)
 
-    def without(self, *names: str) -> Table:
-        """The same table for a job that doesn't need the named columns."""
-        return Table(self.name, T.StructType([field for field in self.schema if field.name not in names]))
+    def only(self, *names: str) -> Table:
+        """The same table for a job that needs just the named columns."""
+        return Table(self.name, T.StructType([self.schema[name] for name in names]))
 
 
 def _converted(found: T.StructField, declared: T.DataType) -> Column | None:
@@ -119,7 +121,7 @@ _LABELLED_ADS = _columns(
 )
 CTR_TRAIN = Table("ctr_train", _LABELLED_ADS)
 CTR_TEST = Table("ctr_test", _LABELLED_ADS)
-ADS_TO_SCORE = CTR_TEST.without("ctr")
+ADS_TO_SCORE = CTR_TEST.only(*(name for name in _LABELLED_ADS.names if name != "ctr"))
 
 TAXI_TRIPS = Table(
     "taxi_trips",

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.advertising import charges, click_through_rate
 from tallyline.functions.clock import hour_start
 from tallyline.operators import ad_audit, ad_traffic
-from tallyline.operators.tallies import combined, tallies
+from tallyline.operators.tallies import combined, roll_up, tallies
 from tallyline.session import persisted
 from tallyline.sources import files
 from tallyline.sources.merge_table import MergeTable, id_bucket, month_of
+from tallyline.sources.tables import AD_EVENTS
 from tallyline.streaming.job import MergingJob
 
 
@@ -23,8 +24,9 @@ class DailyStats(MergingJob):
     recounted from it.
     """
 
+    source = AD_EVENTS.only("date", "event", "ad_id", "campaign_union_id")
+
     _AD_DAY = ("date", "ad_id", "campaign_union_id")
-    _COUNTS = ("events", "views", "clicks")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -40,8 +42,8 @@ class DailyStats(MergingJob):
         self._table = MergeTable(spark, folder, schema, keys=["date"], partition_by="month")
 
     def merge(self, load: str, batch: DataFrame) -> bool:
-        with persisted(tallies(batch).groupBy(*self._AD_DAY).agg(*combined(*self._COUNTS))) as counts:
-            self._ad_days.accumulate(load, counts, combined(*self._COUNTS))
+        with persisted(roll_up(batch, *self._AD_DAY)) as counts:
+            self._ad_days.accumulate(load, counts, combined("events", "views", "clicks"))
             days = [day for (day,) in counts.select("date").distinct().collect()]
         recounted = ad_traffic.daily_stats_of_ad_days(self._ad_days.read().where(F.col("date").isin(days)))
         return self._table.upsert(load, recounted.withColumn("month", month_of("date")))
@@ -53,6 +55,8 @@ class DailyStats(MergingJob):
 class HourlyPlatform(MergingJob):
     """Views, clicks and their rate per platform and hour of the event time. Late rows correct their hour."""
 
+    source = AD_EVENTS.only("time", "event", "platform")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "hour_start timestamp_ntz, platform string, views bigint, clicks bigint, ctr double, month date"
@@ -72,14 +76,16 @@ class HourlyPlatform(MergingJob):
 class CampaignSpend(MergingJob):
     """Each campaign's events, spend and latest event time, with every row charged exactly once."""
 
+    source = AD_EVENTS.only("time", "event", "campaign_union_id", "ad_cost_type", "ad_cost")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "campaign_union_id bigint, events bigint, spend double, last_time timestamp_ntz, bucket int"
         self._table = MergeTable(spark, folder, schema, keys=["campaign_union_id"], partition_by="bucket")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        spend = charges().cast("double").alias("spend")
-        return tallies(stream).groupBy("campaign_union_id").agg(*combined("events", "last_time"), spend)
+        spend, last_time = charges().cast("double").alias("spend"), F.max("time").alias("last_time")
+        return tallies(stream).groupBy("campaign_union_id").agg(*combined("events"), spend, last_time)
 
     def merge(self, load: str, batch: DataFrame) -> bool:
         return self._table.upsert(load, batch.withColumn("bucket", id_bucket("campaign_union_id")))
@@ -91,6 +97,8 @@ class CampaignSpend(MergingJob):
 class ClickAudit(MergingJob):
     """The ads that have more clicks than views, or a click before any view. Later rows can clear an ad."""
 
+    source = AD_EVENTS.only("time", "event", "ad_id")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
@@ -116,6 +124,8 @@ class DailyLeaders(MergingJob):
     ten together with the changed ads, whose full counts Spark keeps as state, is therefore enough.
     """
 
+    source = AD_EVENTS.only("date", "event", "ad_id")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "date date, ad_id bigint, rank int, views bigint, clicks bigint"

@@ -4,7 +4,7 @@ Under the job's folder::
 
     published/batch=N/   the hours that batch N closed
     late/batch=N/        the whole rows that batch N brought for hours that were closed already
-    open/0/, open/1/     the counts still waiting, after the latest even and the latest odd batch
+    open/0/, open/1/     the working counts and watermark of the latest even and the latest odd batch
 
 Spark's own watermark would discard late rows without a trace, and a single device with its clock days ahead
 would move it past rows that are on time. So the job keeps the watermark itself. A batch reads only the state
@@ -17,16 +17,15 @@ import json
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallyline.functions.clock import LOCAL_ZONE, Zone, hour_start, local_date
-from tallyline.operators.tallies import combined, tallies
-from tallyline.session import persisted
+from tallyline.operators.tallies import combined, roll_up, tallies
 from tallyline.sources import files
-from tallyline.sources.parquet import read_stored, store_all
+from tallyline.sources.parquet import read_stored, store, store_all
 from tallyline.sources.tables import AD_EVENTS
 from tallyline.streaming.job import StreamingJob
 
@@ -43,6 +42,8 @@ class ClosedHours(StreamingJob):
     but says nothing about how far the log has run.
     """
 
+    source = AD_EVENTS
+
     def __init__(self, spark: SparkSession, folder: str, wait: timedelta = DEFAULT_WAIT, zone: Zone = LOCAL_ZONE):
         super().__init__(spark, folder)
         self._wait = wait
@@ -64,8 +65,8 @@ class ClosedHours(StreamingJob):
         latest = max((0, 1), key=lambda slot: self._note(slot)["batch"])
         parts = {
             "published": self.published(),
-            "open": self._hours_in(_open_folder(latest)),
-            "late": _per_hour(tallies(self.late_events())).agg(*combined(*_COUNTS)),
+            "open": self._open_after(latest),
+            "late": roll_up(_with_hour(self.late_events()), "hour_start", "ad_id"),
         }
         labelled = (
             hours.select("hour_start", "ad_id", F.lit(status).alias("status"), *_COUNTS)
@@ -74,31 +75,32 @@ class ClosedHours(StreamingJob):
         return reduce(DataFrame.unionByName, labelled)
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        closed_before = datetime.fromisoformat(self._note(number - 1)["first_open_hour"])
+        closed_before = self._first_open_hour(number - 1)
         is_late = F.col("time") < _time(closed_before)
         trusted_time = F.when(local_date("time", self._zone) <= F.col("date"), F.col("time"))
-        arrived = _per_hour(tallies(batch.where(~is_late))).agg(
-            *combined(*_COUNTS), F.max(trusted_time).alias("reached")
-        )
-        waiting = (
-            self._hours_in(_open_folder(number - 1))
-            .unionByName(arrived, allowMissingColumns=True)
+        counts = (
+            self._open_after(number - 1)
+            .unionByName(tallies(_with_hour(batch.where(~is_late))), allowMissingColumns=True)
             .groupBy("hour_start", "ad_id")
-            .agg(*combined(*_COUNTS), F.max("reached").alias("reached"))
+            .agg(*combined(*_COUNTS), F.max(trusted_time).alias("reached"))
         )
-        with persisted(waiting):
-            (watermark,) = waiting.agg(hour_start(F.max("reached") - F.lit(self._wait))).first()
-            first_open_hour = max(closed_before, watermark or closed_before)
-            hours, is_closed = waiting.drop("reached"), F.col("hour_start") < _time(first_open_hour)
-            outputs = {
-                f"published/batch={number}": hours.where(is_closed),
-                f"late/batch={number}": batch.where(is_late),
-                _open_folder(number): hours.where(~is_closed),
-            }
-            store_all(self.spark, {name: rows.hint("rebalance") for name, rows in outputs.items()}, self.folder)
+        outputs = {_open_folder(number): counts, f"late/batch={number}": batch.where(is_late).hint("rebalance")}
+        hours = store_all(self.spark, outputs, self.folder)[_open_folder(number)]
+
+        (watermark,) = hours.agg(hour_start(F.max("reached") - F.lit(self._wait))).first()
+        first_open_hour = max(closed_before, watermark or closed_before)
+        closing = hours.where(F.col("hour_start") < _time(first_open_hour)).drop("reached")
+        store(closing, files.join(self.folder, f"published/batch={number}"))
         note = {"batch": number, "first_open_hour": first_open_hour.isoformat()}
         files.create_text(self.spark, self._note_path(number), json.dumps(note))
 
+    def _open_after(self, number: int) -> DataFrame:
+        hours = self._hours_in(_open_folder(number))
+        return hours.where(F.col("hour_start") >= _time(self._first_open_hour(number)))
+
+    def _first_open_hour(self, number: int) -> datetime:
+        return datetime.fromisoformat(self._note(number)["first_open_hour"])
+
     def _hours_in(self, subfolder: str) -> DataFrame:
         return read_stored(self.spark, files.join(self.folder, subfolder), StructType.fromDDL(_HOURS_SCHEMA))
 
@@ -115,8 +117,8 @@ def _open_folder(number: int) -> str:
     return f"open/{number % 2}"
 
 
-def _per_hour(events: DataFrame) -> GroupedData:
-    return events.groupBy(hour_start(F.col("time")).alias("hour_start"), "ad_id")
+def _with_hour(events: DataFrame) -> DataFrame:
+    return events.withColumn("hour_start", hour_start(F.col("time")))
 
 
 def _time(value: datetime) -> Column:

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.sources import files
+from tallyline.sources.arrivals import replay
+from tallyline.sources.tables import Table
 
 
 class StreamingJob(ABC):
     """A job that keeps its output and its checkpoint in one folder, and resumes from there after a stop.
 
-    Batch numbers tie the two together, so move or discard the folder only as a whole.
+    Batch numbers tie the two together, so move or discard the folder only as a whole. ``source`` declares the
+    table that the job reads, with the columns that it needs.
     """
 
+    source: ClassVar[Table]
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -43,6 +49,10 @@ class StreamingJob(ABC):
             query.stop()
         return self.read()
 
+    def backfill(self, data_dir: str) -> DataFrame:
+        """Build the job's tables from the history in a data folder, and return the stored result."""
+        return self.catch_up(replay(self.spark, self.source, data_dir))
+
 
 class MergingJob(StreamingJob):
     """A job that merges every batch into a ``MergeTable``, under the batch's number.

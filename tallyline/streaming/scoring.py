@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tallyline.ml.models import PREDICTION, load_model, score
 from tallyline.sources import csv_files, files
+from tallyline.sources.tables import ADS_TO_SCORE
 from tallyline.streaming.job import StreamingJob
 
 
@@ -18,6 +19,8 @@ class CtrScoring(StreamingJob):
     only those, and so sees every ad once even after a stop. Other tools must go by that list too.
     """
 
+    source = ADS_TO_SCORE
+
     def __init__(self, spark: SparkSession, folder: str, model_folder: str):
         super().__init__(spark, folder)
         self._model = load_model(model_folder)

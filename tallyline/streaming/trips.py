@@ -9,6 +9,7 @@ from tallyline.functions.clock import LOCAL_ZONE, Zone, local_time
 from tallyline.functions.numbers import exact_sum, or_zero
 from tallyline.operators import fleet
 from tallyline.sources.merge_table import MergeTable, month_of
+from tallyline.sources.tables import TAXI_TRIPS
 from tallyline.streaming.job import MergingJob
 
 # This fixes where a model is stored, so it can't change for an existing table.
@@ -18,6 +19,8 @@ _MODEL_BUCKETS = 4
 class SlidingDemand(MergingJob):
     """Trips and revenue in one-hour windows of local time that begin every quarter of an hour."""
 
+    source = TAXI_TRIPS.only("trip_start_timestamp", "trip_total")
+
     def __init__(self, spark: SparkSession, folder: str, zone: Zone = LOCAL_ZONE):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, trips bigint, revenue double, month date"
@@ -47,6 +50,8 @@ class CarModelUsage(MergingJob):
     taxi with every one of its rows in the register.
     """
 
+    source = TAXI_TRIPS.only("taxi_id", "trip_miles", "trip_total")
+
     def __init__(self, spark: SparkSession, folder: str, cars: DataFrame):
         super().__init__(spark, folder)
         schema = "car_model string, trips bigint, miles decimal(38,12), bucket int"
