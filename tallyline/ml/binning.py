@@ -1,0 +1,73 @@
+"""Condensing training rows for tree learners.
+
+MLlib's trees never see a feature's value, only which of about 32 bins it falls in, and they pass over all rows
+for every level of every boosted tree. Here the rows are binned first, and those that agree in every bin become
+one weighted row. Their number is bounded by the bins, not by the table, so a few scans replace dozens of passes
+over a cached copy of it. Every row counts through its weight: a single or boosted tree finds the same splits as
+on the binned rows themselves, and a forest draws its bootstrap samples from the condensed rows.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.functions.sampling import SEED
+
+WEIGHT = "_weight"
+
+# Bins are placed from a sample of the size that MLlib takes for that.
+_ROWS_TO_PLACE_BINS = 10_000
+_CONDENSED_ROWS_PER_TASK = 12_000
+
+
+def condense(
+    rows: DataFrame, features: Sequence[str], bins: int, by: Sequence[str] = (), mean_of: Sequence[str] = ()
+) -> DataFrame:
+    """Complete ``rows`` as one row per combination of feature bins and ``by``, with ``_weight`` and means.
+
+    A bin is the range around one level of a feature, and the feature takes that level as its value. MLlib puts
+    its thresholds half way between levels, which is where bins meet, so the model applies to unbinned rows.
+    The rows come in a fixed order, because a forest's random draws go by position.
+    """
+    total = rows.count()
+    if not total:
+        raise ValueError("no complete rows to learn from")
+    sample = rows.sample(min(1.0, max(_ROWS_TO_PLACE_BINS, bins * bins) / total), SEED)
+    found = sample.agg(*(_levels(name, bins) for name in features)).first()
+    levels = {name: sorted(set(values)) for name, values in zip(features, found)}
+
+    numbers = {name: f"_bin_of_{name}" for name in features}
+    binning = Bucketizer(
+        splitsArray=[_edges(levels[name]) for name in features], inputCols=list(numbers), outputCols=[*numbers.values()]
+    )
+    condensed = (
+        binning.transform(rows)
+        .groupBy(*numbers.values(), *by)
+        .agg(F.count("*").alias(WEIGHT), *(F.avg(name).alias(name) for name in mean_of))
+        .withColumns({name: F.get(F.lit(levels[name]), F.col(numbers[name]).cast("int")) for name in features})
+        .drop(*numbers.values())
+    )
+    most_rows = min(total, math.prod(map(len, levels.values())))
+    tasks = min(math.ceil(most_rows / _CONDENSED_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return condensed.repartition(tasks, *features).sortWithinPartitions(*features, *by)
+
+
+def _levels(feature: str, bins: int) -> Column:
+    """Aggregate: a feature's different values if there are at most ``bins``, else evenly spaced quantiles."""
+    value = F.col(feature).cast("double")
+    different, quantiles = F.collect_set(value), F.percentile(value, [(step + 0.5) / bins for step in range(bins)])
+    return F.when(F.size(different) <= bins, different).otherwise(quantiles)
+
+
+def _edges(levels: Sequence[float]) -> list[float]:
+    """Where the bins around ``levels`` begin. A value exactly half way goes to the lower one, as in a tree."""
+    inner = [math.nextafter((low + high) / 2, high) for low, high in pairwise(levels)]
+    # Bucketizer wants two bins at least, so a single level gets a second one that nothing falls in.
+    return [-math.inf, *(inner or [sys.float_info.max]), math.inf]

@@ -6,20 +6,18 @@ The penalties below are sized for the former. On ratios they would remove every
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.ml import learners
-from tallyline.ml.linear import LinearFit, fit_elastic_nets, fit_linear_regression
+from tallyline.ml.linear import LinearFit, fit_elastic_nets, fit_linear_regression, search_elastic_nets
 from tallyline.ml.models import PREDICTION, fit_pipeline, score
 from tallyline.ml.moments import moments_of
-from tallyline.ml.preparation import complete_rows, training_rows
+from tallyline.ml.preparation import complete_rows
 from tallyline.ml.tuning import Search, Setting, grid, grid_search
 from tallyline.operators.ad_features import FEATURES, LABEL
 from tallyline.operators.quantiles import mean_and_quantile
@@ -37,8 +35,6 @@ WIDE_GRID = grid(maxIter=[100], regParam=[1e-5, 1e-4, 0.001, 0.01, 0.1, 0.4], el
 PATH_PENALTIES = (0.001, 0.01, 0.1, 0.3, 0.4, 0.5, 3.0)
 _UNTIL_CONVERGED: Setting = {"maxIter": 1000, "tol": 1e-10}
 
-Family = tuple[Estimator, Sequence[Setting]]
-
 
 def usable(ads: DataFrame) -> DataFrame:
     """The labelled ads that a model can be fitted or tested on: nothing is null or NaN."""
@@ -85,22 +81,13 @@ def above_median_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     return chances.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
-def regressor_families() -> dict[str, Family]:
-    """The kinds of regressor worth comparing, each with the settings to try."""
-    return {
-        "linear": (LinearRegression(**RECOMMENDED), grid(regParam=[0.001, 0.4])),
+def tune_regressors(train: DataFrame) -> tuple[dict[str, Search], float]:
+    """A search per family of regressor, all on the same split of the stored ``train``; and its mean rate."""
+    trees = {
         "tree": (learners.tree_regressor(), grid(maxDepth=[5, 8])),
         "forest": (learners.forest_regressor(), grid(maxDepth=[5, 7])),
         "boosted": (learners.boosted_regressor(), grid(maxDepth=[3, 4])),
     }
-
-
-def tune_families(train: DataFrame, families: Mapping[str, Family] | None = None) -> dict[str, Search]:
-    """Tune each family for the lowest RMSE on the same split of one cached copy of ``train``."""
-    families = families or regressor_families()
-    with training_rows(train, [*FEATURES, LABEL]) as rows:
-
-        def tune(family: Family) -> Search:
-            return grid_search(rows, *family, FEATURES, RegressionEvaluator(labelCol=LABEL, metricName="rmse"))
-
-        return dict(zip(families, in_parallel(train.sparkSession, tune, families.values())))
+    penalties = [{**RECOMMENDED, "regParam": penalty} for penalty in (0.001, 0.1, RECOMMENDED["regParam"])]
+    linear, winner = search_elastic_nets(train, FEATURES, LABEL, penalties)
+    return {"linear": linear, **grid_search(train, trees, FEATURES, LABEL)}, winner.training.label_mean

@@ -12,16 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.sampling import SEED, uniform_draw
+from tallyline.functions.sampling import SEED
+from tallyline.ml.binning import WEIGHT
 from tallyline.ml.learners import forest_classifier
-from tallyline.ml.models import CLASS_NUMBER, fit_prepared
-from tallyline.ml.preparation import training_rows
-from tallyline.ml.tuning import TRAIN_SHARE, Search, Setting, Trial, best_trial, grid
+from tallyline.ml.models import CLASS_NUMBER, fit_prepared, prepared_rows
+from tallyline.ml.preparation import complete_rows
+from tallyline.ml.tuning import HELD_OUT, Search, Setting, Trial, best_trial, grid, is_held_out
 from tallyline.session import in_parallel
 from tallyline.sources import files
 
@@ -45,20 +46,20 @@ def search_forests(
     seed: int = SEED,
 ) -> ForestSearch:
     """Find the most accurate setting for a text label on a fifth of the keys, and refit it on all rows."""
-    spark, held_out = frame.sparkSession, F.col("_held_out")
-    largest = {size: max(setting[size] for setting in settings) for size in ("trees", "depth")}
+    spark, held_out = frame.sparkSession, F.col(HELD_OUT)
+    size = {name: max(setting[name] for setting in settings) for name in ("trees", "depth")}
     impurities = sorted({setting["impurity"] for setting in settings})
-    marked = frame.withColumn("_held_out", uniform_draw(seed, key) >= TRAIN_SHARE)
+    largest = [forest_classifier(impurity=impurity, seed=seed, **size) for impurity in impurities]
+    marked = complete_rows(frame, [*features, label]).withColumn(HELD_OUT, is_held_out(key, seed))
 
-    with training_rows(marked, [*features, label, "_held_out"]) as rows:
-        total, validation_rows = rows.agg(F.count("*"), F.count_if(held_out)).first()
+    with prepared_rows(marked, largest, features, label, keep=[HELD_OUT]) as rows:
+        total, validation_rows = rows.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * held_out.cast("int"))).first()
 
-        def accuracies(impurity: str) -> dict[tuple[int, int], float]:
-            learner = forest_classifier(impurity=impurity, seed=seed, **largest)
+        def accuracies(learner: Estimator) -> dict[tuple[int, int], float]:
             model = fit_prepared(rows.where(~held_out), learner, features, label)
-            return nested_accuracies(model, rows.where(held_out))
+            return nested_accuracies(model, marked.where(held_out))
 
-        found = dict(zip(impurities, in_parallel(spark, accuracies, impurities)))
+        found = dict(zip(impurities, in_parallel(spark, accuracies, largest)))
         trials = [
             Trial(setting, found[setting["impurity"]].get((setting["depth"], setting["trees"])))
             for setting in settings

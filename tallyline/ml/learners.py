@@ -15,32 +15,23 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 
 from tallyline.functions.sampling import SEED
 
-# Every level of every boosted tree is one pass over the data, so boosting takes few, large steps.
+# Every level of every boosted tree is one Spark job, so boosting takes few, large steps.
 _BOOSTING_STEP = 0.3
-_MIN_ROWS_PER_LEAF = 5
 
 
 def tree_regressor(depth: int = 5, seed: int = SEED) -> DecisionTreeRegressor:
     """One regression tree."""
-    return DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=_MIN_ROWS_PER_LEAF, seed=seed)
+    return DecisionTreeRegressor(maxDepth=depth, seed=seed)
 
 
 def forest_regressor(trees: int = 12, depth: int = 7, seed: int = SEED) -> RandomForestRegressor:
     """A random forest. Splits choose among two thirds of the features, as the usual third is few of six."""
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="0.66",
-        minInstancesPerNode=_MIN_ROWS_PER_LEAF,
-        seed=seed,
-    )
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.66", seed=seed)
 
 
 def boosted_regressor(trees: int = 8, depth: int = 4, seed: int = SEED) -> GBTRegressor:
     """Gradient-boosted trees that minimise squared error."""
-    return GBTRegressor(
-        maxIter=trees, maxDepth=depth, stepSize=_BOOSTING_STEP, minInstancesPerNode=_MIN_ROWS_PER_LEAF, seed=seed
-    )
+    return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=_BOOSTING_STEP, seed=seed)
 
 
 def tree_classifier(depth: int = 5, seed: int = SEED) -> DecisionTreeClassifier:
@@ -59,9 +50,7 @@ def forest_classifier(
 
 def boosted_classifier(trees: int = 8, depth: int = 4, seed: int = SEED) -> GBTClassifier:
     """Gradient-boosted trees for a label with two classes."""
-    return GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=_BOOSTING_STEP, minInstancesPerNode=_MIN_ROWS_PER_LEAF, seed=seed
-    )
+    return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=_BOOSTING_STEP, seed=seed)
 
 
 def logistic_classifier(max_iter: int = 20, penalty: float = 1e-4) -> LogisticRegression:

@@ -16,10 +16,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.functions.sampling import SEED, uniform_draw
+from tallyline.functions.sampling import SEED
 from tallyline.ml.moments import Moments, moments_by, moments_of
 from tallyline.ml.preparation import VECTOR, assembler
-from tallyline.ml.tuning import TRAIN_SHARE, Search, Setting, Trial, best_trial
+from tallyline.ml.tuning import Search, Setting, Trial, best_trial, is_held_out
 from tallyline.session import in_parallel, summary_frame
 
 DEFAULT_SETTING: Setting = {"maxIter": 20, "regParam": 0.5, "elasticNetParam": 0.75}
@@ -85,8 +85,8 @@ def search_elastic_nets(
     With a ``key``, rows that share it stay on one side. Returns the search and the refitted winner.
     """
     spark, empty = frame.sparkSession, Moments.empty(features, label)
-    sides = moments_by(frame, features, label, uniform_draw(seed, key) < TRAIN_SHARE)
-    training, validation = sides.get(True, empty), sides.get(False, empty)
+    sides = moments_by(frame, features, label, is_held_out(key, seed))
+    training, validation = sides.get(False, empty), sides.get(True, empty)
     fits = fit_elastic_nets(spark, training, settings)
     trials = [Trial(setting, fit.rmse(validation)) for setting, fit in zip(settings, fits)]
     best = best_trial(trials, larger_is_better=False)

@@ -3,36 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.ml.preparation import assembler, is_complete, training_rows
+from tallyline.ml.binning import WEIGHT, condense
+from tallyline.ml.preparation import assembler, complete_rows, is_complete, training_rows
+from tallyline.session import persisted
+from tallyline.sources import files
 
 PREDICTION = "prediction"
 PREDICTED_CLASS = "predicted"
 CLASS_NUMBER = "class_number"
 
+_PARTS_OF_A_SAVED_MODEL = frozenset({"metadata", "stages"})
+
 
 def fit_pipeline(frame: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
     """Fit ``learner`` on the complete rows of ``frame``, as one model that takes the plain feature columns."""
-    with training_rows(frame, [*features, label]) as rows:
+    with prepared_rows(frame, [learner], features, label) as rows:
         return fit_prepared(rows, learner, features, label)
 
 
+def prepared_rows(
+    frame: DataFrame, learners: Sequence[Estimator], features: Sequence[str], label: str, keep: Sequence[str] = ()
+) -> AbstractContextManager[DataFrame]:
+    """The complete rows, cached inside the block for all the ``learners``, and condensed if they allow it."""
+    columns = [*features, label, *keep]
+    if not all(map(_takes_condensed_rows, learners)):
+        return training_rows(frame, columns)
+    rows, bins = complete_rows(frame.select(columns), columns), min(learner.getMaxBins() for learner in learners)
+    if any(isinstance(learner, Classifier) for learner in learners):
+        return persisted(condense(rows, features, bins, by=[label, *keep]))
+    return persisted(condense(rows, features, bins, by=keep, mean_of=[label]))
+
+
 def fit_prepared(rows: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
-    """``fit_pipeline`` for rows that came from ``training_rows``, so that several fits can share them.
+    """``fit_pipeline`` for rows that came from ``prepared_rows``, so that several fits can share them.
 
     A text label is numbered for the learner, and the model names its class again in ``predicted``.
     """
+    learner = learner.copy().setWeightCol(WEIGHT) if WEIGHT in rows.columns else learner.copy()
     if dict(rows.dtypes).get(label) != "string":
-        return Pipeline(stages=[assembler(features), learner.copy().setLabelCol(label)]).fit(rows)
+        return Pipeline(stages=[assembler(features), learner.setLabelCol(label)]).fit(rows)
     numbering = StringIndexer(inputCol=label, outputCol=CLASS_NUMBER).fit(rows)
     naming = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED_CLASS, labels=numbering.labels)
-    stages = [numbering, assembler(features), learner.copy().setLabelCol(CLASS_NUMBER), naming]
-    model = Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=[numbering, assembler(features), learner.setLabelCol(CLASS_NUMBER), naming]).fit(rows)
     # Unseen labels are let through only from now on: during the fit this would add a class without rows.
     numbering.setHandleInvalid("keep")
     return model
@@ -46,11 +66,28 @@ def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return scored.withColumns({name: F.when(complete, F.col(name)) for name in outputs})
 
 
+def side_by_side(models: Sequence[PipelineModel], rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Complete ``rows`` with every model's answer, so that one scan can judge them all; and those columns."""
+    answers = [f"_answer_{number}" for number in range(len(models))]
+    for model, answer in zip(models, answers):
+        scored = model.transform(rows)
+        output = PREDICTED_CLASS if isinstance(model.stages[-1], IndexToString) else PREDICTION
+        rows = scored.select(*rows.columns, F.col(output).alias(answer))
+    return rows, [F.col(answer) for answer in answers]
+
+
 def save_model(model: PipelineModel, folder: str) -> None:
-    """Save a model in MLlib's format, replacing an earlier one."""
+    """Save a model in MLlib's format. It replaces an earlier model, but not a folder that holds anything else."""
+    if not _PARTS_OF_A_SAVED_MODEL.issuperset(files.names_in(SparkSession.active(), folder)):
+        raise FileExistsError(f"{folder} holds something other than a saved model")
     model.write().overwrite().save(folder)
 
 
 def load_model(folder: str) -> PipelineModel:
     """Load a saved model."""
     return PipelineModel.load(folder)
+
+
+def _takes_condensed_rows(learner: Estimator) -> bool:
+    """Trees do, except by absolute error, for which a mean doesn't stand for the labels behind it."""
+    return learner.hasParam("maxBins") and not (learner.hasParam("lossType") and learner.getLossType() == "absolute")

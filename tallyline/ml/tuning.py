@@ -6,18 +6,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.tuning import TrainValidationSplit
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import Classifier
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.functions.sampling import SEED
-from tallyline.ml.preparation import assembler
-from tallyline.session import summary_frame
+from tallyline.functions.sampling import SEED, uniform_draw
+from tallyline.ml.metrics import accuracy, rmse
+from tallyline.ml.models import fit_prepared, prepared_rows, side_by_side
+from tallyline.ml.preparation import complete_rows
+from tallyline.session import in_parallel, summary_frame
 
 TRAIN_SHARE = 0.8
+HELD_OUT = "_held_out"
 
 Setting = Mapping[str, int | float | str]
+Family = tuple[Estimator, Sequence[Setting]]
 
 
 @dataclass(frozen=True)
@@ -48,36 +52,51 @@ def best_trial(trials: Sequence[Trial], larger_is_better: bool) -> Trial:
     return (max if larger_is_better else min)(scored, key=lambda trial: trial.score, default=trials[0])
 
 
+def is_held_out(key: str | None = None, seed: int = SEED) -> Column:
+    """Whether a row is among the fifth that a search validates on. Rows that share a ``key`` stay together.
+
+    Without a key the draws go by position, so the rows must come straight from stored files.
+    """
+    return uniform_draw(seed, key) >= TRAIN_SHARE
+
+
 def grid_search(
-    rows: DataFrame,
-    learner: Estimator,
-    settings: Sequence[Setting],
+    frame: DataFrame,
+    families: Mapping[str, Family],
     features: Sequence[str],
-    evaluator: Evaluator,
+    label: str,
+    key: str | None = None,
     seed: int = SEED,
-    parallelism: int = 4,
-) -> Search:
-    """Try any learner's settings on one seeded split of ``training_rows``, and refit the best on them all.
+) -> dict[str, Search]:
+    """Try each family's settings on the same split of the complete rows, and refit its best on them all.
 
-    Settings use MLlib's parameter names, and the evaluator names the numeric label. Each setting costs a fit;
-    ``linear.search_elastic_nets`` and ``forest_search.search_forests`` share the work among large grids.
+    Settings use MLlib's parameter names. Classifiers are judged by accuracy and regressors by RMSE, all in one
+    scan. Each setting costs a fit; ``search_elastic_nets`` and ``search_forests`` are cheaper for large grids.
     """
-    learner = learner.copy().setLabelCol(evaluator.getLabelCol())
-    outcome = TrainValidationSplit(
-        estimator=Pipeline(stages=[assembler(features), learner]),
-        estimatorParamMaps=[
-            {learner.getParam(name): value for name, value in setting.items()} for setting in settings
-        ],
-        evaluator=evaluator,
-        trainRatio=TRAIN_SHARE,
-        parallelism=parallelism,
-        seed=seed,
-    ).fit(rows)
-    trials = [Trial(setting, score) for setting, score in zip(settings, outcome.validationMetrics)]
-    return Search(trials, best_trial(trials, evaluator.isLargerBetter()), outcome.bestModel)
+    spark, held_out = frame.sparkSession, F.col(HELD_OUT)
+    marked = complete_rows(frame, [*features, label]).withColumn(HELD_OUT, is_held_out(key, seed))
+    candidates = [_with_setting(learner, setting) for learner, settings in families.values() for setting in settings]
+    classifies = isinstance(candidates[0], Classifier)
+    metric = accuracy if classifies else rmse
+
+    with prepared_rows(marked, candidates, features, label, keep=[HELD_OUT]) as rows:
+
+        def fit_all(learners: Sequence[Estimator], training: DataFrame) -> list[PipelineModel]:
+            return in_parallel(spark, lambda learner: fit_prepared(training, learner, features, label), learners)
+
+        scored, answers = side_by_side(fit_all(candidates, rows.where(~held_out)), marked.where(held_out))
+        scores = iter(scored.agg(*(metric(F.col(label), answer) for answer in answers)).first())
+        trials = {name: [Trial(each, next(scores)) for each in settings] for name, (_, settings) in families.items()}
+        best = {name: best_trial(trials[name], larger_is_better=classifies) for name in families}
+        winners = fit_all([_with_setting(learner, best[name].setting) for name, (learner, _) in families.items()], rows)
+    return {name: Search(trials[name], best[name], winner) for name, winner in zip(families, winners)}
 
 
 def tuning_report(spark: SparkSession, search: Search, schema: str) -> DataFrame:
     """One row per trial with ``is_best``. ``schema`` names the setting's values in order, then the score."""
     rows = [(*trial.setting.values(), trial.score, trial is search.best) for trial in search.trials]
     return summary_frame(spark, rows, f"{schema}, is_best boolean")
+
+
+def _with_setting(learner: Estimator, setting: Setting) -> Estimator:
+    return learner.copy({learner.getParam(name): value for name, value in setting.items()})

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tallyline.functions.sampling import SEED
 from tallyline.ml import ctr
 from tallyline.ml.linear import search_elastic_nets
-from tallyline.ml.metrics import regression_quality
-from tallyline.ml.models import PREDICTION, load_model, save_model, score
+from tallyline.ml.metrics import regression_quality, rmse
+from tallyline.ml.models import PREDICTION, load_model, save_model, score, side_by_side
 from tallyline.ml.tuning import Setting, tuning_report
 from tallyline.operators.ad_features import AD_KEY, FEATURES, LABEL
 from tallyline.plans.training_sets import build_training_sets, stacked
-from tallyline.session import in_parallel, summary_frame
+from tallyline.session import summary_frame
 from tallyline.sources import csv_files, files
 from tallyline.sources.tables import ADS_TO_SCORE, CTR_TEST, CTR_TRAIN
 
@@ -77,21 +77,20 @@ def predict(spark: SparkSession, input_path: str, output_folder: str, model_fold
 def compare_models(spark: SparkSession, train_path: str, test_path: str, model_folder: str) -> DataFrame:
     """Tune every family of regressor, save the one that validates best, and return one row per family."""
     train, test = CTR_TRAIN.read(spark, train_path), CTR_TEST.read(spark, test_path)
-    searches = ctr.tune_families(train)
+    searches, mean_rate = ctr.tune_regressors(train)
     best = min(searches, key=lambda name: (searches[name].best.score, name))
     save_model(searches[best].model, model_folder)
-    (mean_rate,) = ctr.usable(train).agg(F.avg(LABEL)).first()
 
-    def outcome(name: str) -> tuple:
-        search = searches[name]
+    scored, answers = side_by_side([search.model for search in searches.values()], ctr.usable(test))
+    errors = (rmse(F.col(LABEL), answer) for answer in [*answers, F.lit(mean_rate)])
+    *test_errors, baseline_error, test_rows = scored.agg(*errors, F.count("*")).first()
+    rows = []
+    for (name, search), test_error in zip(searches.items(), test_errors):
         logger.info("Best %s setting %s: validation RMSE %s", name, search.best.setting, search.best.score)
-        tested = regression_quality(score(search.model, test), LABEL, mean_rate).first()
-        figures = (search.best.score, tested.rmse, tested.baseline_rmse, tested.test_rows)
-        return (name, len(search.trials), *figures, name == best)
-
+        rows.append((name, len(search.trials), search.best.score, test_error, baseline_error, test_rows, name == best))
     return summary_frame(
         spark,
-        in_parallel(spark, outcome, searches),
+        rows,
         "model string, candidates int, validation_rmse double, test_rmse double, baseline_rmse double, "
         "test_rows bigint, is_best boolean",
     )

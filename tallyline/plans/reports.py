@@ -1,6 +1,7 @@
 """The standing reports. Each writes a folder of result tables and returns one row of headline figures.
 
-Headlines are picked from the written tables, so the two can't disagree. A rerun replaces every table.
+Tables that share an aggregation read it from ``roll_ups``, where it outlives any executor and stays for closer
+study. Headlines are picked from the written tables, so the two can't disagree. A rerun replaces every table.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from tallyline.functions.numbers import or_zero
 from tallyline.operators import ad_audit, ad_billing, ad_ctr, ad_traffic, fleet, statistics
 from tallyline.operators import trips as trip_questions
 from tallyline.operators.tallies import roll_up
-from tallyline.session import persisted
 from tallyline.sources import files
 from tallyline.sources.parquet import store, store_all
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS
 
+_ROLL_UPS = "roll_ups"
+
 _PRICING = ("ad_id", "campaign_union_id", "ad_cost_type", "ad_cost")
 _PLACEMENT = ("platform", "has_video", "target_audience_count")
 _AUDITED_ATTRIBUTES = ("ad_cost_type", "has_video", "campaign_union_id", "ad_cost", "target_audience_count")
@@ -31,18 +33,16 @@ def ad_report(spark: SparkSession, log_path: str, report_folder: str) -> DataFra
 
     The peak is the reporting day with the most events. The rate percentile is that of the day before it.
     """
-    events = AD_EVENTS.read(spark, log_path)
-    with (
-        persisted(roll_up(events, *_PRICING, *_PLACEMENT, "date", "event_date")) as detail,
-        persisted(roll_up(detail, *_PRICING, "date")) as ad_days,
-        persisted(roll_up(detail, *_PRICING, *_PLACEMENT)) as ads,
-    ):
-        results = {
-            **_tables_by_ad(ads),
-            **_tables_by_day(ad_days),
-            "excess_clicks_by_day_platform": ad_audit.excess_clicks_by_day_platform(detail),
-        }
-        tables = store_all(spark, results, report_folder)
+    events, roll_ups = AD_EVENTS.read(spark, log_path), files.join(report_folder, _ROLL_UPS)
+    detail = store(roll_up(events, *_PRICING, *_PLACEMENT, "date", "event_date"), files.join(roll_ups, "detail"))
+    coarser = {"ads": roll_up(detail, *_PRICING, *_PLACEMENT), "ad_days": roll_up(detail, *_PRICING, "date")}
+    ads, ad_days = store_all(spark, coarser, roll_ups).values()
+    results = {
+        **_tables_by_ad(ads),
+        **_tables_by_day(ad_days),
+        "excess_clicks_by_day_platform": ad_audit.excess_clicks_by_day_platform(detail),
+    }
+    tables = store_all(spark, results, report_folder)
     return _store_headlines(spark, _ad_headlines(tables), report_folder)
 
 
@@ -51,27 +51,25 @@ def trip_report(
 ) -> DataFrame:
     """Prices, payment, taxis, demand, tips and cars. Headlines pass over groups whose key is null."""
     trips, cars = TAXI_TRIPS.read(spark, trips_path), TAXI_CARS.read(spark, cars_path)
-    with (
-        persisted(fleet.taxi_totals(trips)) as totals,
-        persisted(trip_questions.hourly_starts(trips, zone)) as starts,
-    ):
-        results = {
-            "price_against_distance": trip_questions.price_against_distance(trips),
-            "profile": statistics.describe(trips, ["trip_miles", "trip_total"]),
-            "payment_types": trip_questions.by_payment_type(trips),
-            "top_taxis": fleet.top_taxis(totals),
-            "mean_cash_total": trip_questions.mean_total(trips),
-            "taxis_over_mileage": fleet.taxis_over_mileage(totals),
-            "longest_trip": trip_questions.longest(trips),
-            "mean_revenue": fleet.mean_revenue(totals),
-            "demand_by_hour": trip_questions.demand_by_hour(starts),
-            "demand_by_day_quarter": trip_questions.demand_by_day_quarter(starts),
-            "top_tip_dates": trip_questions.top_tip_dates(trips, zone=zone),
-            "demand_by_date": trip_questions.demand_by_date(starts),
-            "cars_by_make": fleet.cars_by_make(cars),
-            "trips_by_car_model": fleet.trips_by_car_model(totals, cars),
-        }
-        tables = store_all(spark, results, report_folder)
+    shared = {"taxis": fleet.taxi_totals(trips), "hours": trip_questions.hourly_starts(trips, zone)}
+    totals, starts = store_all(spark, shared, files.join(report_folder, _ROLL_UPS)).values()
+    results = {
+        "price_against_distance": trip_questions.price_against_distance(trips),
+        "profile": statistics.describe(trips, ["trip_miles", "trip_total"]),
+        "payment_types": trip_questions.by_payment_type(trips),
+        "top_taxis": fleet.top_taxis(totals),
+        "mean_cash_total": trip_questions.mean_total(trips),
+        "taxis_over_mileage": fleet.taxis_over_mileage(totals),
+        "longest_trip": trip_questions.longest(trips),
+        "mean_revenue": fleet.mean_revenue(totals),
+        "demand_by_hour": trip_questions.demand_by_hour(starts),
+        "demand_by_day_quarter": trip_questions.demand_by_day_quarter(starts),
+        "top_tip_dates": trip_questions.top_tip_dates(trips, zone=zone),
+        "demand_by_date": trip_questions.demand_by_date(starts),
+        "cars_by_make": fleet.cars_by_make(cars),
+        "trips_by_car_model": fleet.trips_by_car_model(totals, cars),
+    }
+    tables = store_all(spark, results, report_folder)
     return _store_headlines(spark, _trip_headlines(tables), report_folder)
 
 

@@ -1,0 +1,60 @@
+"""Trees fitted on condensed rows, against MLlib's trees on the rows themselves."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tallyline.ml import learners
+from tallyline.ml.binning import WEIGHT, condense
+from tallyline.ml.models import fit_pipeline, fit_prepared, prepared_rows, side_by_side
+from tallyline.ml.preparation import training_rows
+from tallyline.session import summary_frame
+
+FEATURES = ["few", "rare", "constant"]
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    chance = np.random.default_rng(11)
+    few, rare, many = chance.geometric(0.3, 3000).clip(max=12), chance.random(3000) < 0.01, chance.lognormal(size=3000)
+    amount = np.sqrt(few) + 5 * rare + chance.normal(size=3000)
+    columns = (few, rare.astype(int), np.full(3000, 0.1), many, amount, (amount > 2).astype(int))
+    schema = "few int, rare int, constant double, many double, amount double, is_large int"
+    return summary_frame(spark, list(zip(*columns)), schema)
+
+
+@pytest.mark.parametrize(
+    ("learner", "label"),
+    [
+        (lambda: learners.tree_regressor(depth=3), "amount"),
+        (lambda: learners.boosted_regressor(trees=3, depth=2), "amount"),
+        (lambda: learners.tree_classifier(depth=3), "is_large"),
+        (lambda: learners.boosted_classifier(trees=3, depth=2), "is_large"),
+    ],
+    ids=["tree regressor", "boosted regressor", "tree classifier", "boosted classifier"],
+)
+def test_condensing_changes_no_prediction(rows, learner, label):
+    with training_rows(rows, [*FEATURES, label]) as plain:
+        models = [fit_prepared(plain, learner(), FEATURES, label), fit_pipeline(rows, learner(), FEATURES, label)]
+    scored, (direct, condensed) = side_by_side(models, rows)
+    assert scored.agg(F.max(F.abs(direct - condensed))).first()[0] < 1e-9
+
+
+def test_condensed_rows_are_few_and_weigh_as_much_as_the_table(rows):
+    condensed = condense(rows, ["many", "rare"], bins=32, mean_of=["amount"]).toPandas()
+    assert len(condensed) <= 64 and set(condensed.rare) == {0, 1}
+    assert condensed[WEIGHT].sum() == rows.count()
+    assert (condensed[WEIGHT] * condensed.amount).sum() == pytest.approx(rows.agg(F.sum("amount")).first()[0])
+
+
+def test_unbinned_rows_reach_the_leaf_that_they_were_counted_in(rows):
+    scored = fit_pipeline(rows, learners.tree_regressor(), ["many"], "amount").transform(rows)
+    leaves = scored.groupBy("prediction").agg(F.avg("amount")).collect()
+    assert len(leaves) > 5
+    assert [prediction for prediction, _ in leaves] == pytest.approx([mean for _, mean in leaves])
+
+
+def test_learners_that_need_single_rows_get_them(rows):
+    for learner in (learners.logistic_classifier(), learners.boosted_regressor().setLossType("absolute")):
+        with prepared_rows(rows, [learner], FEATURES, "is_large") as prepared:
+            assert prepared.count() == rows.count()

@@ -8,8 +8,8 @@ from tallyline.ml import learners
 from tallyline.ml.forest_search import nested_accuracies, search_forests
 from tallyline.ml.metrics import class_quality
 from tallyline.ml.models import fit_pipeline, fit_prepared, load_model, save_model, score
-from tallyline.ml.preparation import training_rows
-from tallyline.ml.tuning import grid
+from tallyline.ml.preparation import packing_stage, training_rows
+from tallyline.ml.tuning import grid, grid_search, is_held_out
 from tallyline.plans import ctr_model
 from tallyline.queries import ctr_models, sample_models
 from tallyline.session import summary_frame
@@ -89,6 +89,23 @@ def test_a_saved_classifier_takes_unseen_labels_no_labels_and_missing_features(s
         assert_rows(score(loaded, given).select("predicted"), [("alba",), (None,)], ordered=True)
 
 
+def test_saving_a_model_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        save_model(packing_stage(["x"]), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_grid_search_judges_classifiers_by_their_accuracy_on_the_held_out_rows(spark, awkward_dir):
+    flowers = FLOWER_SAMPLES.load(spark, awkward_dir).dropna()
+    family = (learners.logistic_classifier(max_iter=8), grid(regParam=[1000.0, 0.01]))
+    search = grid_search(flowers, {"logistic": family}, FLOWER_MEASUREMENTS, "species", key="sample_id")["logistic"]
+    held_out = flowers.where(is_held_out("sample_id")).toPandas()
+    too_timid, apt = search.trials
+    assert too_timid.score == (held_out.species == "alba").mean() < apt.score
+    assert search.best is apt and search.model.stages[2].getRegParam() == 0.01
+
+
 def test_precision_and_recall_cover_classes_that_are_only_true_or_only_predicted(spark):
     scored = summary_frame(spark, [("a", "a"), ("a", "a"), ("a", "c"), ("b", "a")], "kind string, predicted string")
     wanted = [("a", 3, 3, 2 / 3, 2 / 3), ("b", 1, 0, None, 0.0), ("c", 0, 1, 0.0, None)]
