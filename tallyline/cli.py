@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.functions.clock import LOCAL_ZONE
@@ -15,11 +16,9 @@ from tallyline.plans import ctr_model, daily_retrain, incremental, intake, repor
 from tallyline.queries.catalog import QUERIES, purpose_of
 from tallyline.session import open_session
 from tallyline.sources import csv_files, csv_lines
-from tallyline.sources.arrivals import file_stream
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS, SchemaError
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
-from tallyline.streaming.job import StreamingJob
 from tallyline.streaming.scoring import CtrScoring
 from tallyline.streaming.trips import CarModelUsage, SlidingDemand
 
@@ -38,6 +37,8 @@ _STREAMING_JOBS = {
     "trip-demand": SlidingDemand,
 }
 
+_PATH_PROBLEMS = {"PATH_NOT_FOUND": "{path} does not exist\n", "PATH_ALREADY_EXISTS": "{outputPath} exists already\n"}
+
 _ARGUMENTS = {
     "name": {"help": "the query; 'list' shows them all", "choices": QUERIES, "metavar": "name"},
     "table": {"help": "the kind of table", "choices": _MERGED_TABLES},
@@ -147,7 +148,7 @@ def stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep a table current from arriving ad events or trips."""
-    _follow(_STREAMING_JOBS[job](spark, folder), inbox, every, files_per_batch)
+    _STREAMING_JOBS[job](spark, folder).follow(inbox, every, files_per_batch).awaitTermination()
 
 
 def stream_car_models(
@@ -160,7 +161,7 @@ def stream_car_models(
     files_per_batch: int | None = None,
 ) -> None:
     """Keep trips and miles per car model current from arriving trips."""
-    _follow(CarModelUsage(spark, folder, TAXI_CARS.read(spark, cars)), inbox, every, files_per_batch)
+    CarModelUsage(spark, folder, TAXI_CARS.read(spark, cars)).follow(inbox, every, files_per_batch).awaitTermination()
 
 
 def stream_predict_ctr(
@@ -173,7 +174,7 @@ def stream_predict_ctr(
     files_per_batch: int | None = None,
 ) -> None:
     """Score arriving ads with a saved click-through model and append the predictions as CSV."""
-    _follow(CtrScoring(spark, folder, model), inbox, every, files_per_batch)
+    CtrScoring(spark, folder, model).follow(inbox, every, files_per_batch).awaitTermination()
 
 
 _COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
@@ -209,8 +210,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyline").setLevel(logging.INFO)
     try:
         result = command(open_session(f"tallyline {command.__name__}"), **arguments)
-    except SchemaError as problem:
+    except (SchemaError, FileExistsError) as problem:
         parser.exit(1, f"{problem}\n")
+    except AnalysisException as problem:
+        if problem.getCondition() not in _PATH_PROBLEMS:
+            raise
+        parser.exit(1, _PATH_PROBLEMS[problem.getCondition()].format_map(problem.getMessageParameters()))
     if result is not None:
         result.show(shown_rows, truncate=40)
 
@@ -232,7 +237,3 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 subparser.add_argument(parameter.name, **_ARGUMENTS[parameter.name])
     return parser
-
-
-def _follow(job: StreamingJob, inbox: str, every: str | None, files_per_batch: int | None) -> None:
-    job.start(file_stream(job.spark, job.source, inbox, files_per_batch), every).awaitTermination()

@@ -15,7 +15,8 @@ def exact_sum(value: Column, times: Column | int = 1) -> Column:
 
     Adding doubles drifts with row order, and casting every row to a decimal goes through text and more
     than doubles the cost of a scan. So whole units and millionths are added as two integers, and become a
-    decimal once per group. Amounts with up to six decimals are exact; finer digits are added as a double.
+    decimal once per group. Amounts below a billion with up to six decimals are exact, and others are as good as
+    their double. A total beyond 64 bits is an overflow error.
     """
     millionths = F.rint(value * _MILLION)
     whole = (millionths / _MILLION).cast("long")

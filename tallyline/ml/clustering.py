@@ -5,6 +5,7 @@ Rows are only ever compared with cluster centres, never with each other.
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -40,10 +41,14 @@ class Clustering:
 
 
 def fit_kmeans(
-    frame: DataFrame, features: Sequence[str], counts: Iterable[int], seed: int = KMEANS_SEED
+    frame: DataFrame, features: Sequence[str], counts: Sequence[int], seed: int = KMEANS_SEED
 ) -> list[Clustering]:
     """One k-means fit of the complete rows for each number of clusters, side by side on one cached copy."""
     with training_rows(frame, features) as rows:
+        # The sketch is exact for the small numbers that matter here.
+        (different,) = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*features)))).first()
+        if different < max(counts):
+            raise ValueError(f"{different} different complete rows can't form {max(counts)} clusters")
 
         def fit(k: int) -> Clustering:
             model = Pipeline(stages=[assembler(features), KMeans(k=k, seed=seed, predictionCol=CLUSTER)]).fit(rows)
@@ -101,7 +106,7 @@ def refine_groups(frame: DataFrame, features: Sequence[str], group: str, max_ite
                 break
             centres = moved
 
-    name = F.get(F.lit([profile.name for profile in profiles]), "_nearest")
+    name = F.get(_array([profile.name for profile in profiles], dict(frame.dtypes)[group]), "_nearest")
     nearest = _with_nearest(rows, features, centres)
     return nearest.select(*frame.columns, name.alias(CLUSTER), F.sqrt("_least").alias("distance"))
 
@@ -118,12 +123,13 @@ def with_silhouette(frame: DataFrame, features: Sequence[str], cluster: str) ->
     if len(profiles) < 2:
         return rows.withColumn("silhouette", F.lit(None).cast("double"))
     names, sizes, centres, variances = map(list, zip(*profiles))
+    all_names = _array(names, dict(frame.dtypes)[cluster])
     place, distances = F.col("_place"), F.col("_distances")
-    size = F.get(F.lit(sizes), place)
+    size = F.get(_array(sizes, "bigint"), place)
     to_others = F.concat(F.slice(distances, 1, place), F.slice(distances, place + 2, len(names)))
     own, other = F.col("_own"), F.col("_other")
     return (
-        rows.withColumn("_place", (F.array_position(F.lit(names), F.col(cluster)) - 1).cast("int"))
+        rows.withColumn("_place", (F.array_position(all_names, F.col(cluster)) - 1).cast("int"))
         .withColumn("_distances", _squared_distances(features, centres, plus=variances))
         .withColumn("_own", F.get(distances, place) * F.try_divide(size, size - 1))
         .withColumn("_other", F.array_min(to_others))
@@ -188,4 +194,9 @@ def _squared_distances(features: Sequence[str], centres: Sequence[Point], plus:
 
     if len(centres) * len(features) <= _MAX_UNROLLED_TERMS:
         return F.array(*(distance(centre, F.lit(start)) for centre, start in zip(centres, plus)))
-    return F.zip_with(F.lit([list(centre) for centre in centres]), F.lit(list(plus)), distance)
+    return F.zip_with(_array(centres, "array<double>"), _array(plus, "double"), distance)
+
+
+def _array(values: Sequence[object], element_type: str) -> Column:
+    """A constant array, handed to the JVM in one call. ``lit`` makes several calls for every element."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{element_type}>")

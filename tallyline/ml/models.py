@@ -34,9 +34,12 @@ def prepared_rows(
 ) -> AbstractContextManager[DataFrame]:
     """The complete rows, cached inside the block for all the ``learners``, and condensed if they allow it."""
     columns = [*features, label, *keep]
+    rows = complete_rows(frame.select(columns), columns)
     if not all(map(_takes_condensed_rows, learners)):
+        if rows.isEmpty():
+            raise ValueError(f"no complete rows to learn {label} from")
         return training_rows(frame, columns)
-    rows, bins = complete_rows(frame.select(columns), columns), min(learner.getMaxBins() for learner in learners)
+    bins = min(learner.getMaxBins() for learner in learners)
     if any(isinstance(learner, Classifier) for learner in learners):
         return persisted(condense(rows, features, bins, by=[label, *keep]))
     return persisted(condense(rows, features, bins, by=keep, mean_of=[label]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyline.ml.preparation import complete_rows
 
-# A variance this far below the mean square it was computed from is rounding error: the column is constant.
+# A variance this far below the mean square it was computed from is only rounding error, and counts as 0.
 _CONSTANT_BELOW = 1e-12
 
 
@@ -72,8 +72,9 @@ class Moments:
         if not self.count:
             return None
         residual = np.append(-coefficients, 1.0)
-        bias = residual @ self.mean - intercept
-        return math.sqrt(max(residual @ self.covariance @ residual, 0.0) + bias * bias)
+        bias, variance = residual @ self.mean - intercept, residual @ self.covariance @ residual
+        is_constant = variance <= _CONSTANT_BELOW * self.covariance[-1, -1]
+        return math.sqrt((0.0 if is_constant else variance) + bias * bias)
 
     def r2(self, coefficients: np.ndarray, intercept: float) -> float | None:
         """The share of the label's variance that a linear model explains; None for a constant label."""

@@ -38,8 +38,8 @@ def ctr_summary_valid(log: DataFrame) -> DataFrame:
 def ctr_by_video(log: DataFrame) -> DataFrame:
     """One row with the median and mean plausible rate without video and with it."""
     flags = {"without_video": 0, "with_video": 1}
-    rates = plausible_rates(log.where(F.col("has_video").isin(*flags.values())), "has_video")
-    return mean_and_quantile(rates, "ctr", 0.5, by=["has_video"]).agg(
+    sides = mean_and_quantile(plausible_rates(log, "has_video"), "ctr", 0.5, {"has_video": [*flags.values()]})
+    return sides.agg(
         *(
             F.max(F.when(F.col("has_video") == flag, F.col(statistic))).alias(f"{name}_{side}")
             for side, flag in flags.items()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,12 @@ _FINE_CELLS_PER_LOG_UNIT = float(2**31)
 _FINE_BITS_PER_COARSE_CELL = 21
 
 
-def mean_and_quantile(frame: DataFrame, column: str, fraction: float, by: Sequence[str] = ()) -> DataFrame:
-    """``mean`` and the exact, linearly interpolated ``quantile`` of a column's finite values, per ``by``.
+def mean_and_quantile(
+    frame: DataFrame, column: str, fraction: float, groups: Mapping[str, Sequence[object]] | None = None
+) -> DataFrame:
+    """``mean`` and the exact, linearly interpolated ``quantile`` of a column's finite values.
+
+    ``groups`` names columns to group by and lists the values to report on, which bounds the number of groups.
 
     Spark's ``percentile`` holds all different values of a group in one task's memory. Here they stay spread
     over the cluster: counts per coarse cell show which cell holds the wanted rank, counts per fine cell
@@ -24,7 +28,9 @@ def mean_and_quantile(frame: DataFrame, column: str, fraction: float, by: Sequen
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    value = F.col("value")
+    value, by = F.col("value"), list(groups or {})
+    for key in by:
+        frame = frame.where(F.col(key).isin(*groups[key]))
     counts = (
         frame.select(*by, F.col(column).cast("double").alias("value"))
         .where(F.abs(value) < float("inf"))
@@ -83,9 +89,11 @@ def _holding_rank(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 def _subdivide(
     cells: DataFrame, counts: DataFrame, outer: Column, inner: Column, by: Sequence[str]
 ) -> DataFrame:
-    """The ``inner`` cells that make up the given ``outer`` cells."""
+    """The ``inner`` cells that make up the given ``outer`` cells, of which a listed group has at most two."""
+    # Null-safe comparisons keep Spark from adding filters to ``counts``, whose shuffle all steps then share.
     same_group = [F.col(f"counts.{key}").eqNullSafe(F.col(f"cells.{key}")) for key in by]
-    inside = counts.alias("counts").join(cells.alias("cells"), [outer.eqNullSafe(F.col("cell")), *same_group])
+    same_cell = outer.eqNullSafe(F.col("cell"))
+    inside = counts.alias("counts").join(F.broadcast(cells.alias("cells")), [same_cell, *same_group])
     return inside.groupBy(*(f"counts.{key}" for key in by), inner.alias("cell")).agg(
         F.sum("rows").alias("rows"), *(F.min(name).alias(name) for name in ("below", "rank", "mean"))
     )

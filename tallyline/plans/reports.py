@@ -137,7 +137,7 @@ def _trip_headlines(tables: Mapping[str, DataFrame]) -> dict[str, Column]:
         "top_taxi": _leading(tables["top_taxis"], "taxi_id", F.desc("trips")),
         "cash_mean": only("mean_cash_total", "mean_total"),
         "taxis_over_1000": only("taxis_over_mileage", "taxis"),
-        "longest_miles": only("longest_trip", "trip_miles", F.col("trip_seconds").isNotNull()),
+        "longest_miles": F.round(only("longest_trip", "trip_miles", F.col("trip_seconds").isNotNull()), 5),
         "mean_revenue": only("mean_revenue", "mean_revenue"),
         "peak_hour_trips": most_trips("demand_by_hour", "hour"),
         "peak_date_trips": most_trips("demand_by_date", "date"),

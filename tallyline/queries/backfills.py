@@ -8,7 +8,7 @@ from tallyline.plans.incremental import AdFeatureTable, EventDayRevenue
 from tallyline.queries.ads import ADS_DAILY_STATS_SQL
 from tallyline.queries.features import AD_FEATURES_SQL
 from tallyline.queries.sql_parts import EARNING, LOCAL_START, VIEWS_AND_CLICKS, counts_per
-from tallyline.sources.arrivals import date_loads, file_stream
+from tallyline.sources.arrivals import date_loads
 from tallyline.sources.files import scratch_folder
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
@@ -103,7 +103,7 @@ def stream_ads_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, job = scratch_folder(spark, "inbox"), ClosedHours(spark, scratch_folder(spark, "closed-hours"))
     for events in date_loads(AD_EVENTS.load(spark, data_dir)).values():
         events.write.parquet(inbox, mode="append")
-        job.start(file_stream(spark, AD_EVENTS, inbox)).awaitTermination()
+        job.follow(inbox).awaitTermination()
     return job.read()
 
 

@@ -290,7 +290,7 @@ SELECT *,
        (SELECT taxi_id FROM ({TRIPS_TOP_TAXIS_SQL}) ORDER BY trips DESC, taxi_id LIMIT 1) AS top_taxi,
        ({TRIPS_MEAN_CASH_TOTAL_SQL}) AS cash_mean,
        ({TAXIS_OVER_MILEAGE_SQL}) AS taxis_over_1000,
-       (SELECT max(trip_miles) FROM taxi_trips
+       (SELECT round(max(trip_miles), 5) FROM taxi_trips
         WHERE trip_seconds = (SELECT max(trip_seconds) FROM taxi_trips)) AS longest_miles,
        ({TAXIS_MEAN_REVENUE_SQL}) AS mean_revenue,
        (SELECT max(trips) FROM ({TRIPS_BY_HOUR_SQL}) WHERE hour IS NOT NULL) AS peak_hour_trips,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,16 @@ def file_stream(spark: SparkSession, table: Table, folder: str, files_per_batch:
     return reader.parquet(folder)
 
 
+def check_arrived(spark: SparkSession, table: Table, folder: str) -> None:
+    """Raise a ``SchemaError`` if ``folder`` holds another kind of table, which a stream would read as nulls."""
+    try:
+        table.read(spark, folder)
+    except AnalysisException as problem:
+        nothing_has_arrived = problem.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not nothing_has_arrived:
+            raise
+
+
 def replay(spark: SparkSession, table: Table, data_dir: str, batches: int = BACKFILL_STEPS) -> DataFrame:
     """A stored table as a stream of ``batches`` batches, to fill a streaming job's tables from history.
 
@@ -31,12 +42,12 @@ def replay(spark: SparkSession, table: Table, data_dir: str, batches: int = BACK
     folder = table.path_in(data_dir)
     stored = spark.read.parquet(folder)
     rows = table.conform(stored)
-    enough_files = max(batches * batches, 2)
-    if len(stored.inputFiles()) < enough_files or not set(rows.dtypes) <= set(stored.dtypes):
+    file_count, enough_files = len(stored.inputFiles()), max(batches * batches, 2)
+    if file_count < enough_files or not set(rows.dtypes) <= set(stored.dtypes):
         folder = files.scratch_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(folder)
-        stored = spark.read.schema(table.schema).parquet(folder)
-    return file_stream(spark, table, folder, math.ceil(len(stored.inputFiles()) / batches))
+        file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    return file_stream(spark, table, folder, math.ceil(file_count / batches))
 
 
 def date_loads(events: DataFrame, loads: int = BACKFILL_STEPS) -> dict[str, DataFrame]:

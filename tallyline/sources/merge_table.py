@@ -93,6 +93,8 @@ class MergeTable:
             return False
         with persisted(rows):
             touched = self._partitions_of(rows)
+            if None in touched:
+                raise ValueError(f"load {load} has rows without a {self._partition}")
             merged = merge(self.read().where(F.col(self._partition).isin(touched)))
             # Rebalancing joins small partitions into one task and splits a large one among many.
             pending = store(merged.to(self._schema).hint("rebalance", self._partition), self._pending)

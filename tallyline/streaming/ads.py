@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.advertising import charges, click_through_rate
 from tallyline.functions.clock import hour_start
 from tallyline.operators import ad_audit, ad_traffic
-from tallyline.operators.tallies import combined, roll_up, tallies
-from tallyline.session import persisted
-from tallyline.sources import files
+from tallyline.operators.tallies import combined, tallies
 from tallyline.sources.merge_table import MergeTable, id_bucket, month_of
 from tallyline.sources.tables import AD_EVENTS
 from tallyline.streaming.job import MergingJob
@@ -20,33 +18,32 @@ class DailyStats(MergingJob):
     """Events, views, clicks and the exact numbers of ads and campaigns per reporting day.
 
     A streaming aggregation can't count distinct values, and a set of ids per day would grow inside one task.
-    So counts per ad and day accumulate in a table of their own, and the days that a batch touches are
-    recounted from it.
+    So every id has a small row of state per day, noting the first and the latest batch that brought it. Where
+    the two are the same the id is new, and the day's stored number goes up by one.
     """
 
     source = AD_EVENTS.only("date", "event", "ad_id", "campaign_union_id")
 
-    _AD_DAY = ("date", "ad_id", "campaign_union_id")
+    _COUNTS = ("events", "views", "clicks")
+    _IDS = {"unique_ads": "ad_id", "unique_campaigns": "campaign_union_id"}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        counts = "date date, events bigint, views bigint, clicks bigint"
-        self._ad_days = MergeTable(
-            spark,
-            files.join(folder, "ad_days"),
-            f"{counts}, ad_id bigint, campaign_union_id bigint",
-            keys=self._AD_DAY,
-            partition_by="date",
-        )
-        schema = f"{counts}, unique_ads bigint, unique_campaigns bigint, month date"
+        schema = ", ".join(["date date", *(f"{name} bigint" for name in (*self._COUNTS, *self._IDS)), "month date"])
         self._table = MergeTable(spark, folder, schema, keys=["date"], partition_by="month")
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        # In a stream this is the batch's start time, which stays the same when the batch is repeated.
+        rows, ids = tallies(stream).withColumn("batch", F.current_timestamp()), self._IDS.values()
+        groups = rows.groupingSets([["date"], *(["date", column] for column in ids)], "date", *ids)
+        return groups.agg(*combined(*self._COUNTS), (F.min("batch") == F.max("batch")).alias("is_new"))
+
     def merge(self, load: str, batch: DataFrame) -> bool:
-        with persisted(roll_up(batch, *self._AD_DAY)) as counts:
-            self._ad_days.accumulate(load, counts, combined("events", "views", "clicks"))
-            days = [day for (day,) in counts.select("date").distinct().collect()]
-        recounted = ad_traffic.daily_stats_of_ad_days(self._ad_days.read().where(F.col("date").isin(days)))
-        return self._table.upsert(load, recounted.withColumn("month", month_of("date")))
+        # Counts are running totals, so the largest are those of the whole day after the latest batch.
+        day_counts = [F.max(name).alias(name) for name in self._COUNTS]
+        new_ids = (F.count(F.when(F.col("is_new"), F.col(column))).alias(name) for name, column in self._IDS.items())
+        days = batch.groupBy("date").agg(*day_counts, *new_ids).withColumn("month", month_of("date"))
+        return self._table.accumulate(load, days, [*day_counts, *(F.sum(name).alias(name) for name in self._IDS)])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("month")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyline.sources import files
-from tallyline.sources.arrivals import replay
+from tallyline.sources.arrivals import check_arrived, file_stream, replay
 from tallyline.sources.tables import Table
 
 
@@ -40,6 +40,11 @@ class StreamingJob(ABC):
         checkpoint = files.join(self.folder, "checkpoint")
         return self.writer(stream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
+    def follow(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """``start`` on the Parquet files that arrive in a folder, after checking the kind that is there."""
+        check_arrived(self.spark, self.source, inbox)
+        return self.start(file_stream(self.spark, self.source, inbox, files_per_batch), every)
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the stored result."""
         query = self.start(stream)

@@ -27,6 +27,13 @@ def test_an_input_of_the_wrong_kind_ends_with_a_plain_message(spark, awkward_dir
     assert "column ad_id is missing" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("trips", "message"), [("taxi_trips.parquet", "exists already"), ("gone", "does not exist")])
+def test_a_wrong_path_ends_with_a_plain_message(spark, awkward_dir, tmp_path, capsys, trips, message):
+    with pytest.raises(SystemExit, match="1"):
+        main(["export-trips", f"{awkward_dir}/{trips}", str(tmp_path)])
+    assert capsys.readouterr().err.endswith(f"{message}\n")
+
+
 def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
     main(["query", "cars_by_make", awkward_dir])
     assert "Avo" in capsys.readouterr().out

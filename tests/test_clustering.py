@@ -44,6 +44,11 @@ def test_the_best_cluster_count_has_the_highest_silhouette(spark, awkward_dir):
     assert (fits.is_best == (fits.k == max(scores, key=scores.get))).all()
 
 
+def test_more_clusters_than_different_rows_are_refused(spark):
+    with pytest.raises(ValueError, match="2 different complete rows"):
+        clustering.kmeans_clusters(summary_frame(spark, [(1.0,), (1.0,), (2.0,), (None,)], "x double"), ["x"])
+
+
 def test_segment_silhouettes_equal_those_from_all_pairs_and_mllibs(spark, awkward_dir):
     wines = complete_rows(WINE_SAMPLES, awkward_dir)
     scores = silhouettes(matrix(wines, WINE_MEASUREMENTS), wines.customer_segment.to_numpy())

@@ -66,6 +66,12 @@ def test_an_upsert_replaces_null_keys_too_and_can_empty_a_partition(spark, table
     assert table.applied_loads() == ["..", "_odd/name: 1"]
 
 
+def test_a_load_with_rows_that_belong_to_no_partition_is_refused(spark, table):
+    with pytest.raises(ValueError, match="without a part"):
+        add(spark, table, "first", [("a", 1, None)])
+    assert table.applied_loads() == []
+
+
 def test_applying_a_load_of_features_twice_changes_nothing(spark, tmp_path):
     early, late = story(1, "vvvc"), story(1, "v", date=DAY + timedelta(2), ad_cost=300.0)
     outcomes = [

@@ -23,15 +23,15 @@ SHAPES = {
     "neighbouring doubles": [1 + step * 2**-52 for step in range(200)],
     "within a coarse cell": (1000 + CHANCE.random(500) / 100).tolist(),
     "long tails": CHANCE.standard_cauchy(501).tolist(),
-    None: [1.0, 2.0, 4.0, 8.0],
+    "an even count": [1.0, 2.0, 4.0, 8.0],
 }
 
 
 @pytest.mark.parametrize("fraction", [0, 0.5, 0.95, 1])
 def test_exact_quantiles_equal_numpys(spark, fraction):
     rows = [(shape, value) for shape, values in SHAPES.items() for value in [*values, None, NAN, math.inf]]
-    frame = summary_frame(spark, rows, "shape string, x double").repartition(5)
-    found = {row.shape: row for row in mean_and_quantile(frame, "x", fraction, by=["shape"]).collect()}
+    frame = summary_frame(spark, [*rows, ("unlisted", 1.0), (None, 1.0)], "shape string, x double").repartition(5)
+    found = {row.shape: row for row in mean_and_quantile(frame, "x", fraction, {"shape": [*SHAPES]}).collect()}
     assert found.keys() == SHAPES.keys()
     for shape, values in SHAPES.items():
         assert found[shape].quantile == pytest.approx(np.quantile(values, fraction), rel=4e-15, abs=0), shape

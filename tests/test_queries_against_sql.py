@@ -3,14 +3,19 @@
 import pytest
 
 from tallyline.queries.catalog import QUERIES, purpose_of, sql_of
+from tallyline.session import in_parallel
 from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+def test_query_matches_its_sql_on_sample_awkward_and_empty_tables(spark, name, sample_dir, awkward_dir, empty_dir):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(name), data_dir)
+        except AssertionError as difference:
+            raise AssertionError(f"on {data_dir}") from difference
+
+    in_parallel(spark, compare, [sample_dir, awkward_dir, empty_dir])
 
 
 def test_every_query_says_what_it_is_for():

@@ -2,13 +2,16 @@
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyline.plans import ctr_model
 from tallyline.queries import backfills
+from tallyline.sources import files
 from tallyline.sources.arrivals import file_stream
-from tallyline.sources.tables import AD_EVENTS, CTR_TEST, CTR_TRAIN, TAXI_CARS, TAXI_TRIPS
+from tallyline.sources.tables import AD_EVENTS, CTR_TEST, CTR_TRAIN, TAXI_CARS, TAXI_TRIPS, SchemaError
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
 from tallyline.streaming.scoring import CtrScoring
@@ -80,6 +83,40 @@ def test_a_repeated_batch_is_scored_once(spark, awkward_dir, feed, tmp_path):
     assert_rows(feed.deliver(job, CTR_TEST, rows[100:]), in_one_go)
 
 
+def test_a_running_job_picks_up_new_files_with_its_state_in_rocksdb(spark, tmp_path):
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    inbox.mkdir()
+    job = CampaignSpend(session, str(tmp_path / "job"))
+    query = job.follow(str(inbox), every="100 milliseconds")
+    try:
+        for name in ("first.parquet", "second.parquet"):
+            Path(write(tmp_path / name, AD_EVENTS, [event()])).rename(inbox / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [(100, 2, 0.4, NOON)])
+
+
+def test_a_folder_of_another_kind_of_table_is_refused(spark, tmp_path):
+    write(tmp_path / "inbox" / "trips.parquet", TAXI_TRIPS, [{"taxi_id": 1}])
+    with pytest.raises(SchemaError, match="ad_id is missing"):
+        ClickAudit(spark, str(tmp_path / "job")).follow(str(tmp_path / "inbox"))
+
+
+def test_ids_are_still_new_in_a_batch_that_stopped_after_saving_its_state(spark, feed, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    job = DailyStats(spark, feed.folder)
+    feed.deliver(job, AD_EVENTS, story(1, "v"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(files, "create_text", stop)
+        feed.deliver(job, AD_EVENTS, [*story(1, "c"), *story(2, "v", campaign_union_id=None)])
+    assert_rows(feed.deliver(job, AD_EVENTS, [*story(2, "v"), *story(3, "h")]), [(DAY, 5, 3, 1, 3, 1)])
+
+
 def test_an_earlier_view_that_arrives_late_clears_the_last_suspect(spark, feed):
     job = ClickAudit(spark, feed.folder)
     assert_rows(feed.deliver(job, AD_EVENTS, story(1, "c")), [(1, 0, 1, None, NOON, True, True)])

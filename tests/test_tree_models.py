@@ -89,6 +89,12 @@ def test_a_saved_classifier_takes_unseen_labels_no_labels_and_missing_features(s
         assert_rows(score(loaded, given).select("predicted"), [("alba",), (None,)], ordered=True)
 
 
+@pytest.mark.parametrize("query", [sample_models.flower_decision_tree, sample_models.flower_logistic_regression])
+def test_fitting_without_rows_is_refused(spark, empty_dir, query):
+    with pytest.raises(ValueError, match="no complete rows"):
+        query(spark, empty_dir)
+
+
 def test_saving_a_model_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
