@@ -15,7 +15,7 @@ from tallyline.ml import ctr
 from tallyline.plans import ctr_model, daily_retrain, incremental, intake, reports, training_sets
 from tallyline.queries.catalog import QUERIES, purpose_of
 from tallyline.session import open_session
-from tallyline.sources import csv_files, csv_lines
+from tallyline.sources import csv_files
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS, SchemaError
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
@@ -87,7 +87,7 @@ def load_events(spark: SparkSession, log: str, folder: str) -> DataFrame:
 
 def import_trips(spark: SparkSession, csv: str, folder: str) -> DataFrame:
     """Convert trip CSV to Parquet, and quarantine damaged lines."""
-    return intake.import_trips(csv_lines.read_lines(spark, csv), folder).groupBy("status").count()
+    return intake.import_trip_files(spark, csv, folder).groupBy("status").count()
 
 
 def export_trips(spark: SparkSession, trips: str, output: str, *, single_file: bool = False) -> None:

@@ -26,6 +26,7 @@ from tallyline.ml.tuning import HELD_OUT, Search, Setting, Trial, best_trial, gr
 from tallyline.session import in_parallel
 from tallyline.sources import files
 
+# The 56 settings that a search tries unless it is given others.
 FOREST_GRID = grid(impurity=["entropy", "gini"], depth=[2, 3, 4, 5], trees=[3, 6, 9, 12, 15, 18, 21])
 
 

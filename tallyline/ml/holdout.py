@@ -25,6 +25,5 @@ def classify_with_holdout(
     """
     rows = with_split(complete_rows(frame, [*features, label]), TRAIN_TEST, key, seed)
     model = fit_pipeline(rows.where(F.col("split") == "train"), learner, features, label)
-    scored = model.transform(rows).select(key, label, "split", PREDICTED_CLASS)
-    tested = scored.where(F.col("split") == "test").agg(accuracy(F.col(label), F.col(PREDICTED_CLASS)))
-    return scored.withColumn("accuracy", tested.scalar())
+    tested = model.transform(rows.where(F.col("split") == "test")).agg(accuracy(F.col(label), F.col(PREDICTED_CLASS)))
+    return model.transform(rows).select(key, label, "split", PREDICTED_CLASS, tested.scalar().alias("accuracy"))

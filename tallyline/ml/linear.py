@@ -22,6 +22,7 @@ from tallyline.ml.preparation import VECTOR, assembler
 from tallyline.ml.tuning import Search, Setting, Trial, best_trial, is_held_out
 from tallyline.session import in_parallel, summary_frame
 
+# Iterations, strength and L1 share of the general-purpose elastic net.
 DEFAULT_SETTING: Setting = {"maxIter": 20, "regParam": 0.5, "elasticNetParam": 0.75}
 
 # Features whose correlation matrix has an eigenvalue this small depend on each other up to rounding error.

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def fit_prepared(rows: DataFrame, learner: Estimator, features: Sequence[str], l
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """Every row of a table or stream with the model's outputs, which are null where a feature is missing."""
     features = next(stage for stage in model.stages if isinstance(stage, VectorAssembler)).getInputCols()
-    scored, complete = model.transform(frame), is_complete(frame, features)
+    scored, complete = _transform(model, frame), is_complete(frame, features)
     outputs = [name for name in scored.columns if name not in frame.columns]
     return scored.withColumns({name: F.when(complete, F.col(name)) for name in outputs})
 
@@ -91,6 +92,16 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(folder)
 
 
+def _transform(model: PipelineModel, frame: DataFrame) -> DataFrame:
+    """A plain linear model is applied as column arithmetic, which spares building a vector for every row."""
+    match model.stages:
+        case [VectorAssembler() as packing, LinearRegressionModel() as linear]:
+            weights = zip(packing.getInputCols(), linear.coefficients.toArray().tolist(), strict=True)
+            terms = (F.col(name).cast("double") * weight for name, weight in weights)
+            return frame.withColumn(linear.getPredictionCol(), sum(terms, F.lit(linear.intercept)))
+    return model.transform(frame)
+
+
 def _takes_condensed_rows(learner: Estimator) -> bool:
     """Trees do, except by absolute error, for which a mean doesn't stand for the labels behind it."""
     return learner.hasParam("maxBins") and not (learner.hasParam("lossType") and learner.getLossType() == "absolute")

@@ -73,10 +73,12 @@ def excess_click_patterns(
     """Per attribute value: the ads seen with it, and the share of them with excess clicks overall."""
     whole_ad = Window.partitionBy("ad_id")
     flagged = F.sum("clicks").over(whole_ad) > F.sum("views").over(whole_ad)
+    # Unlike unpivot, exploding keeps the rows partitioned by ad, so the distinct needs no shuffle of its own.
+    values = F.map_from_arrays(F.lit(list(attributes)), F.array(*(F.col(name).cast("string") for name in attributes)))
     return (
         roll_up(log, "ad_id", *attributes)
-        .select("ad_id", flagged.alias("flagged"), *(F.col(name).cast("string") for name in attributes))
-        .unpivot(["ad_id", "flagged"], list(attributes), "attribute", "value")
+        .withColumn("flagged", flagged)
+        .select("ad_id", "flagged", F.explode(values).alias("attribute", "value"))
         .distinct()
         .groupBy("attribute", "value")
         .agg(F.count("*").alias("ads"), F.count_if("flagged").alias("flagged_ads"))

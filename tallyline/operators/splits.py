@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.sampling import SEED, split_name, uniform_draw
 
+# The shares of the ad feature sets, and those of a classifier's holdout test.
 TRAIN_TEST_VALIDATE = {"train": 0.5, "test": 0.25, "validate": 0.25}
 TRAIN_TEST = {"train": 0.8, "test": 0.2}
 

@@ -18,6 +18,7 @@ def load_ad_events(spark: SparkSession, log_path: str, target_folder: str) -> Da
     The days in the input are replaced in both folders, also where one of them now gets no rows, and other
     days stay. Returns the stored rows of the loaded days, counted per ``date`` and ``status``.
     """
+    files.refuse_overlap(spark, log_path, target_folder, ["events", "quarantine"])
     checked = ad_audit.with_status(AD_EVENTS.read(spark, log_path))
     is_valid = F.col("status") == ad_audit.OK
     outcomes = checked.select("date", is_valid).distinct().collect()
@@ -35,6 +36,12 @@ def load_ad_events(spark: SparkSession, log_path: str, target_folder: str) -> Da
     return stored.groupBy("date", "status").agg(F.count("*").alias("events"))
 
 
+def import_trip_files(spark: SparkSession, csv_path: str, target_folder: str) -> DataFrame:
+    """``import_trips`` for a file or folder of headerless CSV."""
+    files.refuse_overlap(spark, csv_path, target_folder, ["lines", "trips", "quarantine"])
+    return import_trips(csv_lines.read_lines(spark, csv_path), target_folder)
+
+
 def import_trips(lines: DataFrame, target_folder: str) -> DataFrame:
     """Type CSV lines into the Parquet folder ``trips``, and put damaged ones in ``quarantine``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.ad_features import ad_features
 from tallyline.operators.splits import TRAIN_TEST_VALIDATE, split_dataset
 from tallyline.session import persisted
+from tallyline.sources import files
 from tallyline.sources.parquet import store_all
 from tallyline.sources.tables import AD_EVENTS
 
@@ -23,6 +24,7 @@ def build_training_sets(
     The log is scanned once. Sets are drawn by ad, so an ad with two pricing models can't leak from one set to
     another, and a rerun, which replaces all three folders, puts every ad where it was.
     """
+    files.refuse_overlap(spark, log_path, target_folder, TRAIN_TEST_VALIDATE)
     features = ad_features(AD_EVENTS.read(spark, log_path))
     with persisted(features if keep_cost_type else features.drop("ad_cost_type")) as rows:
         return store_all(spark, split_dataset(rows, TRAIN_TEST_VALIDATE, key="ad_id"), target_folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -47,6 +48,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def refuse_overlap(spark: SparkSession, source: str, target: str, subfolders: Iterable[str]) -> None:
+    """Raise if a job's input lies in one of the subfolders of ``target`` that it is about to replace."""
+
+    def qualified(path: str) -> str:
+        system, location = _locate(spark, path)
+        return f"{system.makeQualified(location).toString()}/"
+
+    for name in subfolders:
+        if qualified(source).startswith(qualified(join(target, name))):
+            raise FileExistsError(f"writing {join(target, name)} would replace the input {source}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folders."""
     system, location = _locate(spark, path)

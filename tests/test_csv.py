@@ -1,13 +1,14 @@
 """Exporting CSV without loss, and importing CSV that may be damaged."""
 
 import csv
+import random
 import re
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyline.plans.intake import import_trips
+from tallyline.plans.intake import import_trip_files
 from tallyline.queries import taxis
 from tallyline.sources import csv_files, csv_lines
 from tallyline.sources.tables import TAXI_TRIPS, TRIP_CSV_LINES
@@ -120,10 +121,30 @@ def test_the_import_agrees_with_pythons_csv_reader(spark, sample_dir):
     assert_rows(taxis.trips_csv_import(spark, sample_dir), wanted)
 
 
+def test_lines_damaged_at_random_get_the_same_verdict_as_from_python(spark):
+    # The damage is made up for the test: a few characters inserted, replaced or removed.
+    chance, lines = random.Random(2), []
+    for _ in range(5000):
+        line = line_with(fare='"9"', payment_type=chance.choice(["Cash", '"a,""b"""']))
+        for _ in range(chance.randrange(1, 4)):
+            place = chance.randrange(len(line))
+            line = line[:place] + chance.choice([*'",.-+ \\0123Z', "", '""']) + line[place + chance.randrange(2) :]
+        lines.append(line)
+    assert [row[3:] for row in parsed(spark, lines)] == [parsed_by_python(line) for line in lines]
+
+
+def test_the_import_never_replaces_its_own_input(spark, tmp_path):
+    (tmp_path / "trips").mkdir()
+    (tmp_path / "trips" / "day.csv").write_text(line_with())
+    with pytest.raises(FileExistsError, match="would replace the input"):
+        import_trip_files(spark, str(tmp_path / "trips"), tmp_path.as_uri())
+    assert (tmp_path / "trips" / "day.csv").exists()
+
+
 def test_the_import_writes_trips_and_quarantine_and_a_rerun_replaces_them(spark, tmp_path):
     (tmp_path / "day.csv").write_text("\n".join([",".join(SOUND), line_with(), line_with(), "", "7,cut off"]))
     for _ in range(2):
-        import_trips(csv_lines.read_lines(spark, str(tmp_path / "day.csv")), str(tmp_path / "out"))
+        import_trip_files(spark, str(tmp_path / "day.csv"), str(tmp_path / "out"))
     trips = spark.read.parquet(str(tmp_path / "out" / "trips"))
     assert trips.schema == TAXI_TRIPS.schema
     assert_rows(trips, [parsed_by_python(line_with())[1:]] * 2)

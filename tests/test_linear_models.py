@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.sampling import uniform_draw
 from tallyline.ml import ctr, linear
-from tallyline.ml.models import fit_pipeline
+from tallyline.ml.models import fit_pipeline, score
 from tallyline.ml.moments import moments_by
 from tallyline.ml.tuning import grid
 from tallyline.operators.ad_features import FEATURES, LABEL
@@ -15,7 +15,7 @@ from tallyline.queries import ctr_models, features, sample_models
 from tallyline.session import summary_frame
 from tallyline.sources.tables import CTR_TEST, CTR_TRAIN, REGRESSION_SAMPLES
 from tests.brute_force import complete_rows, elastic_net, matrix, rmse
-from tests.comparing import duck
+from tests.comparing import assert_rows, duck
 
 
 def test_moments_of_parts_add_up_to_those_of_the_whole(spark, awkward_dir):
@@ -37,6 +37,18 @@ def test_a_fit_from_moments_is_the_model_that_mllib_finds_on_the_rows(spark, sam
     assert (fit.rmse(), fit.r2()) == pytest.approx((direct.summary.rootMeanSquaredError, direct.summary.r2))
 
 
+def test_scoring_by_arithmetic_equals_mllibs_own_transform(spark, awkward_dir):
+    ads = ctr.usable(CTR_TRAIN.load(spark, awkward_dir))
+    model = ctr.fit_recommended(ads).model
+    assert_rows(score(model, ads), model.transform(ads).drop("features"), ordered=True)
+
+
+def test_a_model_of_a_feature_far_from_zero_predicts_from_uncentred_rows(spark):
+    rows = spark.range(50).select((F.col("id") + 1e12).alias("x"), (F.col("id") * 2.0).alias("y"))
+    fit = linear.fit_linear_regression(rows, ["x"], "y", {"regParam": 0.0})
+    assert [row.prediction for row in score(fit.model, rows).collect()] == pytest.approx(range(0, 100, 2), abs=0.01)
+
+
 def assert_minimiser(report, x, y, strength, l1_share, digits):
     coefficients, _ = elastic_net(x, y, strength, l1_share)
     intercept, *found = report.coefficient
