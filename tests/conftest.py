@@ -21,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
-        # Tests plan many small queries, for which the JVM's quick compiler is the faster one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = open_session("tallyline tests", "local[*]", settings)
     yield session
