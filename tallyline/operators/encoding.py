@@ -35,7 +35,7 @@ def index_labels(
         numbered = [(label, number) for number, (label,) in enumerate(first_labels)]
         numbers = F.broadcast(summary_frame(frame.sparkSession, numbered, f"`{column}` string, `{output}` int"))
     else:
-        numbers = _numbered_in_order(labels, output)
+        numbers = numbered_in_order(labels, output)
     return frame.join(numbers, column, "left").select(*frame.columns, output)
 
 
@@ -56,7 +56,7 @@ def quantile_buckets(
     return frame.withColumn(output, F.when(value.isNotNull() & ~F.isnan(value), cuts_below))
 
 
-def _numbered_in_order(ordered: DataFrame, output: str) -> DataFrame:
+def numbered_in_order(ordered: DataFrame, output: str) -> DataFrame:
     """A sorted frame with its rows numbered from 0, without moving them to one task.
 
     A row's number is its place in its partition plus the sizes of the partitions before it. The places are

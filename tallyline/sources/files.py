@@ -48,15 +48,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def refuse_overlap(spark: SparkSession, source: str, target: str, subfolders: Iterable[str]) -> None:
-    """Raise if a job's input lies in one of the subfolders of ``target`` that it is about to replace."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
-    def qualified(path: str) -> str:
-        system, location = _locate(spark, path)
-        return f"{system.makeQualified(location).toString()}/"
 
+def refuse_overlap(spark: SparkSession, source: str, target: str, subfolders: Iterable[str]) -> None:
+    """Raise if a job's input lies in one of the subfolders of ``target`` that it is about to replace."""
     for name in subfolders:
-        if qualified(source).startswith(qualified(join(target, name))):
+        if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, join(target, name))}/"):
             raise FileExistsError(f"writing {join(target, name)} would replace the input {source}")
 
 
