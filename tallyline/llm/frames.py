@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,16 @@ def text_fingerprint() -> Column:
 def numbers_below(count: Column | int) -> Column:
     """One row for each of 0 to ``count`` - 1. The count is at least 1."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count) - 1))
+
+
+def unpacked(frame: DataFrame, **added: Column) -> DataFrame:
+    """The columns that ``frame`` carries in its struct ``row``, with ``added`` ones in place of any namesakes."""
+    row = F.col("row")
+    for name, column in added.items():
+        row = row.withField(name, column)
+    return frame.select(row.alias("row")).select("row.*")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often a lambda inside refers to it."""
+    return F.transform(F.array(value), body)[0]
