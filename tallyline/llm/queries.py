@@ -1,13 +1,100 @@
-"""The corpus operators applied to the tables of a data folder."""
+"""The corpus operators applied to the tables of a data folder, with the settings of the standard corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.llm import jaccard_join
-from tallyline.llm.tables import DOCUMENTS
+from tallyline.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    licences,
+    mixing,
+    neighbours,
+    sharding,
+    toxicity,
+    url_filter,
+)
+from tallyline.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from tallyline.llm.urls import Rule
+from tallyline.sources import files
+
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+MAX_EPOCHS = 2
+SHARDS = 24
+QUERY_SPACING = 100
+URL_RULES = (
+    Rule("block", "net"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+_ID_BYTES = 8
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept from every model, so that they can measure it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices and texts in each document."""
+    return licences.scan_licences(DOCUMENTS.load(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: five-word shingles, Jaccard similarity 0.8 or more."""
     return jaccard_join.near_duplicate_classes(DOCUMENTS.load(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by a rule or else by its likeness to those that rules decide."""
+    return url_filter.judge_urls(PAGES.load(spark, data_dir), URL_RULES)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, with text likelihoods learned from the documents."""
+    model = language_id.fit_text_model(DOCUMENTS.load(spark, data_dir))
+    return language_id.identify_languages(PAGES.load(spark, data_dir), model)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to every hundredth one."""
+    vectors = EMBEDDINGS.load(spark, data_dir)
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the held-out labels."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, LABELS.load(spark, data_dir).where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which item."""
+    return decontamination.flag_contaminated(DOCUMENTS.load(spark, data_dir), BENCHMARK.load(spark, data_dir))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle the documents into shards of equal row counts, and list what the written shards hold."""
+    sharded = sharding.shuffle_into_shards(DOCUMENTS.load(spark, data_dir), SHARDS)
+    return sharding.write_shards(sharded, files.scratch_folder(spark, "shards")).select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ID_BYTES).alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
