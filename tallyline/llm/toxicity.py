@@ -4,6 +4,7 @@
    labels there are, which is how other languages get covered.
 2. A generative label model learns from all the votes how accurate the voters are and how they correlate.
 3. A linear classifier on words and stems is trained on that model's posterior labels, and gives the scores.
+   Where a label is known, the posterior is that label.
 
 A score depends on the whole text and on nothing else, so equal texts score alike and other columns don't matter.
 A null text counts as an empty one. Labels that are not 0 or 1, or have no id, are ignored, and a document with
@@ -50,9 +51,10 @@ _TRAINING_ROWS = T.StructType([T.StructField("features", VectorUDT()), T.StructF
 
 @dataclass(frozen=True)
 class Features:
-    """A feature for each of ``terms``, one for all words that fit a ``pooled`` term, and one for the length.
+    """A count for each of ``terms``, two for the ``pooled`` terms together, and the text's length.
 
-    The pool lends weight to lexicon terms that are too rare in the sample to earn their own.
+    The pooled counts are of all words that fit, and of the different ones beyond the first. They lend weight to
+    lexicon terms that are too rare in the sample to earn their own.
     """
 
     terms: Sequence[str]
@@ -61,19 +63,21 @@ class Features:
     @property
     def size(self) -> int:
         """The number of features."""
-        return len(self.terms) + 2
+        return len(self.terms) + 3
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, feature number and value of every entry that is not zero, in that order.
+        """Text number, feature number and value of every entry that is present, in that order.
 
         Counts are damped by the root of the length, as a long text holds a few of any words by chance.
         """
         words = split_words(plain(texts))
         places, found = term_hits(words, self.terms)
         pool = np.unique(places[among(self.terms, self.pooled)[found]])
+        different, _, _ = count_pairs(words.owners[pool], words.codes[pool])
+        others = [words.owners[pool], different[1:][np.diff(different) == 0], np.arange(len(texts))]
         owners, features, counts = count_pairs(
-            np.concatenate([words.owners[places], words.owners[pool], np.arange(len(texts))]),
-            np.concatenate([found, np.full(len(pool), self.size - 2), np.full(len(texts), self.size - 1)]),
+            np.concatenate([words.owners[places], *others]),
+            np.concatenate([found, np.arange(len(self.terms), self.size).repeat(list(map(len, others)))]),
         )
         stretch = 1 + words.counts[owners] / _PIVOT_WORDS
         return owners, features, np.where(features == self.size - 1, np.log(stretch), np.log1p(counts / stretch**0.5))
@@ -127,7 +131,8 @@ def fit_toxicity(
     def posteriors(texts: pa.Array) -> pa.Array:
         return pa.array(label_model.posterior(voters.ballots(texts).to_numpy()))
 
-    with persisted(sample.select("text", over_texts(posteriors, "double").alias("toxic"))) as examples:
+    posterior = F.coalesce(F.col("toxic").cast("double"), over_texts(posteriors, "double"))
+    with persisted(sample.select("text", posterior.alias("toxic"))) as examples:
         leaning = associated_terms(examples, least_odds=8, least_evidence=0.8, limit=max_terms)
         features = Features(sorted({*voters.terms, *(found.term for found in leaning)}), voters.terms)
         return ToxicityModel(voters, label_model, features, *_fit_classifier(examples, features))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.frames import staged
@@ -137,7 +137,7 @@ def associated_terms(examples: DataFrame, least_odds: float, least_evidence: flo
 def learned_lexicons(examples: DataFrame, limit: int) -> dict[str, list[str]]:
     """Sure and likely words and stems, in any language, from rows of ``text`` and ``toxic``."""
     lexicons = {f"{grade}_{kind}": [] for grade in ("sure", "likely") for kind in ("words", "stems")}
-    for term, odds, evidence in associated_terms(examples, least_odds=20, least_evidence=0.9, limit=limit):
+    for term, odds, evidence in associated_terms(examples, least_odds=40, least_evidence=0.75, limit=limit):
         grade = "sure" if odds >= 60 and evidence >= 1.2 else "likely"
         lexicons[f"{grade}_{'stems' if term.endswith('*') else 'words'}"].append(term)
     return lexicons
