@@ -41,13 +41,15 @@ class UrlModel:
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``url``, its mean ``log_ratio`` and its ``block_probability``, once for each different address."""
-        steps = _steps(urls.select(_url()).distinct(), self.order)
+        # Steps are grouped by a digest. By the address itself, the work would grow with the square of its length.
+        different = urls.select(_url()).withColumn("digest", F.sha2("url", 256)).dropDuplicates(["digest"])
+        steps = _steps(different, self.order)
         for length in range(self.order + 1):
             known = F.broadcast(self.contexts.toDF(f"context_{length}", f"ratios_{length}"))
             steps = steps.join(known, F.col("context") % _BASE**length == F.col(f"context_{length}"), "left")
         longest = F.coalesce(*(f"ratios_{length}" for length in range(self.order, -1, -1)))
         ratio = F.coalesce(F.element_at(longest, F.col("symbol")), F.lit(0.0))
-        scored = steps.groupBy("url").agg(F.avg(ratio).alias("log_ratio"))
+        scored = different.join(steps.groupBy("digest").agg(F.avg(ratio).alias("log_ratio")), "digest").drop("digest")
         return scored.withColumn("block_probability", 1 / (1 + F.exp(-self.intercept - self.slope * scored.log_ratio)))
 
 
