@@ -13,7 +13,7 @@ SEED = 42
 _DRAW_BITS = 53
 
 
-def uniform_draw(seed: int = SEED, key: str | None = None) -> Column:
+def uniform_draw(seed: int = SEED, key: Column | str | None = None) -> Column:
     """A pseudo-random number in [0, 1) for each row.
 
     With a ``key`` it depends on the key and the seed alone: equal keys draw the same number on any cluster

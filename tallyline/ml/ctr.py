@@ -18,7 +18,7 @@ from tallyline.ml.linear import LinearFit, fit_elastic_nets, fit_linear_regressi
 from tallyline.ml.models import PREDICTION, fit_pipeline, score
 from tallyline.ml.moments import moments_of
 from tallyline.ml.preparation import complete_rows
-from tallyline.ml.tuning import Search, Setting, grid, grid_search
+from tallyline.ml.tuning import Search, Setting, fit_boosted, grid, grid_search
 from tallyline.operators.ad_features import FEATURES, LABEL
 from tallyline.operators.quantiles import mean_and_quantile
 from tallyline.session import in_parallel, summary_frame
@@ -29,8 +29,8 @@ VIEWS_PER_LABEL_UNIT = 100
 RECOMMENDED: Setting = {"maxIter": 40, "regParam": 0.4, "elasticNetParam": 0.8}
 STANDARD_GRID = grid(maxIter=[30, 40, 50], regParam=[0.3, 0.4, 0.5], elasticNetParam=[0.7, 0.8, 0.9])
 
-# A grid that also reaches penalties light enough for a label stated as a plain ratio.
-WIDE_GRID = grid(maxIter=[100], regParam=[1e-5, 1e-4, 0.001, 0.01, 0.1, 0.4], elasticNetParam=[0.2, 0.5, 0.8])
+# That grid, and also penalties light enough for a label stated as a plain ratio.
+WIDE_GRID = STANDARD_GRID + grid(maxIter=[100], regParam=[1e-6, 1e-5, 1e-4, 1e-3, 0.01, 0.1], elasticNetParam=[0.2, 0.8])
 
 PATH_PENALTIES = (0.001, 0.01, 0.1, 0.3, 0.4, 0.5, 3.0)
 _UNTIL_CONVERGED: Setting = {"maxIter": 1000, "tol": 1e-10}
@@ -71,11 +71,17 @@ def holdout_predictions(train: DataFrame, test: DataFrame, learner: Estimator) -
     return score(fit_pipeline(train, learner, FEATURES, LABEL), usable(test)).select("ad_id", LABEL, PREDICTION)
 
 
+def boosted_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``holdout_predictions`` of boosted trees, with the number of rounds chosen by validation error."""
+    model = fit_boosted(train, learners.boosted_regressor(), FEATURES, LABEL)
+    return score(model, usable(test)).select("ad_id", LABEL, PREDICTION)
+
+
 def above_median_predictions(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per usable test ad: whether its rate is above the training median, and a boosted model's opinion."""
     median = mean_and_quantile(usable(train), LABEL, 0.5).first()["quantile"]
     is_above = (F.col(LABEL) > median).cast("int")
-    model = fit_pipeline(usable(train).withColumn("label", is_above), learners.boosted_classifier(), FEATURES, "label")
+    model = fit_boosted(usable(train).withColumn("label", is_above), learners.boosted_classifier(), FEATURES, "label")
     scored = model.transform(usable(test))
     chances = scored.select("ad_id", is_above.alias("label"), vector_to_array("probability")[1].alias("probability"))
     return chances.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
@@ -86,7 +92,7 @@ def tune_regressors(train: DataFrame) -> tuple[dict[str, Search], float]:
     trees = {
         "tree": (learners.tree_regressor(), grid(maxDepth=[5, 8])),
         "forest": (learners.forest_regressor(), grid(maxDepth=[5, 7])),
-        "boosted": (learners.boosted_regressor(), grid(maxDepth=[3, 4])),
+        "boosted": (learners.boosted_regressor(), grid(maxIter=[8, 16])),
     }
     penalties = [{**RECOMMENDED, "regParam": penalty} for penalty in (0.001, 0.1, RECOMMENDED["regParam"])]
     linear, winner = search_elastic_nets(train, FEATURES, LABEL, penalties)

@@ -1,41 +1,17 @@
-"""Tuning a random-forest classifier with one fit per impurity, instead of one per setting.
-
-A forest's trees are grown independently, and each is grown level by level. So its first ``n`` trees, cut off
-at depth ``d``, are themselves a random forest of that size and depth. Only the largest forest is fitted, and
-every smaller one is read off it in a single pass over the held-out rows.
-"""
+"""Tuning a random-forest classifier."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyline.functions.sampling import SEED
-from tallyline.ml.binning import WEIGHT
 from tallyline.ml.learners import forest_classifier
-from tallyline.ml.models import CLASS_NUMBER, fit_prepared, prepared_rows
-from tallyline.ml.preparation import complete_rows
-from tallyline.ml.tuning import HELD_OUT, Search, Setting, Trial, best_trial, grid, is_held_out
-from tallyline.session import in_parallel
-from tallyline.sources import files
+from tallyline.ml.tuning import GridSearch, Setting, grid, grid_search
 
 # The 56 settings that a search tries unless it is given others.
-FOREST_GRID = grid(impurity=["entropy", "gini"], depth=[2, 3, 4, 5], trees=[3, 6, 9, 12, 15, 18, 21])
-
-
-@dataclass(frozen=True)
-class ForestSearch(Search):
-    """A search, with the number of rows that it used and the number that it held out."""
-
-    rows: int
-    validation_rows: int
+FOREST_GRID = grid(impurity=["entropy", "gini"], maxDepth=[2, 3, 4, 5], numTrees=[3, 6, 9, 12, 15, 18, 21])
 
 
 def search_forests(
@@ -45,83 +21,6 @@ def search_forests(
     key: str,
     settings: Sequence[Setting] = FOREST_GRID,
     seed: int = SEED,
-) -> ForestSearch:
-    """Find the most accurate setting for a text label on a fifth of the keys, and refit it on all rows."""
-    spark, held_out = frame.sparkSession, F.col(HELD_OUT)
-    size = {name: max(setting[name] for setting in settings) for name in ("trees", "depth")}
-    impurities = sorted({setting["impurity"] for setting in settings})
-    largest = [forest_classifier(impurity=impurity, seed=seed, **size) for impurity in impurities]
-    marked = complete_rows(frame, [*features, label]).withColumn(HELD_OUT, is_held_out(key, seed))
-
-    with prepared_rows(marked, largest, features, label, keep=[HELD_OUT]) as rows:
-        total, validation_rows = rows.agg(F.sum(WEIGHT), F.sum(F.col(WEIGHT) * held_out.cast("int"))).first()
-
-        def accuracies(learner: Estimator) -> dict[tuple[int, int], float]:
-            model = fit_prepared(rows.where(~held_out), learner, features, label)
-            return nested_accuracies(model, marked.where(held_out))
-
-        found = dict(zip(impurities, in_parallel(spark, accuracies, largest)))
-        trials = [
-            Trial(setting, found[setting["impurity"]].get((setting["depth"], setting["trees"])))
-            for setting in settings
-        ]
-        best = best_trial(trials, larger_is_better=True)
-        winner = fit_prepared(rows, forest_classifier(seed=seed, **best.setting), features, label)
-    return ForestSearch(trials, best, winner, total, validation_rows)
-
-
-def nested_accuracies(model: PipelineModel, rows: DataFrame) -> dict[tuple[int, int], float]:
-    """The accuracy on complete ``rows`` of every forest inside a fitted one, by ``(depth, trees)``."""
-    numbering, packing, forest, _ = model.stages
-    features, max_depth = packing.getInputCols(), forest.getMaxDepth()
-    trees = _tree_arrays(rows.sparkSession, forest)
-
-    def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits, tested = np.zeros((max_depth + 1, len(trees)), dtype=np.int64), 0
-        for batch in batches:
-            classes, *values = (column.to_numpy() for column in batch.columns)
-            values, each_row = np.array(values), np.arange(len(batch))
-            votes = np.zeros((max_depth + 1, len(batch), trees[0]["shares"].shape[1]))
-            for number, tree in enumerate(trees):
-                node = np.zeros(len(batch), dtype=np.int64)
-                for depth in range(max_depth + 1):
-                    votes[depth] += tree["shares"][node]
-                    hits[depth, number] += np.count_nonzero(votes[depth].argmax(axis=1) == classes)
-                    goes_left = values[tree["feature"][node], each_row] <= tree["threshold"][node]
-                    node = np.where(goes_left, tree["left"][node], tree["right"][node])
-            tested += len(batch)
-        depths, numbers = np.indices(hits.shape).reshape(2, -1)
-        columns = [depths, numbers + 1, hits.ravel(), np.full(hits.size, tested)]
-        yield pa.record_batch(columns, names=["depth", "trees", "hits", "tested"])
-
-    counts = (
-        numbering.transform(rows)
-        .select(CLASS_NUMBER, *(F.col(name).cast("double") for name in features))
-        .mapInArrow(count_hits, "depth long, trees long, hits long, tested long")
-    )
-    totals = counts.groupBy("depth", "trees").agg(F.try_divide(F.sum("hits"), F.sum("tested")))
-    return {(depth, size): accuracy for depth, size, accuracy in totals.collect()}
-
-
-def _tree_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -> list[dict[str, np.ndarray]]:
-    """Each tree as arrays indexed by node, the root first. A leaf is its own child on both sides.
-
-    PySpark doesn't expose the class counts of inner nodes, but a saved forest has them as a Parquet table.
-    """
-    folder = files.scratch_folder(spark, "forest")
-    forest.save(folder)
-    saved = spark.read.parquet(files.join(folder, "data")).select("treeID", "nodeData.*")
-    is_leaf, rows_in_node = F.col("leftChild") < 0, F.aggregate("impurityStats", F.lit(0.0), F.try_add)
-    nodes = saved.select(
-        "treeID",
-        "id",
-        F.when(is_leaf, 0).otherwise(F.col("split.featureIndex")).alias("feature"),
-        F.when(is_leaf, 0.0).otherwise(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(is_leaf, F.col("id")).otherwise(F.col("leftChild")).alias("left"),
-        F.when(is_leaf, F.col("id")).otherwise(F.col("rightChild")).alias("right"),
-        F.transform("impurityStats", lambda count: count / F.greatest(rows_in_node, F.lit(1))).alias("shares"),
-    ).toPandas()
-    return [
-        {name: np.array(column.tolist()) for name, column in tree.items()}
-        for _, tree in nodes.sort_values("id").groupby("treeID")
-    ]
+) -> GridSearch:
+    """Fit a forest per setting on 80% of the keys, and refit on all rows the one most accurate on the rest."""
+    return grid_search(frame, {"forest": (forest_classifier(seed=seed), settings)}, features, label, key, seed)["forest"]

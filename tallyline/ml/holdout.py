@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +16,17 @@ from tallyline.ml.preparation import complete_rows
 from tallyline.operators.splits import TRAIN_TEST, with_split
 
 
+class Holdout(NamedTuple):
+    """A fitted classifier, and the rows that it has classified."""
+
+    model: PipelineModel
+    rows: DataFrame
+
+
 def classify_with_holdout(
     frame: DataFrame, learner: Estimator, features: Sequence[str], label: str, key: str, seed: int = SEED
-) -> DataFrame:
-    """Learn a text label from 80% of the keys, and return every complete row with its predicted class.
+) -> Holdout:
+    """Learn a text label from 80% of the keys, and give every complete row its predicted class.
 
     Each row carries its ``split`` and the ``accuracy`` on the test rows. The split depends on the key and the
     seed alone, so different learners are compared on the same rows. A class unseen in training is a miss.
@@ -26,4 +34,5 @@ def classify_with_holdout(
     rows = with_split(complete_rows(frame, [*features, label]), TRAIN_TEST, key, seed)
     model = fit_pipeline(rows.where(F.col("split") == "train"), learner, features, label)
     tested = model.transform(rows.where(F.col("split") == "test")).agg(accuracy(F.col(label), F.col(PREDICTED_CLASS)))
-    return model.transform(rows).select(key, label, "split", PREDICTED_CLASS, tested.scalar().alias("accuracy"))
+    classified = model.transform(rows).select(key, label, "split", PREDICTED_CLASS, tested.scalar().alias("accuracy"))
+    return Holdout(model, classified)

@@ -15,7 +15,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 
 from tallyline.functions.sampling import SEED
 
-# Every level of every boosted tree is one Spark job, so boosting takes few, large steps.
+# Every level of every boosted tree is a pass over the rows, so boosting takes large steps and needs few.
 _BOOSTING_STEP = 0.3
 
 
@@ -29,8 +29,8 @@ def forest_regressor(trees: int = 12, depth: int = 7, seed: int = SEED) -> Rando
     return RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.66", seed=seed)
 
 
-def boosted_regressor(trees: int = 8, depth: int = 4, seed: int = SEED) -> GBTRegressor:
-    """Gradient-boosted trees that minimise squared error."""
+def boosted_regressor(trees: int = 50, depth: int = 4, seed: int = SEED) -> GBTRegressor:
+    """Gradient-boosted trees that minimise squared error. ``fit_boosted`` finds how many are of use."""
     return GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=_BOOSTING_STEP, seed=seed)
 
 
@@ -48,8 +48,8 @@ def forest_classifier(
     )
 
 
-def boosted_classifier(trees: int = 8, depth: int = 4, seed: int = SEED) -> GBTClassifier:
-    """Gradient-boosted trees for a label with two classes."""
+def boosted_classifier(trees: int = 50, depth: int = 4, seed: int = SEED) -> GBTClassifier:
+    """Gradient-boosted trees for a label with two classes. ``fit_boosted`` finds how many are of use."""
     return GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=_BOOSTING_STEP, seed=seed)
 
 

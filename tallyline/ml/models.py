@@ -3,63 +3,57 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from contextlib import nullcontext
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import Classifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.ml.binning import WEIGHT, condense
-from tallyline.ml.preparation import assembler, complete_rows, is_complete, training_rows
-from tallyline.session import persisted
+from tallyline.ml.preparation import assembler, is_complete, training_rows
+from tallyline.session import in_parallel, persisted
 from tallyline.sources import files
 
 PREDICTION = "prediction"
 PREDICTED_CLASS = "predicted"
 CLASS_NUMBER = "class_number"
 
+# Every node of a tree holds a count per class, and every task holds the model.
+MAX_CLASSES = 10_000
+
 _PARTS_OF_A_SAVED_MODEL = frozenset({"metadata", "stages"})
 
 
 def fit_pipeline(frame: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
     """Fit ``learner`` on the complete rows of ``frame``, as one model that takes the plain feature columns."""
-    with prepared_rows(frame, [learner], features, label) as rows:
-        return fit_prepared(rows, learner, features, label)
-
-
-def prepared_rows(
-    frame: DataFrame, learners: Sequence[Estimator], features: Sequence[str], label: str, keep: Sequence[str] = ()
-) -> AbstractContextManager[DataFrame]:
-    """The complete rows, cached inside the block for all the ``learners``, and condensed if they allow it."""
-    columns = [*features, label, *keep]
-    rows = complete_rows(frame.select(columns), columns)
-    if not all(map(_takes_condensed_rows, learners)):
-        if rows.isEmpty():
-            raise ValueError(f"no complete rows to learn {label} from")
-        return training_rows(frame, columns)
-    bins = min(learner.getMaxBins() for learner in learners)
-    if any(isinstance(learner, Classifier) for learner in learners):
-        return persisted(condense(rows, features, bins, by=[label, *keep]))
-    return persisted(condense(rows, features, bins, by=keep, mean_of=[label]))
-
-
-def fit_prepared(rows: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
-    """``fit_pipeline`` for rows that came from ``prepared_rows``, so that several fits can share them.
-
-    A text label is numbered for the learner, and the model names its class again in ``predicted``.
+    with training_rows(frame, [*features, label]) as rows:
+        return fit_each(rows, [learner], features, label)[0]
+
+
+def fit_each(
+    rows: DataFrame, learners: Sequence[Estimator], features: Sequence[str], label: str
+) -> list[PipelineModel]:
+    """``fit_pipeline`` for several learners side by side, on rows that came from ``training_rows``.
+
+    A text label is numbered for the learners, most frequent first, and the models name the class again in
+    ``predicted``. More than ``MAX_CLASSES`` different labels are an error.
     """
-    learner = learner.copy().setWeightCol(WEIGHT) if WEIGHT in rows.columns else learner.copy()
-    if dict(rows.dtypes).get(label) != "string":
-        return Pipeline(stages=[assembler(features), learner.setLabelCol(label)]).fit(rows)
-    numbering = StringIndexer(inputCol=label, outputCol=CLASS_NUMBER).fit(rows)
-    naming = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED_CLASS, labels=numbering.labels)
-    model = Pipeline(stages=[numbering, assembler(features), learner.setLabelCol(CLASS_NUMBER), naming]).fit(rows)
-    # Unseen labels are let through only from now on: during the fit this would add a class without rows.
-    numbering.setHandleInvalid("keep")
-    return model
+    if rows.isEmpty():
+        raise ValueError(f"no complete rows to learn {label} from")
+    before, after, numbering = [assembler(features)], [], None
+    if dict(rows.dtypes)[label] == "string":
+        numbering = _class_numbering(rows, label)
+        naming = IndexToString(inputCol=PREDICTION, outputCol=PREDICTED_CLASS, labels=numbering.labels)
+        before, after, label = [numbering, *before], [naming], CLASS_NUMBER
+
+    prepared = PipelineModel(before).transform(rows).drop(*features)
+    with persisted(prepared) if len(learners) > 1 else nullcontext():
+        fitted = in_parallel(rows.sparkSession, lambda learner: learner.copy().setLabelCol(label).fit(prepared), learners)
+    if numbering:
+        # Unseen labels are let through only from now on: during the fit this would add a class without rows.
+        numbering.setHandleInvalid("keep")
+    return [PipelineModel([*before, model, *after]) for model in fitted]
 
 
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
@@ -102,6 +96,8 @@ def _transform(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return model.transform(frame)
 
 
-def _takes_condensed_rows(learner: Estimator) -> bool:
-    """Trees do, except by absolute error, for which a mean doesn't stand for the labels behind it."""
-    return learner.hasParam("maxBins") and not (learner.hasParam("lossType") and learner.getLossType() == "absolute")
+def _class_numbering(rows: DataFrame, label: str) -> StringIndexerModel:
+    classes = rows.groupBy(label).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"), label).take(MAX_CLASSES + 1)
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
+    return StringIndexerModel.from_labels([name for name, _ in classes], label, CLASS_NUMBER)

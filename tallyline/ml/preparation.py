@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -12,10 +13,13 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.session import persisted, spread
+from tallyline.session import persisted
 
 VECTOR = "features"
 
+_ROWS_PER_PARTITION = 250_000
+_FEWEST_PARTITIONS = 4
+
 
 def is_complete(frame: DataFrame, columns: Sequence[str]) -> Column:
     """Whether none of the columns is null or NaN."""
@@ -33,10 +37,22 @@ def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def training_rows(frame: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
     """The complete rows of ``columns``, cached inside the block for learners that pass over them many times.
 
-    Rows are sorted within each partition, because MLlib's random draws go by row position: a partition that
-    is rebuilt after an executor is lost, or in a rerun, then draws the same rows again.
+    MLlib's random draws go by partition and position. So both follow from the rows' values and their number alone,
+    and a model is the same for any file layout or number of cores, and after an executor is lost. Equal rows are
+    counted first and then dealt round the partitions, so that a row with many repeats fills none of them.
     """
-    return persisted(spread(complete_rows(frame.select(*columns), columns)).sortWithinPartitions(*columns))
+    rows = complete_rows(frame.select(*columns), columns)
+    partitions = max(_FEWEST_PARTITIONS, math.ceil(rows.count() / _ROWS_PER_PARTITION))
+    copies, share = F.col("_copies"), F.col("_share")
+    dealt = (
+        rows.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(partitions)) - 1)))
+        .repartitionById(partitions, F.pmod(F.hash(*columns) + share, partitions).cast("int"))
+        .sortWithinPartitions(*columns)
+        .withColumn("_copy", F.explode(F.sequence(share, copies - 1, F.lit(partitions))))
+    )
+    return persisted(dealt.select(*columns))
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:

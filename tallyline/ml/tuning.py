@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.sampling import SEED, uniform_draw
 from tallyline.ml.metrics import accuracy, rmse
-from tallyline.ml.models import fit_prepared, prepared_rows, side_by_side
-from tallyline.ml.preparation import complete_rows
+from tallyline.ml.models import fit_each, side_by_side
+from tallyline.ml.preparation import complete_rows, training_rows
 from tallyline.session import in_parallel, summary_frame
 
 TRAIN_SHARE = 0.8
@@ -41,6 +41,14 @@ class Search:
     model: PipelineModel
 
 
+@dataclass(frozen=True)
+class GridSearch(Search):
+    """A search, with the number of rows that it used and the number that it held out."""
+
+    rows: int
+    validation_rows: int
+
+
 def grid(**values: Sequence[int | float | str]) -> list[Setting]:
     """Every combination of the given values, the first parameter changing slowest."""
     return [dict(zip(values, combination)) for combination in product(*values.values())]
@@ -52,7 +60,7 @@ def best_trial(trials: Sequence[Trial], larger_is_better: bool) -> Trial:
     return (max if larger_is_better else min)(scored, key=lambda trial: trial.score, default=trials[0])
 
 
-def is_held_out(key: str | None = None, seed: int = SEED) -> Column:
+def is_held_out(key: Column | str | None = None, seed: int = SEED) -> Column:
     """Whether a row is among the fifth that a search validates on. Rows that share a ``key`` stay together.
 
     Without a key the draws go by position, so the rows must come straight from stored files.
@@ -67,29 +75,44 @@ def grid_search(
     label: str,
     key: str | None = None,
     seed: int = SEED,
-) -> dict[str, Search]:
+) -> dict[str, GridSearch]:
     """Try each family's settings on the same split of the complete rows, and refit its best on them all.
 
-    Settings use MLlib's parameter names. Classifiers are judged by accuracy and regressors by RMSE, all in one
-    scan. Each setting costs a fit; ``search_elastic_nets`` and ``search_forests`` are cheaper for large grids.
+    Settings use MLlib's parameter names, and each is fitted, side by side on one cached copy of the rows.
+    Classifiers are judged by accuracy and regressors by RMSE.
     """
-    spark, held_out = frame.sparkSession, F.col(HELD_OUT)
+    held_out = F.col(HELD_OUT)
     marked = complete_rows(frame, [*features, label]).withColumn(HELD_OUT, is_held_out(key, seed))
     candidates = [_with_setting(learner, setting) for learner, settings in families.values() for setting in settings]
     classifies = isinstance(candidates[0], Classifier)
     metric = accuracy if classifies else rmse
 
-    with prepared_rows(marked, candidates, features, label, keep=[HELD_OUT]) as rows:
+    with training_rows(marked, [*features, label, HELD_OUT]) as rows:
 
-        def fit_all(learners: Sequence[Estimator], training: DataFrame) -> list[PipelineModel]:
-            return in_parallel(spark, lambda learner: fit_prepared(training, learner, features, label), learners)
+        def validate(model: PipelineModel) -> float | None:
+            scored, (answer,) = side_by_side([model], rows.where(held_out))
+            return scored.agg(metric(F.col(label), answer)).first()[0]
 
-        scored, answers = side_by_side(fit_all(candidates, rows.where(~held_out)), marked.where(held_out))
-        scores = iter(scored.agg(*(metric(F.col(label), answer) for answer in answers)).first())
+        models = fit_each(rows.where(~held_out), candidates, features, label)
+        scores = iter(in_parallel(frame.sparkSession, validate, models))
         trials = {name: [Trial(each, next(scores)) for each in settings] for name, (_, settings) in families.items()}
         best = {name: best_trial(trials[name], larger_is_better=classifies) for name in families}
-        winners = fit_all([_with_setting(learner, best[name].setting) for name, (learner, _) in families.items()], rows)
-    return {name: Search(trials[name], best[name], winner) for name, winner in zip(families, winners)}
+        chosen = [_with_setting(learner, best[name].setting) for name, (learner, _) in families.items()]
+        winners = fit_each(rows, chosen, features, label)
+        counts = rows.agg(F.count("*"), F.count_if(held_out)).first()
+    return {name: GridSearch(trials[name], best[name], winner, *counts) for name, winner in zip(families, winners)}
+
+
+def fit_boosted(frame: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
+    """Boost on all complete rows for as many rounds as lower the error on a held-out fifth, ``maxIter`` at most."""
+    with training_rows(frame, [*features, label]) as rows:
+        marked = rows.withColumn(HELD_OUT, is_held_out(F.struct(*features)))
+        held_out, kept = marked.agg(F.count_if(HELD_OUT), F.count_if(~F.col(HELD_OUT))).first()
+        if held_out and kept:
+            (trial,) = fit_each(marked, [learner.copy().setValidationIndicatorCol(HELD_OUT)], features, label)
+            rounds = next(stage.getNumTrees for stage in trial.stages if stage.hasParam("maxIter"))
+            learner = learner.copy().setMaxIter(rounds)
+        return fit_each(rows, [learner], features, label)[0]
 
 
 def tuning_report(spark: SparkSession, search: Search, schema: str) -> DataFrame:

@@ -84,7 +84,7 @@ def ctr_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ctr_boosted_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of gradient-boosted trees for the test ads."""
-    return ctr.holdout_predictions(*_sets(spark, data_dir), learners.boosted_regressor())
+    return ctr.boosted_predictions(*_sets(spark, data_dir))
 
 
 def ctr_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

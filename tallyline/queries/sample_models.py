@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.ml import clustering, learners, linear
-from tallyline.ml.forest_search import search_forests
 from tallyline.ml.holdout import classify_with_holdout
 from tallyline.ml.metrics import class_quality
 from tallyline.ml.preparation import unpack_array
-from tallyline.ml.tuning import tuning_report
+from tallyline.plans import species_model
 from tallyline.queries.sql_parts import complete
+from tallyline.sources.files import scratch_folder
 from tallyline.sources.tables import (
     FLOWER_MEASUREMENTS,
     FLOWER_SAMPLES,
@@ -23,8 +21,6 @@ from tallyline.sources.tables import (
     WINE_SAMPLES,
 )
 
-logger = logging.getLogger(__name__)
-
 _FEATURES_PER_SAMPLE = 10
 
 
@@ -113,13 +109,16 @@ def flower_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of 56 random-forest settings at naming the species, marking the best."""
-    search = search_forests(FLOWER_SAMPLES.load(spark, data_dir), FLOWER_MEASUREMENTS, "species", "sample_id")
-    logger.info("Best forest %s: accuracy %s", search.best.setting, search.best.score)
-    report = tuning_report(spark, search, "impurity string, max_depth int, num_trees int, accuracy double")
-    counts = {"samples": search.rows, "validation_rows": search.validation_rows}
-    return report.withColumns({name: F.lit(count).cast("long") for name, count in counts.items()})
+    return species_model.train_model(spark, FLOWER_SAMPLES.path_in(data_dir), scratch_folder(spark, "species-model"))
+
+
+def predict_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and save the species classifier, then load it to name every flower, and return what was written."""
+    flowers, model = FLOWER_SAMPLES.path_in(data_dir), scratch_folder(spark, "species-model")
+    species_model.train_model(spark, flowers, model)
+    return species_model.predict(spark, model, flowers, scratch_folder(spark, "species"))
 
 
 def _classified_flowers(spark: SparkSession, data_dir: str, learner: Estimator) -> DataFrame:
     flowers = FLOWER_SAMPLES.load(spark, data_dir)
-    return classify_with_holdout(flowers, learner, FLOWER_MEASUREMENTS, label="species", key="sample_id")
+    return classify_with_holdout(flowers, learner, FLOWER_MEASUREMENTS, label="species", key="sample_id").rows

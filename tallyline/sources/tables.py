@@ -109,6 +109,10 @@ AD_EVENTS = Table(
     ),
 )
 
+AD_DELIVERIES = Table(
+    "ad_deliveries", T.StructType([*_columns(delivery_id=_ID, event_id=_ID, arrival_time=_TIME), *AD_EVENTS.schema])
+)
+
 _LABELLED_ADS = _columns(
     ad_id=_ID,
     target_audience_count=_AUDIENCE,
@@ -163,3 +167,4 @@ FLOWER_MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_wid
 FLOWER_SAMPLES = Table(
     "flower_samples", _columns(sample_id=_ID, **dict.fromkeys(FLOWER_MEASUREMENTS, _DOUBLE), species=_TEXT)
 )
+FLOWERS_TO_NAME = FLOWER_SAMPLES.only("sample_id", *FLOWER_MEASUREMENTS)

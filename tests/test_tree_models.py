@@ -1,16 +1,21 @@
 """Trees, forests, boosting and classifiers, by their accuracy on rows that they haven't seen."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tallyline.ml import learners
-from tallyline.ml.forest_search import nested_accuracies, search_forests
+from tallyline.ml.forest_search import search_forests
 from tallyline.ml.metrics import class_quality
-from tallyline.ml.models import fit_pipeline, fit_prepared, load_model, save_model, score
+from tallyline.ml.models import fit_each, fit_pipeline, load_model, save_model, score, side_by_side
 from tallyline.ml.preparation import packing_stage, training_rows
-from tallyline.ml.tuning import grid, grid_search, is_held_out
-from tallyline.plans import ctr_model
+from tallyline.ml.tuning import fit_boosted, grid, grid_search, is_held_out
+from tallyline.operators.ad_features import FEATURES
+from tallyline.plans import ctr_model, species_model
 from tallyline.queries import ctr_models, sample_models
 from tallyline.session import summary_frame
 from tallyline.sources.tables import CTR_TEST, CTR_TRAIN, FLOWER_MEASUREMENTS, FLOWER_SAMPLES
@@ -124,34 +129,80 @@ def test_the_common_species_are_recalled_well(spark, sample_dir):
     assert (species.nlargest(3, "actual_rows").recall > 0.8).all()
 
 
-def test_nested_forests_score_as_mllibs_own_trees_and_shallower_forests_do(spark, sample_dir):
-    with training_rows(FLOWER_SAMPLES.load(spark, sample_dir), [*FLOWER_MEASUREMENTS, "species"]) as rows:
-        deep, shallow = (
-            fit_prepared(rows, learners.forest_classifier(trees=4, depth=depth), FLOWER_MEASUREMENTS, "species")
-            for depth in (4, 1)
-        )
-        nested = nested_accuracies(deep, rows)
-        hit = (F.col("predicted") == F.col("species")).cast("int")
-        assert nested[1, 4] == pytest.approx(shallow.transform(rows).agg(F.avg(hit)).first()[0])
+def test_a_forest_recovers_a_noise_free_rule(spark):
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("a"), (F.col("id") % 4 > 1).cast("int").alias("b"))
+    rows = rows.withColumn("y", 10.0 * rows.a + 5 * rows.b)
+    scored = score(fit_pipeline(rows, learners.forest_regressor(), ["a", "b"], "y"), rows.distinct())
+    assert_rows(scored.select("y", "prediction"), [(value, value) for value in (0.0, 5.0, 10.0, 15.0)])
+
+
+@pytest.mark.parametrize(
+    "learner", [learners.tree_regressor, partial(learners.forest_regressor, 4), partial(learners.boosted_regressor, 3)]
+)
+def test_trees_predict_what_a_plain_mllib_pipeline_does(spark, awkward_dir, learner):
+    ads = CTR_TRAIN.load(spark, awkward_dir)
+    with training_rows(ads, [*FEATURES, "ctr"]) as rows:
+        assert_rows(rows, ads.dropna().select(rows.columns))
+        packing = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        plain = Pipeline(stages=[packing, learner().setLabelCol("ctr")]).fit(rows)
+    scored, (first, second) = side_by_side([plain, fit_pipeline(ads, learner(), FEATURES, "ctr")], ads.dropna())
+    assert scored.where(F.abs(first - second) > 1e-9).isEmpty()
+
+
+def test_a_forest_is_the_same_for_any_layout_of_its_rows(spark, awkward_dir):
+    ads, learner = CTR_TRAIN.load(spark, awkward_dir).dropna(), learners.forest_regressor(trees=3, depth=4)
+    models = [fit_pipeline(ads.repartition(partitions), learner, FEATURES, "ctr") for partitions in (2, 13)]
+    scored, (first, second) = side_by_side(models, ads)
+    assert scored.where(F.abs(first - second) > 1e-9).isEmpty()
 
-        prepared, votes = deep.transform(rows).select("features", "class_number"), 0
-        for size, tree in enumerate(deep.stages[2].trees, start=1):
-            scored = tree.transform(prepared).select("probability", "class_number").collect()
-            votes = votes + np.array([row.probability.toArray() for row in scored])
-            assert nested[4, size] == pytest.approx(np.mean(votes.argmax(axis=1) == [row[1] for row in scored]))
 
+def test_a_much_repeated_row_is_dealt_over_all_partitions(spark):
+    with training_rows(spark.range(1002).select(F.lit(1.5).alias("x")), ["x"]) as rows:
+        assert sorted(row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()) == [250, 250, 251, 251]
 
-def test_the_full_forest_grid_marks_the_first_most_accurate_setting(spark, sample_dir):
-    trials = sorted(sample_models.tune_random_forest(spark, sample_dir).collect())
+
+def test_classes_are_numbered_by_frequency_and_limited(spark, monkeypatch):
+    rows = summary_frame(spark, [(0, "common")] * 50 + [(x, "a rare one") for x in range(1, 11)], "x int, kind string")
+    assert fit_pipeline(rows, learners.tree_classifier(), ["x"], "kind").stages[0].labels == ["common", "a rare one"]
+    monkeypatch.setattr("tallyline.ml.models.MAX_CLASSES", 1)
+    with pytest.raises(ValueError, match="more than 1 different"):
+        fit_pipeline(rows, learners.tree_classifier(), ["x"], "kind")
+
+
+def test_boosting_stops_when_the_held_out_error_does(spark):
+    noise = spark.range(0, 600, 1, 1).select(F.rand(1).alias("x"), F.randn(2).alias("y"))
+    assert fit_boosted(noise, learners.boosted_regressor(trees=30), ["x"], "y").stages[-1].getNumTrees < 5
+
+
+def test_the_full_forest_grid_reports_real_fits_and_its_saved_winner_names_flowers(spark, sample_dir, tmp_path):
+    flowers, folder = FLOWER_SAMPLES.load(spark, sample_dir), str(tmp_path / "model")
+    trials = sorted(species_model.train_model(spark, FLOWER_SAMPLES.path_in(sample_dir), folder).collect())
     best = max(trials, key=lambda trial: trial.accuracy)
     assert len({trial[:3] for trial in trials}) == 56
     assert [trial for trial in trials if trial.is_best] == [best] and best.accuracy > 0.85
     assert best.samples == len(complete_rows(FLOWER_SAMPLES, sample_dir))
     assert best.validation_rows == pytest.approx(best.samples / 5, abs=2 * np.sqrt(best.samples))
 
+    marked = flowers.withColumn("held_out", is_held_out("sample_id"))
+    with training_rows(marked, [*FLOWER_MEASUREMENTS, "species", "held_out"]) as rows:
+        for trial in (trials[0], trials[17], trials[47]):
+            learner = learners.forest_classifier(trial.num_trees, trial.max_depth, trial.impurity)
+            (alone,) = fit_each(rows.where("NOT held_out"), [learner], FLOWER_MEASUREMENTS, "species")
+            hits = alone.transform(rows.where("held_out")).where("predicted = species").count()
+            assert hits / trial.validation_rows == trial.accuracy
+
+    flowers.drop("species").write.parquet(str(tmp_path / "unlabelled"))
+    named = species_model.predict(spark, folder, str(tmp_path / "unlabelled"), str(tmp_path / "named"))
+    assert_rows(named.select("impurity", "max_depth", "num_trees").distinct(), [best[:3]])
+    named = named.join(flowers, "sample_id", "full").toPandas()
+    assert len(named) == flowers.count() and named.impurity.notna().all()
+    assert (named.predicted.isna() == named[list(FLOWER_MEASUREMENTS)].isna().any(axis=1)).all()
+    assert (named.dropna().predicted == named.dropna().species).mean() > 0.85
+
 
 def test_a_forest_search_repeats_itself_and_refits_its_winner(spark, awkward_dir):
-    flowers, settings = FLOWER_SAMPLES.load(spark, awkward_dir), grid(impurity=["entropy"], depth=[1, 3], trees=[2, 5])
+    flowers = FLOWER_SAMPLES.load(spark, awkward_dir)
+    settings = grid(impurity=["entropy"], maxDepth=[1, 3], numTrees=[2, 5])
     first, second = (search_forests(flowers, FLOWER_MEASUREMENTS, "species", "sample_id", settings) for _ in range(2))
     forest = first.model.stages[2]
     assert first.trials == second.trials
