@@ -2,73 +2,133 @@
 
 After each day a challenger is fitted on all days so far. The next day tests both it and the champion on rows
 that neither has seen, and the one with the lower error stays in service. An example is an ad on one day.
+
+Under the work folder, each by ``date``::
+
+    ad_days/   the per-ad totals, read again only when that day or an earlier one is restated
+    new_ads/   the ads first seen on the day, from which an ad's age is counted
+    days/      the moments of the day's examples, its contest, and the champion's terms after it
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyline.ml import ctr
 from tallyline.ml.linear import LinearFit, fit_elastic_nets
 from tallyline.ml.models import save_model
 from tallyline.ml.moments import Moments, moments_by
-from tallyline.operators.ad_features import FEATURES, LABEL, ad_totals, daily_features
+from tallyline.operators.ad_features import AD_KEY, FEATURES, LABEL, ad_totals, daily_features
 from tallyline.session import in_parallel, persisted, summary_frame
 from tallyline.sources import files
-from tallyline.sources.parquet import read_stored, replace_partitions, store
+from tallyline.sources.parquet import empty_partitions, read_stored, replace_partitions, store
 
 logger = logging.getLogger(__name__)
 
-_HISTORY_SCHEMA = (
-    "test_date date, trained_through date, train_rows bigint, test_rows bigint, challenger_rmse double, "
+_CONTEST = (
+    "trained_through date, train_rows bigint, test_rows bigint, challenger_rmse double, "
     "champion_rmse double, baseline_rmse double, promoted boolean, champion_trained_through date"
 )
+_DAY = f"date date, mean array<double>, covariance array<double>, champion_terms array<double>, {_CONTEST}"
 
 
 def retrain_daily(events: DataFrame, work_folder: str) -> DataFrame:
     """Take in whole days of the log, save the champion to ``model``, and return the ``history`` of contests.
 
-    Earlier days are known from their per-ad totals in ``ad_days``, so only the new events are read. A day that
-    is given again replaces itself, and the outcome is the same however the days are spread over calls.
-    Errors are in clicks per 100 views.
+    A new day costs one fit, and reads no earlier day's totals. A day that is given again replaces itself, and the
+    contests are held anew from there. The outcome is the same however the days are spread over calls, and a
+    stopped call is repaired by repeating it. Errors are in clicks per 100 views.
     """
-    spark, totals_folder = events.sparkSession, files.join(work_folder, "ad_days")
-    new_totals = ad_totals(events, "date")
-    replace_partitions(new_totals.hint("rebalance", "date"), totals_folder, "date")
-
-    features = daily_features(read_stored(spark, totals_folder, new_totals.schema))
-    with persisted(ctr.examples_from_log(features)) as examples:
-        days = moments_by(examples, FEATURES, LABEL, F.col("date"))
-    history, champion = _hold_contests(spark, days)
-    if champion:
-        save_model(champion.model, files.join(work_folder, "model"))
-    else:
+    spark, totals = events.sparkSession, ad_totals(events, "date")
+    given = replace_partitions(totals, files.join(work_folder, "ad_days"), "date")
+    if given:
+        _replay_from(spark, min(given), totals.schema, work_folder)
+    contests = _stored_days(spark, work_folder).where(F.col("trained_through").isNotNull())
+    history = contests.select(F.col("date").alias("test_date"), *StructType.fromDDL(_CONTEST).names)
+    return store(history.coalesce(1), files.join(work_folder, "history"))
+
+
+def _replay_from(spark: SparkSession, start: date, totals_schema: StructType, work_folder: str) -> None:
+    stored = _stored_days(spark, work_folder).collect()
+    settled = sorted((day for day in stored if day.date < start), key=lambda day: day.date)
+    moments = {day.date: _moments_in(day) for day in settled} | _moments_from(spark, start, totals_schema, work_folder)
+    dates = sorted(moments)
+    so_far = dict(zip(dates, accumulate(moments[day] for day in dates)))
+
+    def fit(last_day: date) -> LinearFit:
+        return fit_elastic_nets(spark, so_far[last_day], [ctr.RECOMMENDED])[0]
+
+    challenged = dates[max(len(settled) - 1, 0) : -1]
+    challengers = dict(zip(challenged, in_parallel(spark, fit, challenged)))
+    days = [day.asDict() for day in settled]
+    for day in dates[len(settled) :]:
+        contest = _contest(days[-1], challengers[days[-1]["date"]], moments[day]) if days else {}
+        days.append({"date": day, **_columns_of(moments[day]), **contest})
+
+    champion = days[-1].get("champion_trained_through") if days else None
+    if champion is None:
         logger.info("No model yet: one day is needed to learn from, and a later one to test on")
-    return store(summary_frame(spark, history, _HISTORY_SCHEMA).coalesce(1), files.join(work_folder, "history"))
-
-
-def _hold_contests(spark: SparkSession, days: Mapping[date, Moments]) -> tuple[list[tuple], LinearFit | None]:
-    """A row of history for each day after the first, and the last champion."""
-    dates = sorted(days)
-    so_far = accumulate(days[day] for day in dates[:-1])
-    challengers = in_parallel(spark, lambda seen: fit_elastic_nets(spark, seen, [ctr.RECOMMENDED])[0], so_far)
-
-    history, champion, champion_day = [], None, None
-    for challenger, last_day, test_day in zip(challengers, dates, dates[1:]):
-        seen, unseen = challenger.training, days[test_day]
-        challenger_error = challenger.rmse(unseen)
-        champion_error = champion.rmse(unseen) if champion else None
-        baseline_error = unseen.rmse(np.zeros(len(FEATURES)), seen.label_mean)
-        promoted = champion is None or challenger_error < champion_error
-        if promoted:
-            champion, champion_day = challenger, last_day
-        errors = (challenger_error, champion_error, baseline_error)
-        history.append((test_day, last_day, seen.count, unseen.count, *errors, promoted, champion_day))
-    return history, champion
+    elif champion in challengers or len(stored) > len(settled):
+        save_model((challengers.get(champion) or fit(champion)).model, files.join(work_folder, "model"))
+    _store_days(spark, days[len(settled) :], start, work_folder)
+
+
+def _moments_from(spark: SparkSession, start: date, totals_schema: StructType, work_folder: str) -> dict[date, Moments]:
+    """The moments of each day's examples from ``start`` on. It also notes which ads are new on those days."""
+    totals = read_stored(spark, files.join(work_folder, "ad_days"), totals_schema).where(F.col("date") >= start)
+    new_ads = files.join(work_folder, "new_ads")
+    known = read_stored(spark, new_ads, totals.select(*AD_KEY, "date").schema).where(F.col("date") < start)
+    with persisted(daily_features(totals, known)) as features:
+        moments = moments_by(ctr.examples_from_log(features), FEATURES, LABEL, F.col("date"))
+        _replace_from(start, features.where(F.col("day_count") == 0).select(*AD_KEY, "date"), new_ads)
+    return moments
+
+
+def _contest(eve: Mapping[str, object], challenger: LinearFit, unseen: Moments) -> dict[str, object]:
+    """How the challenger, fitted through the day ``eve``, and that day's champion do on the next day's rows."""
+    terms, error = eve.get("champion_terms"), challenger.rmse(unseen)
+    champion_error = unseen.rmse(np.array(terms[:-1]), terms[-1]) if terms else None
+    promoted = not terms or error < champion_error
+    return {
+        "trained_through": eve["date"],
+        "train_rows": challenger.training.count,
+        "challenger_rmse": error,
+        "champion_rmse": champion_error,
+        "baseline_rmse": unseen.rmse(np.zeros(len(FEATURES)), challenger.training.label_mean),
+        "promoted": promoted,
+        "champion_trained_through": eve["date"] if promoted else eve["champion_trained_through"],
+        "champion_terms": [*challenger.coefficients.tolist(), challenger.intercept] if promoted else terms,
+    }
+
+
+def _columns_of(moments: Moments) -> dict[str, object]:
+    return {"test_rows": moments.count, "mean": moments.mean.tolist(), "covariance": moments.covariance.ravel().tolist()}
+
+
+def _moments_in(day: Row) -> Moments:
+    return Moments(FEATURES, LABEL, day.test_rows, np.array(day.mean), np.reshape(day.covariance, (len(day.mean), -1)))
+
+
+def _stored_days(spark: SparkSession, work_folder: str) -> DataFrame:
+    return read_stored(spark, files.join(work_folder, "days"), StructType.fromDDL(_DAY))
+
+
+def _store_days(spark: SparkSession, days: Sequence[Mapping[str, object]], start: date, work_folder: str) -> None:
+    names = StructType.fromDDL(_DAY).names
+    rows = summary_frame(spark, [[day.get(name) for name in names] for day in days], _DAY)
+    _replace_from(start, rows, files.join(work_folder, "days"))
+
+
+def _replace_from(start: date, rows: DataFrame, folder: str) -> None:
+    """Make ``rows`` the content of all days from ``start`` on."""
+    stored = {name.removeprefix("date=") for name in files.names_in(rows.sparkSession, folder) if "=" in name}
+    written = set(map(str, replace_partitions(rows, folder, "date")))
+    empty_partitions(rows, folder, "date", {day for day in stored - written if day >= str(start)})

@@ -1,7 +1,7 @@
 """Tables that follow the ad log load by load, reading only each new load's events.
 
 A load is any named set of events that no other load holds. Applying it again changes nothing, and a load
-that was stopped half way is finished by the next call.
+that was stopped half way has left no trace, so it is simply applied again.
 """
 
 from __future__ import annotations
@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 from tallyline.functions.clock import LOCAL_ZONE, Zone
 from tallyline.operators.ad_billing import revenue_by_event_day
 from tallyline.operators.ad_features import AD_KEY, TOTALS_SCHEMA, ad_totals, features_from_totals, merged_totals
-from tallyline.sources.merge_table import MergeTable, id_bucket
+from tallyline.sources.merge_table import LayeredTable, PartitionedTable
 
 
 class AdFeatureTable:
     """The features of every ad so far. It stores counts and dates, because rates and spans don't merge."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MergeTable(spark, folder, f"{TOTALS_SCHEMA}, bucket int", AD_KEY, partition_by="bucket")
+        self.table = LayeredTable(spark, folder, TOTALS_SCHEMA, AD_KEY, merged_totals())
 
     def apply(self, load: str, events: DataFrame) -> bool:
         """Insert the load's new ads and update its known ones. False if it was applied before."""
-        totals = ad_totals(events).withColumn("bucket", id_bucket("ad_id"))
-        return self.table.accumulate(load, totals, merged_totals())
+        return self.table.add(load, ad_totals(events))
 
     def read(self) -> DataFrame:
         """One row of features per ad and pricing model."""
@@ -40,7 +39,7 @@ class EventDayRevenue:
     )
 
     def __init__(self, spark: SparkSession, folder: str, zone: Zone = LOCAL_ZONE):
-        self.table = MergeTable(spark, folder, self._SCHEMA, ["event_day"], partition_by="event_day")
+        self.table = PartitionedTable(spark, folder, self._SCHEMA, ["event_day"], partition_by="event_day")
         self._zone = zone
 
     def apply(self, load: str, events: DataFrame) -> bool:

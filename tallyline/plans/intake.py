@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.operators import ad_audit
 from tallyline.session import in_parallel, spread
 from tallyline.sources import csv_lines, files
-from tallyline.sources.parquet import read_stored, replace_partitions, store, store_all
+from tallyline.sources.parquet import empty_partitions, read_stored, replace_partitions, store, store_all
 from tallyline.sources.tables import AD_EVENTS, TAXI_TRIPS
 
 
@@ -21,17 +21,18 @@ def load_ad_events(spark: SparkSession, log_path: str, target_folder: str) -> Da
     files.refuse_overlap(spark, log_path, target_folder, ["events", "quarantine"])
     checked = ad_audit.with_status(AD_EVENTS.read(spark, log_path))
     is_valid = F.col("status") == ad_audit.OK
-    outcomes = checked.select("date", is_valid).distinct().collect()
-    days = {day for day, _ in outcomes}
-
-    def write(valid: bool) -> DataFrame:
-        # Valid rows go out as they are read. The few others are gathered first, to spare many tiny files.
-        rows = checked.where(is_valid).drop("status") if valid else checked.where(~is_valid).hint("rebalance", "date")
-        folder = files.join(target_folder, "events" if valid else "quarantine")
-        replace_partitions(rows, folder, "date", vacated=days - {day for day, kind in outcomes if kind == valid})
-        return read_stored(spark, folder, rows.schema).where(F.col("date").isin(days))
-
-    events, quarantine = in_parallel(spark, write, [True, False])
+    outputs = {
+        files.join(target_folder, "events"): checked.where(is_valid).drop("status"),
+        files.join(target_folder, "quarantine"): checked.where(~is_valid),
+    }
+    written = in_parallel(spark, lambda folder: replace_partitions(outputs[folder], folder, "date"), outputs)
+    days = set().union(*written)
+    for (folder, rows), with_rows in zip(outputs.items(), written):
+        empty_partitions(rows, folder, "date", days - with_rows)
+
+    events, quarantine = (
+        read_stored(spark, folder, rows.schema).where(F.col("date").isin(days)) for folder, rows in outputs.items()
+    )
     stored = events.withColumn("status", F.lit(ad_audit.OK)).unionByName(quarantine)
     return stored.groupBy("date", "status").agg(F.count("*").alias("events"))
 

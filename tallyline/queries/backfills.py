@@ -13,6 +13,7 @@ from tallyline.sources.files import scratch_folder
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
+from tallyline.streaming.ingest import IngestOnce
 from tallyline.streaming.trips import CarModelUsage, SlidingDemand
 
 
@@ -97,31 +98,36 @@ FROM {counts_per("date, ad_id")} QUALIFY rank <= 10
 def stream_ads_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per ad, as published, still open or set aside for being late.
 
-    What is late depends on the order of arrival, so the log is delivered by reporting day, in three loads,
-    and the job resumes from its checkpoint for each.
+    What is late depends on the order of arrival, which stored files don't keep. So the job takes the log where it
+    lies, in three batches by reporting day.
     """
-    inbox, job = scratch_folder(spark, "inbox"), ClosedHours(spark, scratch_folder(spark, "closed-hours"))
-    for events in date_loads(AD_EVENTS.load(spark, data_dir)).values():
-        events.write.parquet(inbox, mode="append")
-        job.follow(inbox).awaitTermination()
+    job = ClosedHours(spark, scratch_folder(spark, "closed-hours"))
+    for number, events in enumerate(date_loads(AD_EVENTS.load(spark, data_dir)).values()):
+        job.take_batch(events, number)
     return job.read()
 
 
 STREAM_ADS_CLOSED_HOURS_SQL = f"""
 WITH delivered AS (
          SELECT *, date_trunc('hour', time) AS hour_start,
+                (time + INTERVAL 3 HOUR)::DATE <= date AND epoch(time) <= epoch(now()) AS trusted,
                 (date - min(date) OVER ()) // ((max(date) OVER () - min(date) OVER () + 3) // 3) AS batch
          FROM ad_events
      ),
-     batches AS (
-         SELECT batch, max(hour_start) FILTER ((time + INTERVAL 3 HOUR)::DATE <= date) AS reached
-         FROM delivered GROUP BY batch
+     batches AS (SELECT batch, sum(count_if(trusted)) OVER (ORDER BY batch) AS so_far FROM delivered GROUP BY batch),
+     reached AS (
+         SELECT latest.batch, hour_start AS reached
+         FROM batches AS latest
+              JOIN batches AS recent ON recent.batch <= latest.batch AND latest.so_far - recent.so_far < 50
+              JOIN delivered ON delivered.batch = recent.batch AND trusted
+         QUALIFY row_number() OVER (PARTITION BY latest.batch ORDER BY hour_start DESC)
+                 = greatest(5, ceil(count(*) OVER (PARTITION BY latest.batch) / 10))
      ),
      watermarks AS (
          SELECT batch, max(reached) OVER () - INTERVAL 24 HOUR AS at_the_end,
                 max(reached) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                     - INTERVAL 24 HOUR AS on_arrival
-         FROM batches
+         FROM batches LEFT JOIN reached USING (batch)
      )
 SELECT hour_start, ad_id,
        CASE WHEN hour_start < on_arrival THEN 'late'
@@ -131,6 +137,17 @@ FROM delivered JOIN watermarks USING (batch) GROUP BY ALL
 """
 
 
+def stream_ads_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad log built from the deliveries as a stream, with each event stored once."""
+    return IngestOnce(spark, scratch_folder(spark, "ingest")).backfill(data_dir)
+
+
+STREAM_ADS_INGEST_ONCE_SQL = """
+SELECT * FROM ad_deliveries
+QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY arrival_time, delivery_id) = 1
+"""
+
+
 def stream_trips_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxi demand in sliding one-hour windows, built from the trips as a stream."""
     return SlidingDemand(spark, scratch_folder(spark, "sliding-demand")).backfill(data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,16 @@ from tallyline.sources.tables import Table
 
 BACKFILL_STEPS = 3
 
+# By default Spark silently skips a file dated more than a week before the newest one that it has seen.
+_NEVER_TOO_OLD = "36500d"
+
 
 def file_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that are or will be in ``folder``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema)
+    """The Parquet files that are or will be in ``folder``, as a stream with the table's declared schema.
+
+    A file counts once however old its date is, so the list of files that have been read only grows.
+    """
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", _NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -62,3 +69,14 @@ def date_loads(events: DataFrame, loads: int = BACKFILL_STEPS) -> dict[str, Data
     starts = [first + timedelta(days * step) for step in range(loads)]
     ranges = [(start, start + timedelta(days - 1)) for start in starts]
     return {f"{start}_{end}": events.where(F.col("date").between(start, end)) for start, end in ranges}
+
+
+def time_loads(rows: DataFrame, column: str, loads: int = BACKFILL_STEPS) -> list[DataFrame]:
+    """The rows cut into ``loads`` equal ranges of a ``timestamp_ntz`` column without nulls, oldest first."""
+    time = F.col(column)
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return []
+    step = (last - first) / loads + timedelta(seconds=1)
+    edges = (F.lit((first + step * load).isoformat()).cast("timestamp_ntz") for load in range(loads + 1))
+    return [rows.where((time >= start) & (time < end)) for start, end in pairwise(edges)]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable
+from functools import cache
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,10 +29,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_on_this_machine()
     return join(shared, f"{purpose}-{uuid.uuid4().hex}")
 
 
@@ -92,6 +93,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+@cache
+def _folder_on_this_machine() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallyline-")).as_uri()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,44 +1,36 @@
-"""A partitioned Parquet table into which named loads are merged exactly once.
+"""Parquet tables into which named loads are merged exactly once.
 
-Under the table's root::
+Under a table's root::
 
-    current/   the table: plain partitioned Parquet that any tool can read
-    pending/   the new content of the partitions that the latest load touches
-    applied/   one empty file per finished load
+    data/       one folder per write; none is ever changed
+    versions/   one small file per commit, naming the folders that make up the table
+    applied/    one empty file per load that the table holds
 
-A merge first writes its result to ``pending`` and seals it with a note. Only then does it overwrite the
-touched partitions of ``current`` and record the load. A stop before the seal leaves the table as it was.
-After the seal the overwrite is a mere copy, which the next merge repeats before doing anything else. So no
-stop loses or doubles a load. There must be one writer at a time, and a reader that overlaps the copy can see
-some partitions from before the load and some from after it.
+A load is written once, to a new folder, and counts from the moment its version file appears. So a stop leaves the
+table with all of the load or none of it, and a reader keeps the version that it started with. There must be one
+writer at a time. Nothing is deleted here: ``unused_folders`` names what a retention job may remove.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from datetime import date
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyline.functions.numbers import or_zero
-from tallyline.session import persisted
+from tallyline.session import persisted, summary_frame
 from tallyline.sources import files
-from tallyline.sources.parquet import read_stored, replace_partitions, store
-
-# These fix where a key is stored, so they can't change for an existing table.
-_ID_BLOCK_BITS = 16
-_ID_BUCKETS = 64
+from tallyline.sources.parquet import store
 
 _MARKER_PREFIX = "load-"
-
-
-def id_bucket(column: str) -> Column:
-    """A partition number for an id. Neighbouring ids share it, so a load of recent ids touches few."""
-    return F.pmod(F.shiftright(or_zero(F.col(column)), _ID_BLOCK_BITS), _ID_BUCKETS).cast("int")
+_PARTITION = "partition"
+_COMPACTION_GAIN = 4
 
 
 def month_of(column: str) -> Column:
@@ -46,26 +38,78 @@ def month_of(column: str) -> Column:
     return F.trunc(F.col(column).cast("date"), "month")
 
 
-class MergeTable:
-    """One row per ``keys``, partitioned by a date or integer column that follows from the keys."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], partition_by: str):
+class _VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
         self._spark = spark
+        self._root = root
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
-        self._partition = partition_by
-        self._current = files.join(root, "current")
-        self._pending = files.join(root, "pending")
-        self._seal = files.join(self._pending, "_load.json")
-        self._applied = files.join(root, "applied")
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Use the result before the next merge replaces its files."""
-        return read_stored(self._spark, self._current, self._schema)
 
     def applied_loads(self) -> list[str]:
         """The names of the loads that the table holds."""
-        return [unquote(name.removeprefix(_MARKER_PREFIX)) for name in files.names_in(self._spark, self._applied)]
+        markers = files.names_in(self._spark, files.join(self._root, "applied"))
+        return sorted({unquote(name.removeprefix(_MARKER_PREFIX)) for name in markers} | {*self._latest()["loads"]})
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that the table no longer needs. Remove them only while no job is using the table."""
+        used = {folder.split("/")[0] for folder in self._latest()["folders"]}
+        return [self._data(name) for name in files.names_in(self._spark, self._data()) if name not in used]
+
+    def _folders_before(self, load: str) -> dict | None:
+        """The table's folders, or None if it holds ``load`` already."""
+        latest = self._latest()
+        for committed in latest["loads"]:
+            files.touch(self._spark, self._marker(committed))
+        return None if files.exists(self._spark, self._marker(load)) else latest["folders"]
+
+    def _commit(self, load: str, folders: dict) -> None:
+        """The load's marker follows at the start of the next merge. Until then this version vouches for it."""
+        files.create_text(self._spark, self._version(self._versions()), json.dumps({"loads": [load], "folders": folders}))
+
+    def _latest(self) -> dict:
+        text = files.read_text(self._spark, self._version(self._versions() - 1))
+        return json.loads(text) if text else {"loads": [], "folders": {}}
+
+    def _versions(self) -> int:
+        """Versions are numbered without gaps, so a few probes count them however many there are."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self._spark, self._version(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_free)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return summary_frame(self._spark, [], self._schema.toDDL())
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._data, folders))
+
+    def _data(self, *names: str) -> str:
+        return files.join(self._root, "data", *names)
+
+    def _version(self, number: int) -> str:
+        return files.join(self._root, "versions", f"{number}.json")
+
+    def _marker(self, load: str) -> str:
+        return files.join(self._root, "applied", _MARKER_PREFIX + quote(load, safe=""))
+
+
+class PartitionedTable(_VersionedTable):
+    """One row per ``keys``, partitioned by a date or integer column that follows from the keys.
+
+    A load rewrites the partitions that it touches and no others, which suits keys that go by time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], partition_by: str):
+        super().__init__(spark, root, schema, keys)
+        self._partition = partition_by
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._rows_in(list(self._latest()["folders"]))
 
     def upsert(self, load: str, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> bool:
         """Insert ``rows``, replacing stored rows with the same keys. False if ``load`` was applied before.
@@ -78,44 +122,73 @@ class MergeTable:
             merged = stored.join(rows, same_keys, "left_anti").select(rows.columns).unionByName(rows)
             return keep(merged) if keep else merged
 
-        return self._merge(load, rows, replace, removes_rows=keep is not None)
+        return self._merge(load, rows, replace)
 
     def accumulate(self, load: str, rows: DataFrame, aggregates: Sequence[Column]) -> bool:
         """Combine ``rows`` with the stored rows of the same keys. False if ``load`` was applied before."""
         groups = list(dict.fromkeys([*self._keys, self._partition]))
         return self._merge(load, rows, lambda stored: stored.unionByName(rows).groupBy(groups).agg(*aggregates))
 
-    def _merge(
-        self, load: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], removes_rows: bool = False
-    ) -> bool:
-        self._publish_pending()
-        if self._is_applied(load):
+    def _merge(self, load: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> bool:
+        partitions = self._folders_before(load)
+        if partitions is None:
             return False
+        value, name = F.col(self._partition).cast("string"), uuid.uuid4().hex
         with persisted(rows):
-            touched = self._partitions_of(rows)
+            touched = {partition for (partition,) in rows.select(value).distinct().collect()}
             if None in touched:
                 raise ValueError(f"load {load} has rows without a {self._partition}")
-            merged = merge(self.read().where(F.col(self._partition).isin(touched)))
+            merged = merge(self._rows_in([folder for folder in partitions if partitions[folder] in touched]))
             # Rebalancing joins small partitions into one task and splits a large one among many.
-            pending = store(merged.to(self._schema).hint("rebalance", self._partition), self._pending)
-        vacated = touched - self._partitions_of(pending) if removes_rows else ()
-        files.create_text(self._spark, self._seal, json.dumps({"load": load, "vacated": sorted(map(str, vacated))}))
-        self._publish_pending()
+            dealt = merged.to(self._schema).withColumn(_PARTITION, value).hint("rebalance", _PARTITION)
+            store(dealt, self._data(name), partition_by=[_PARTITION])
+        kept = {folder: partition for folder, partition in partitions.items() if partition not in touched}
+        written = (entry.partition("=") for entry in files.names_in(self._spark, self._data(name)))
+        self._commit(load, kept | {f"{name}/{_PARTITION}={partition}": partition for *_, partition in written if partition})
         return True
 
-    def _publish_pending(self) -> None:
-        seal = files.read_text(self._spark, self._seal)
-        note = json.loads(seal) if seal else None
-        if note and not self._is_applied(note["load"]):
-            rows = read_stored(self._spark, self._pending, self._schema)
-            replace_partitions(rows, self._current, self._partition, note["vacated"])
-            files.touch(self._spark, self._marker(note["load"]))
 
-    def _partitions_of(self, rows: DataFrame) -> set[date | int]:
-        return {value for (value,) in rows.select(self._partition).distinct().collect()}
+class LayeredTable(_VersionedTable):
+    """One row per ``keys``, kept as layers that are merged on reading. It suits keys that a load hits anywhere.
 
-    def _is_applied(self, load: str) -> bool:
-        return files.exists(self._spark, self._marker(load))
+    A load is appended as a layer of its own, so it costs what it holds, whatever the size of the table. Rows with
+    the same keys are combined by ``aggregates``, or else the latest wins. The newest layers are compacted once
+    they are together four times the oldest of them, which keeps both the layers and a row's rewrites few.
+    """
 
-    def _marker(self, load: str) -> str:
-        return files.join(self._applied, _MARKER_PREFIX + quote(load, safe=""))
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], aggregates: Sequence[Column] = ()
+    ):
+        super().__init__(spark, root, schema, keys)
+        latest = [F.max_by(name, "_layer").alias(name) for name in self._schema.names if name not in keys]
+        self._aggregates = list(aggregates) or latest
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        return self._merged(list(self._latest()["folders"]))
+
+    def add(self, load: str, rows: DataFrame) -> bool:
+        """Insert or update with ``rows``, which have each key once. False if ``load`` was applied before."""
+        sizes = self._folders_before(load)
+        if sizes is None:
+            return False
+        sizes |= self._new_layer(rows)
+        layers, rows_from_here = list(sizes), sum(sizes.values())
+        for place, layer in enumerate(layers):
+            if sizes[layer] * _COMPACTION_GAIN <= rows_from_here:
+                sizes = {older: sizes[older] for older in layers[:place]} | self._new_layer(self._merged(layers[place:]))
+                break
+            rows_from_here -= sizes[layer]
+        self._commit(load, sizes)
+        return True
+
+    def _new_layer(self, rows: DataFrame) -> dict[str, int]:
+        name = uuid.uuid4().hex
+        size = store(rows.to(self._schema), self._data(name)).count()
+        return {name: size} if size else {}
+
+    def _merged(self, layers: Sequence[str]) -> DataFrame:
+        if len(layers) < 2:
+            return self._rows_in(layers)
+        numbered = (self._rows_in([layer]).withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers))
+        return reduce(DataFrame.unionByName, numbered).groupBy(self._keys).agg(*self._aggregates).to(self._schema)

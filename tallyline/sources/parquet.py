@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.session import in_parallel, summary_frame
@@ -15,12 +17,13 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     """The rows in a folder of known schema; none if nothing has been written there yet."""
     if not files.exists(spark, folder):
         return summary_frame(spark, [], schema.toDDL())
-    return spark.read.schema(schema).parquet(folder).select(schema.names)
+    in_order = (f"`{name.replace('`', '``')}`" for name in schema.names)
+    return spark.read.schema(schema).parquet(folder).select(*in_order)
 
 
-def store(frame: DataFrame, folder: str) -> DataFrame:
+def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the folder's content by ``frame`` and return the stored rows, free of their lineage."""
-    frame.write.parquet(folder, mode="overwrite")
+    frame.write.partitionBy(*partition_by).parquet(folder, mode="overwrite")
     return read_stored(frame.sparkSession, folder, frame.schema)
 
 
@@ -30,14 +33,20 @@ def store_all(spark: SparkSession, frames: Mapping[str, DataFrame], folder: str)
     return dict(zip(frames, stored))
 
 
-def replace_partitions(rows: DataFrame, folder: str, column: str, vacated: Iterable[object] = ()) -> None:
-    """Replace the partitions that ``rows`` fall in, and leave the others untouched.
+def replace_partitions(rows: DataFrame, folder: str, column: str) -> set[date | int]:
+    """Replace the partitions that ``rows`` fall in, leave the others untouched, and return the former's values.
 
-    Spark skips a partition that gets no rows, so those that must end up empty are named in ``vacated``.
-    Partition values are dates or integers.
+    Rows are gathered by partition first, so each gets few files. A large partition is still split among tasks.
     """
-    rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
-    for value in vacated:
+    written = Observation()
+    gathered = rows.hint("rebalance", column).observe(written, F.collect_set(column).alias("values"))
+    gathered.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite")
+    return set(written.get["values"])
+
+
+def empty_partitions(like: DataFrame, folder: str, column: str, values: Iterable[object]) -> None:
+    """Leave no rows in the named partitions of a folder whose rows have the columns of ``like``."""
+    for value in values:
         partition = files.join(folder, f"{column}={value}")
-        if files.exists(rows.sparkSession, partition):
-            rows.drop(column).limit(0).write.parquet(partition, mode="overwrite")
+        if files.exists(like.sparkSession, partition):
+            like.drop(column).limit(0).write.parquet(partition, mode="overwrite")

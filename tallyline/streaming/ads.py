@@ -9,7 +9,8 @@ from tallyline.functions.advertising import charges, click_through_rate
 from tallyline.functions.clock import hour_start
 from tallyline.operators import ad_audit, ad_traffic
 from tallyline.operators.tallies import combined, tallies
-from tallyline.sources.merge_table import MergeTable, id_bucket, month_of
+from tallyline.session import persisted
+from tallyline.sources.merge_table import LayeredTable, PartitionedTable, month_of
 from tallyline.sources.tables import AD_EVENTS
 from tallyline.streaming.job import MergingJob
 
@@ -30,7 +31,7 @@ class DailyStats(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = ", ".join(["date date", *(f"{name} bigint" for name in (*self._COUNTS, *self._IDS)), "month date"])
-        self._table = MergeTable(spark, folder, schema, keys=["date"], partition_by="month")
+        self._table = PartitionedTable(spark, folder, schema, keys=["date"], partition_by="month")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # In a stream this is the batch's start time, which stays the same when the batch is repeated.
@@ -57,7 +58,7 @@ class HourlyPlatform(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "hour_start timestamp_ntz, platform string, views bigint, clicks bigint, ctr double, month date"
-        self._table = MergeTable(spark, folder, schema, keys=["hour_start", "platform"], partition_by="month")
+        self._table = PartitionedTable(spark, folder, schema, keys=["hour_start", "platform"], partition_by="month")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         hours = tallies(stream).groupBy(hour_start(F.col("time")).alias("hour_start"), "platform")
@@ -77,18 +78,18 @@ class CampaignSpend(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "campaign_union_id bigint, events bigint, spend double, last_time timestamp_ntz, bucket int"
-        self._table = MergeTable(spark, folder, schema, keys=["campaign_union_id"], partition_by="bucket")
+        schema = "campaign_union_id bigint, events bigint, spend double, last_time timestamp_ntz"
+        self._table = LayeredTable(spark, folder, schema, keys=["campaign_union_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         spend, last_time = charges().cast("double").alias("spend"), F.max("time").alias("last_time")
         return tallies(stream).groupBy("campaign_union_id").agg(*combined("events"), spend, last_time)
 
     def merge(self, load: str, batch: DataFrame) -> bool:
-        return self._table.upsert(load, batch.withColumn("bucket", id_bucket("campaign_union_id")))
+        return self._table.add(load, batch.hint("rebalance"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
 
 class ClickAudit(MergingJob):
@@ -98,20 +99,20 @@ class ClickAudit(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "ad_id bigint, views bigint, clicks bigint, first_view timestamp_ntz, first_click timestamp_ntz, "
-            "excess_clicks boolean, click_first boolean, bucket int"
-        )
-        self._table = MergeTable(spark, folder, schema, keys=["ad_id"], partition_by="bucket")
+        schema = "ad_id bigint, views bigint, clicks bigint, first_view timestamp_ntz, first_click timestamp_ntz"
+        self._table = LayeredTable(spark, folder, schema, keys=["ad_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return tallies(stream).groupBy("ad_id").agg(*combined("views", "clicks", "first_view", "first_click"))
 
     def merge(self, load: str, batch: DataFrame) -> bool:
-        return self._table.upsert(load, batch.withColumn("bucket", id_bucket("ad_id")), keep=ad_audit.suspects)
+        """Only changed ads that are suspect, or were until now, are stored."""
+        with persisted(batch):
+            listed = ad_audit.suspects(batch).union(self.read()).select("ad_id")
+            return self._table.add(load, batch.join(listed, "ad_id", "left_semi").hint("rebalance"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return ad_audit.suspects(self._table.read())
 
 
 class DailyLeaders(MergingJob):
@@ -126,7 +127,7 @@ class DailyLeaders(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "date date, ad_id bigint, rank int, views bigint, clicks bigint"
-        self._table = MergeTable(spark, folder, schema, keys=["date", "ad_id"], partition_by="date")
+        self._table = PartitionedTable(spark, folder, schema, keys=["date", "ad_id"], partition_by="date")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return tallies(stream).groupBy("date", "ad_id").agg(*combined("views", "clicks"))

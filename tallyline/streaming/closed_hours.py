@@ -1,60 +1,84 @@
-"""Hourly counts per ad that are published once and never revised, with state that doesn't grow over time.
+"""Hourly counts per ad that are published once and never revised, at a cost per batch that doesn't grow over time.
 
 Under the job's folder::
 
-    published/batch=N/   the hours that batch N closed
-    late/batch=N/        the whole rows that batch N brought for hours that were closed already
-    open/0/, open/1/     the working counts and watermark of the latest even and the latest odd batch
+    published/batch=N/        the hours that batch N closed
+    late/batch=N/             the whole rows that batch N brought for hours that were closed already
+    partial/day=D/batch=N/    what batch N counted for open hours; not read again once the day is closed
+    progress/N.json           how far the log had run after batch N
 
-Spark's own watermark would discard late rows without a trace, and a single device with its clock days ahead
-would move it past rows that are on time. So the job keeps the watermark itself. A batch reads only the state
-that the batch before it left and replaces only its own folders, so repeating it after a stop is harmless.
+A batch only appends its own counts, and an hour's counts are merged once, when it closes. Spark's own watermark
+would discard late rows without a trace, and a single device with its clock ahead would move it past rows that are
+on time. So the job keeps the watermark itself. A batch replaces only its own folders, so repeating it after a
+stop is harmless.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyline.functions.clock import LOCAL_ZONE, Zone, hour_start, local_date
-from tallyline.operators.tallies import combined, roll_up, tallies
+from tallyline.functions.clock import LOCAL_ZONE, Zone, hour_start, local_date, utc_wall_clock
+from tallyline.operators.tallies import roll_up
+from tallyline.session import summary_frame
 from tallyline.sources import files
-from tallyline.sources.parquet import read_stored, store, store_all
+from tallyline.sources.parquet import read_stored, store_all
 from tallyline.sources.tables import AD_EVENTS
 from tallyline.streaming.job import StreamingJob
 
 DEFAULT_WAIT = timedelta(hours=24)
+DEFAULT_QUORUM = 5
 
+_ROWS_PER_WITNESS = 10
 _COUNTS = ("events", "views", "clicks")
 _HOURS_SCHEMA = "hour_start timestamp_ntz, ad_id bigint, events bigint, views bigint, clicks bigint"
 
 
+class _Progress(NamedTuple):
+    """The first open hour, and the rows per hour of each recent batch, the latest first. Hours are ISO text."""
+
+    first_open_hour: str
+    recent: list[dict[str, int]]
+
+
 class ClosedHours(StreamingJob):
     """Closes an hour once the log has run ``wait`` past its end.
 
-    A row stamped later than its own reporting day has a clock that runs ahead. It counts in the hour it names,
-    but says nothing about how far the log has run.
+    The log has run as far as a tenth of its recent rows have, and ``quorum`` rows at least, so a few wrong clocks
+    can't close anything. Recent rows are those of the latest batches that hold ten times the quorum. A row stamped
+    after its own reporting day, or in the future, counts in the hour it names but has no say.
     """
 
     source = AD_EVENTS
 
-    def __init__(self, spark: SparkSession, folder: str, wait: timedelta = DEFAULT_WAIT, zone: Zone = LOCAL_ZONE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        wait: timedelta = DEFAULT_WAIT,
+        zone: Zone = LOCAL_ZONE,
+        quorum: int = DEFAULT_QUORUM,
+    ):
         super().__init__(spark, folder)
         self._wait = wait
         self._zone = zone
+        self._quorum = quorum
+        self._partial = files.join(folder, "partial")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._take_batch)
+        return stream.writeStream.foreachBatch(self.take_batch)
 
     def published(self) -> DataFrame:
         """The final counts of the closed hours."""
-        return self._hours_in("published")
+        return read_stored(self.spark, files.join(self.folder, "published"), StructType.fromDDL(_HOURS_SCHEMA))
 
     def late_events(self) -> DataFrame:
         """The rows that came after their hour was closed."""
@@ -62,11 +86,11 @@ class ClosedHours(StreamingJob):
 
     def read(self) -> DataFrame:
         """Every row so far, counted per hour, ad and ``status``: ``published``, ``open`` or ``late``."""
-        latest = max((0, 1), key=lambda slot: self._note(slot)["batch"])
+        batches = sum(name.endswith(".json") for name in files.names_in(self.spark, files.join(self.folder, "progress")))
         parts = {
             "published": self.published(),
-            "open": self._open_after(latest),
-            "late": roll_up(_with_hour(self.late_events()), "hour_start", "ad_id"),
+            "open": self._merged_hours(self._progress(batches - 1).first_open_hour, datetime.max.isoformat()),
+            "late": _hourly(self.late_events()),
         }
         labelled = (
             hours.select("hour_start", "ad_id", F.lit(status).alias("status"), *_COUNTS)
@@ -74,53 +98,66 @@ class ClosedHours(StreamingJob):
         )
         return reduce(DataFrame.unionByName, labelled)
 
-    def _take_batch(self, batch: DataFrame, number: int) -> None:
-        closed_before = self._first_open_hour(number - 1)
-        is_late = F.col("time") < _time(closed_before)
-        trusted_time = F.when(local_date("time", self._zone) <= F.col("date"), F.col("time"))
-        counts = (
-            self._open_after(number - 1)
-            .unionByName(tallies(_with_hour(batch.where(~is_late))), allowMissingColumns=True)
-            .groupBy("hour_start", "ad_id")
-            .agg(*combined(*_COUNTS), F.max(trusted_time).alias("reached"))
-        )
-        outputs = {_open_folder(number): counts, f"late/batch={number}": batch.where(is_late).hint("rebalance")}
-        hours = store_all(self.spark, outputs, self.folder)[_open_folder(number)]
-
-        (watermark,) = hours.agg(hour_start(F.max("reached") - F.lit(self._wait))).first()
-        first_open_hour = max(closed_before, watermark or closed_before)
-        closing = hours.where(F.col("hour_start") < _time(first_open_hour)).drop("reached")
-        store(closing, files.join(self.folder, f"published/batch={number}"))
-        note = {"batch": number, "first_open_hour": first_open_hour.isoformat()}
-        files.create_text(self.spark, self._note_path(number), json.dumps(note))
-
-    def _open_after(self, number: int) -> DataFrame:
-        hours = self._hours_in(_open_folder(number))
-        return hours.where(F.col("hour_start") >= _time(self._first_open_hour(number)))
-
-    def _first_open_hour(self, number: int) -> datetime:
-        return datetime.fromisoformat(self._note(number)["first_open_hour"])
-
-    def _hours_in(self, subfolder: str) -> DataFrame:
-        return read_stored(self.spark, files.join(self.folder, subfolder), StructType.fromDDL(_HOURS_SCHEMA))
-
-    def _note(self, number: int) -> dict:
-        """What the batch that last wrote this batch's ``open`` folder noted there."""
-        text = files.read_text(self.spark, self._note_path(number))
-        return json.loads(text) if text else {"batch": -1, "first_open_hour": datetime.min.isoformat()}
-
-    def _note_path(self, number: int) -> str:
-        return files.join(self.folder, _open_folder(number), "_watermark.json")
-
-
-def _open_folder(number: int) -> str:
-    return f"open/{number % 2}"
-
-
-def _with_hour(events: DataFrame) -> DataFrame:
-    return events.withColumn("hour_start", hour_start(F.col("time")))
-
-
-def _time(value: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. ``lit`` would read the value in the machine's time zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    def take_batch(self, batch: DataFrame, number: int) -> None:
+        """Count a batch of events and publish the hours that it closes. Batches are numbered from 0."""
+        if files.exists(self.spark, self._progress_path(number)):
+            return
+        before = self._progress(number - 1)
+        is_late = F.col("time") < _time(before.first_open_hour)
+        counts = _hourly(batch.where(~is_late))
+        by_day = counts.withColumns({"day": counts.hour_start.cast("date"), "batch": F.lit(number)})
+        in_order = by_day.hint("rebalance", "day").sortWithinPartitions("day", "batch", "hour_start")
+        writer = in_order.write.partitionBy("day", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._partial, mode="overwrite")
+
+        after = self._advanced(before, batch)
+        outputs = {
+            f"published/batch={number}": self._merged_hours(before.first_open_hour, after.first_open_hour),
+            f"late/batch={number}": batch.where(is_late).hint("rebalance"),
+        }
+        store_all(self.spark, outputs, self.folder)
+        files.create_text(self.spark, self._progress_path(number), json.dumps(after._asdict()))
+
+    def _advanced(self, before: _Progress, batch: DataFrame) -> _Progress:
+        now = utc_wall_clock(F.current_timestamp())
+        trusted = batch.where((local_date("time", self._zone) <= F.col("date")) & (F.col("time") <= now))
+        latest = {hour.isoformat(): rows for hour, rows in trusted.groupBy(hour_start(F.col("time"))).count().collect()}
+        recent, total = [], 0
+        for hours in filter(None, [latest, *before.recent]):
+            if total < self._quorum * _ROWS_PER_WITNESS:
+                recent.append(hours)
+                total += sum(hours.values())
+
+        wanted = max(self._quorum, math.ceil(total / _ROWS_PER_WITNESS))
+        for hour, rows in sorted((entry for hours in recent for entry in hours.items()), reverse=True):
+            wanted -= rows
+            if wanted <= 0:
+                reached = max(datetime.fromisoformat(hour), datetime.fromisoformat(before.first_open_hour) + self._wait)
+                return _Progress((reached - self._wait).replace(minute=0, second=0, microsecond=0).isoformat(), recent)
+        return _Progress(before.first_open_hour, recent)
+
+    def _merged_hours(self, first: str, end: str) -> DataFrame:
+        """The counts so far of the hours from ``first`` up to ``end``. Only the folders of their days are read."""
+        first_day, last_day = (f"day={hour.partition('T')[0]}" for hour in (first, end))
+        days = [name for name in files.names_in(self.spark, self._partial) if first_day <= name <= last_day]
+        if first == end or not days:
+            return summary_frame(self.spark, [], _HOURS_SCHEMA)
+        reader = self.spark.read.schema(_HOURS_SCHEMA).option("recursiveFileLookup", True)
+        partial = reader.parquet(*(files.join(self._partial, day) for day in days))
+        hour = F.col("hour_start")
+        return roll_up(partial.where((hour >= _time(first)) & (hour < _time(end))), "hour_start", "ad_id")
+
+    def _progress(self, number: int) -> _Progress:
+        text = files.read_text(self.spark, self._progress_path(number))
+        return _Progress(**json.loads(text)) if text else _Progress(datetime.min.isoformat(), [])
+
+    def _progress_path(self, number: int) -> str:
+        return files.join(self.folder, "progress", f"{number}.json")
+
+
+def _hourly(events: DataFrame) -> DataFrame:
+    return roll_up(events, hour_start(F.col("time")).alias("hour_start"), "ad_id").select("hour_start", "ad_id", *_COUNTS)
+
+
+def _time(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -60,7 +60,7 @@ class StreamingJob(ABC):
 
 
 class MergingJob(StreamingJob):
-    """A job that merges every batch into a ``MergeTable``, under the batch's number.
+    """A job that merges every batch into a stored table, under the batch's number.
 
     Spark hands over the last batch again if it stopped before noting it as done, and the table then ignores
     it. There is no watermark, so a row counts however late it is.

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from tallyline.functions.clock import LOCAL_ZONE, Zone, local_time
 from tallyline.functions.numbers import exact_sum, or_zero
 from tallyline.operators import fleet
-from tallyline.sources.merge_table import MergeTable, month_of
+from tallyline.sources.merge_table import LayeredTable, PartitionedTable, month_of
 from tallyline.sources.tables import TAXI_TRIPS
 from tallyline.streaming.job import MergingJob
 
-# This fixes where a model is stored, so it can't change for an existing table.
-_MODEL_BUCKETS = 4
-
 
 class SlidingDemand(MergingJob):
     """Trips and revenue in one-hour windows of local time that begin every quarter of an hour."""
@@ -24,7 +21,7 @@ class SlidingDemand(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, zone: Zone = LOCAL_ZONE):
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, trips bigint, revenue double, month date"
-        self._table = MergeTable(spark, folder, schema, keys=["window_start"], partition_by="month")
+        self._table = PartitionedTable(spark, folder, schema, keys=["window_start"], partition_by="month")
         self._zone = zone
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -54,14 +51,13 @@ class CarModelUsage(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, cars: DataFrame):
         super().__init__(spark, folder)
-        schema = "car_model string, trips bigint, miles decimal(38,12), bucket int"
-        self._table = MergeTable(spark, folder, schema, keys=["car_model"], partition_by="bucket")
+        schema = "car_model string, trips bigint, miles decimal(38,12)"
+        sums = [F.sum(name).alias(name) for name in ("trips", "miles")]
+        self._table = LayeredTable(spark, folder, schema, keys=["car_model"], aggregates=sums)
         self._cars = cars
 
     def merge(self, load: str, batch: DataFrame) -> bool:
-        bucket = F.pmod(F.xxhash64("car_model"), _MODEL_BUCKETS).cast("int")
-        usage = fleet.model_usage(fleet.taxi_totals(batch), self._cars).withColumn("bucket", bucket)
-        return self._table.accumulate(load, usage, [F.sum(name).alias(name) for name in ("trips", "miles")])
+        return self._table.add(load, fleet.model_usage(fleet.taxi_totals(batch), self._cars))
 
     def read(self) -> DataFrame:
         return self._table.read().select("car_model", "trips", F.col("miles").cast("double"))

@@ -101,6 +101,7 @@ def awkward_tables() -> dict[Table, Rows]:
         tables.REGRESSION_SAMPLES: [_regression_sample(chance, number) for number in range(200)],
         tables.WINE_SAMPLES: [_wine(chance, number) for number in range(150)],
         tables.FLOWER_SAMPLES: [_flower(chance, number) for number in range(400)],
+        tables.AD_DELIVERIES: [_delivery(chance, number) for number in range(300)],
     }
 
 
@@ -139,6 +140,15 @@ def _awkward_event(chance: random.Random) -> dict[str, object]:
     }
 
 
+def _delivery(chance: random.Random, number: int) -> dict[str, object]:
+    return {
+        "delivery_id": number,
+        "event_id": _hot_or(chance, 2**40, [None] * 10 + list(range(-1, 90))),
+        "arrival_time": NOON + timedelta(hours=6 * chance.randrange(25)),
+        **_awkward_event(chance),
+    }
+
+
 def _awkward_trip(chance: random.Random) -> dict[str, object]:
     # The days around 2016-03-13 hold an hour that doesn't exist in the test session's time zone.
     start = datetime(2016, 3, 12) + timedelta(minutes=15 * chance.randrange(280), microseconds=chance.choice([0, -1]))

@@ -3,7 +3,8 @@
 import pytest
 
 from tallyline.ml import learners
-from tallyline.ml.models import fit_prepared, prepared_rows, side_by_side
+from tallyline.ml.models import fit_each, side_by_side
+from tallyline.ml.preparation import training_rows
 from tallyline.queries.catalog import QUERIES, sql_of
 from tallyline.sources import merge_table
 from tallyline.sources.parquet import store
@@ -32,24 +33,27 @@ def lose_executor_data(spark):
     return held
 
 
-@pytest.mark.parametrize("name", ["ad_features_upsert", "stream_ads_daily_stats"])
-def test_a_load_that_is_rebuilt_in_the_middle_of_its_merge_counts_once(spark, awkward_dir, monkeypatch, name):
+@pytest.mark.parametrize(
+    ("name", "caches"),
+    [("ad_features_upsert", False), ("ads_revenue_late_merge", True), ("stream_ads_daily_stats", True)],
+)
+def test_a_load_that_is_rebuilt_in_the_middle_of_its_merge_counts_once(spark, awkward_dir, monkeypatch, name, caches):
     lost_blocks = []
 
-    def store_after_a_loss(frame, folder):
+    def store_after_a_loss(frame, folder, **options):
         lost_blocks.append(lose_executor_data(spark))
-        return store(frame, folder)
+        return store(frame, folder, **options)
 
     monkeypatch.setattr(merge_table, "store", store_after_a_loss)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_of(name), awkward_dir)
-    assert len(lost_blocks) == 3 and all(lost_blocks)
+    assert list(map(bool, lost_blocks)) == [caches] * 3
 
 
 def test_rebuilt_training_rows_give_the_same_forest(spark, awkward_dir):
     flowers, learner = FLOWER_SAMPLES.load(spark, awkward_dir).dropna(), learners.forest_classifier(trees=2)
-    with prepared_rows(flowers, [learner], FLOWER_MEASUREMENTS, "species") as rows:
-        before = fit_prepared(rows, learner, FLOWER_MEASUREMENTS, "species")
+    with training_rows(flowers, [*FLOWER_MEASUREMENTS, "species"]) as rows:
+        (before,) = fit_each(rows, [learner], FLOWER_MEASUREMENTS, "species")
         assert lose_executor_data(spark)
-        after = fit_prepared(rows, learner, FLOWER_MEASUREMENTS, "species")
+        (after,) = fit_each(rows, [learner], FLOWER_MEASUREMENTS, "species")
     scored, (first, second) = side_by_side([before, after], flowers)
     assert scored.where(first != second).isEmpty()

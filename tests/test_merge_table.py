@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyline.plans.incremental import AdFeatureTable, EventDayRevenue
 from tallyline.session import summary_frame
 from tallyline.sources import files, merge_table
-from tallyline.sources.merge_table import MergeTable
+from tallyline.sources.merge_table import LayeredTable, PartitionedTable
+from tallyline.sources.parquet import store
 from tallyline.sources.tables import AD_EVENTS
 from tests.comparing import assert_rows
 from tests.made_up import DAY, NOON, event, frame, story
@@ -24,38 +25,75 @@ def stop(*_):
     raise Stopped
 
 
+def data_files(root):
+    return set(root.glob("data/**/*.parquet"))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
-    return MergeTable(spark, str(tmp_path), SCHEMA, keys=["name"], partition_by="part")
+    return PartitionedTable(spark, str(tmp_path), SCHEMA, keys=["name"], partition_by="part")
+
+
+@pytest.fixture
+def layered(spark, tmp_path):
+    return LayeredTable(spark, str(tmp_path), SCHEMA, ["name", "part"], [F.sum("total").alias("total")])
 
 
 def add(spark, table, load, rows):
-    return table.accumulate(load, summary_frame(spark, rows, SCHEMA), [F.sum("total").alias("total")])
+    rows = summary_frame(spark, rows, SCHEMA).coalesce(1)
+    if isinstance(table, LayeredTable):
+        return table.add(load, rows)
+    return table.accumulate(load, rows, [F.sum("total").alias("total")])
 
 
+@pytest.mark.parametrize("kind", ["table", "layered"])
 @pytest.mark.parametrize("resumed_with", [["second", "third"], ["third", "second"]])
-@pytest.mark.parametrize("point", ["before the seal", "during the copy", "before the record"])
-def test_a_stopped_load_is_neither_lost_nor_doubled(spark, table, monkeypatch, point, resumed_with):
-    def lose_partition_and_stop(rows, folder, *_):
-        rows.drop("part").limit(0).write.parquet(f"{folder}/part=1", mode="overwrite")
+@pytest.mark.parametrize("point", ["before the last load's record", "during the write", "before the commit"])
+def test_a_stopped_load_is_neither_lost_nor_doubled(spark, request, monkeypatch, kind, point, resumed_with):
+    def write_half_and_stop(rows, *arguments, **options):
+        store(rows.limit(1), *arguments, **options)
         stop()
 
+    table = request.getfixturevalue(kind)
     loads = {"first": [("a", 1, 1), ("b", 2, 1)], "second": [("a", 10, 1), (None, 20, 2)], "third": [(None, 300, 2)]}
     add(spark, table, "first", loads["first"])
     faults = {
-        "before the seal": (files, "create_text", stop),
-        "during the copy": (merge_table, "replace_partitions", lose_partition_and_stop),
-        "before the record": (files, "touch", stop),
+        "before the last load's record": (files, "touch", stop),
+        "during the write": (merge_table, "store", write_half_and_stop),
+        "before the commit": (files, "create_text", stop),
     }
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(*faults[point])
         add(spark, table, "second", loads["second"])
-    for load in resumed_with:
-        add(spark, table, load, loads[load])
+    read_meanwhile = table.read()
+    assert [add(spark, table, load, loads[load]) for load in [*resumed_with, *loads]] == [True] * 2 + [False] * 3
+    assert_rows(read_meanwhile, loads["first"])
     assert_rows(table.read(), [("a", 11, 1), ("b", 2, 1), (None, 320, 2)])
     assert table.applied_loads() == ["first", "second", "third"]
 
 
+def test_small_loads_are_written_once_and_compacted_without_touching_the_large_layer(spark, layered, tmp_path):
+    add(spark, layered, "large", [(str(number), 1, 0) for number in range(1000)])
+    large = data_files(tmp_path)
+    add(spark, layered, "small 0", [("7", 1, 0)])
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - large)).count() == 1
+
+    for number in range(1, 4):
+        add(spark, layered, f"small {number}", [("7", 1, 0)])
+    in_use = set(layered.read().inputFiles())
+    assert len(in_use) == 2 and {path.as_uri() for path in large} < in_use
+    assert len(layered.unused_folders()) == 4
+    assert_rows(layered.read().groupBy("total").count(), [(1, 999), (5, 1)])
+
+
+def test_the_latest_layer_wins_with_its_nulls_before_and_after_compaction(spark, tmp_path):
+    table = LayeredTable(spark, str(tmp_path), SCHEMA, ["name"])
+    for number in range(6):
+        rows = [(None, number, None if number % 2 else number)]
+        add(spark, table, str(number), rows)
+        assert_rows(table.read(), rows)
+
+
 def test_an_upsert_replaces_null_keys_too_and_can_empty_a_partition(spark, table):
     def upsert(load, rows):
         table.upsert(load, summary_frame(spark, rows, SCHEMA), keep=lambda merged: merged.where("total > 0"))
@@ -85,10 +123,10 @@ def test_applying_a_load_of_features_twice_changes_nothing(spark, tmp_path):
 def test_a_late_row_restates_its_own_day_and_rewrites_no_other(spark, tmp_path):
     revenue, one_day = EventDayRevenue(spark, str(tmp_path)), timedelta(1)
     revenue.apply("on time", frame(spark, AD_EVENTS, [event(), event(date=DAY + one_day, time=NOON + one_day)]))
-    untouched = tmp_path / "current" / f"event_day={DAY + one_day}"
-    files_before = set(untouched.iterdir())
+    files_before = set(revenue.read().inputFiles())
     revenue.apply("late", frame(spark, AD_EVENTS, [event(date=DAY + 3 * one_day, ad_cost=50.0)]))
-    assert set(untouched.iterdir()) == files_before
+    (untouched,) = files_before & set(revenue.read().inputFiles())
+    assert str(DAY + one_day) in untouched and len(data_files(tmp_path)) == 3
     assert_rows(
         revenue.read(), [(DAY, 2, 0.25, 1, 0.05, DAY + 3 * one_day), (DAY + one_day, 1, 0.2, 0, 0.0, DAY + one_day)]
     )

@@ -1,5 +1,7 @@
 """Streaming jobs across stops, repeated batches and late rows."""
 
+import os
+import time
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -11,9 +13,10 @@ from tallyline.plans import ctr_model
 from tallyline.queries import backfills
 from tallyline.sources import files
 from tallyline.sources.arrivals import file_stream
-from tallyline.sources.tables import AD_EVENTS, CTR_TEST, CTR_TRAIN, TAXI_CARS, TAXI_TRIPS, SchemaError
+from tallyline.sources.tables import AD_DELIVERIES, AD_EVENTS, CTR_TEST, CTR_TRAIN, TAXI_CARS, TAXI_TRIPS, SchemaError
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
+from tallyline.streaming.ingest import IngestOnce
 from tallyline.streaming.scoring import CtrScoring
 from tallyline.streaming.trips import CarModelUsage, SlidingDemand
 from tests.comparing import assert_matches_sql, assert_rows
@@ -132,10 +135,10 @@ def test_an_ad_that_climbs_into_the_ten_shows_its_full_counts(spark, feed):
 
 
 def test_closed_hours_are_published_once_and_later_rows_are_set_aside(spark, feed):
-    job, far_ahead = ClosedHours(spark, feed.folder, wait=2 * HOUR), NOON + 48 * HOUR
+    job, far_ahead = ClosedHours(spark, feed.folder, wait=2 * HOUR, quorum=1), NOON + 48 * HOUR
 
     def hours_after(*times):
-        hours = feed.deliver(job, AD_EVENTS, [event(time=time) for time in times])
+        hours = feed.deliver(job, AD_EVENTS, [event(time=stamp) for stamp in times])
         return hours.select("hour_start", "status", "events")
 
     just_before_closing = NOON + 3 * HOUR - timedelta(seconds=1)
@@ -150,3 +153,51 @@ def test_closed_hours_are_published_once_and_later_rows_are_set_aside(spark, fee
     assert_rows(hours_after(NOON, NOON + HOUR), wanted)
     assert_rows(feed.repeat_last_batch(job).select("hour_start", "status", "events"), wanted)
     assert_rows(job.late_events(), [event().values()])
+
+
+def test_rows_dated_a_year_ahead_close_nothing_and_a_batch_rewrites_no_earlier_counts(spark, feed):
+    job, year = ClosedHours(spark, feed.folder, wait=2 * HOUR), timedelta(365)
+    ahead = event(date=DAY + year, time=NOON + year)
+    feed.deliver(job, AD_EVENTS, [*[event()] * 10, ahead])
+    written = set(Path(feed.folder).glob("partial/**/*.parquet"))
+    feed.deliver(job, AD_EVENTS, [ahead])
+    hours = feed.deliver(job, AD_EVENTS, [event(), event(time=NOON + 3 * HOUR)] * 10)
+    wanted = [(NOON, "published", 20), (NOON + 3 * HOUR, "open", 10), (NOON + year, "open", 2)]
+    assert_rows(hours.select("hour_start", "status", "events"), wanted)
+    assert len(written) == 2 and all(path.exists() for path in written)
+
+
+def test_hours_count_once_after_a_stop_between_a_batchs_writes_and_its_progress(spark, feed, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    job = ClosedHours(spark, feed.folder, wait=HOUR, quorum=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(files, "create_text", stop)
+        feed.deliver(job, AD_EVENTS, [event(), event(time=NOON + 2 * HOUR)])
+    hours = feed.deliver(job, AD_EVENTS, [event(time=NOON + 2 * HOUR)])
+    assert_rows(hours.select("hour_start", "status", "events"), [(NOON, "published", 1), (NOON + 2 * HOUR, "open", 2)])
+
+
+def test_a_file_dated_a_month_back_still_counts_once(spark, feed, tmp_path):
+    job, month_ago = CampaignSpend(spark, feed.folder), time.time() - timedelta(30).total_seconds()
+    feed.deliver(job, AD_EVENTS, [event()])
+    os.utime(write(tmp_path / "inbox" / "old.parquet", AD_EVENTS, [event()] * 50), (month_ago, month_ago))
+    for events in (52, 53):
+        assert feed.deliver(job, AD_EVENTS, [event()]).first().events == events
+
+
+def test_only_the_first_delivery_of_an_event_is_stored_across_restarts_and_repeats(spark, feed):
+    def delivery(number, event_id, hours, **changes):
+        return {"delivery_id": number, "event_id": event_id, "arrival_time": NOON + hours * HOUR, **event(**changes)}
+
+    job = IngestOnce(spark, feed.folder)
+    first = [delivery(1, 7, 1), delivery(3, 7, 0), delivery(2, 7, 0, ad_cost=1.0), delivery(4, 8, 0), delivery(5, None, 0)]
+    later = [delivery(6, 7, 9000), delivery(0, 8, -1), delivery(7, None, 0), delivery(8, 9, 9000)]
+    for rows in (first, later):
+        feed.deliver(job, AD_DELIVERIES, rows)
+        feed.repeat_last_batch(job)
+    stored = {2, 4, 5, 7, 8}
+    assert_rows(job.read(), [row.values() for row in first + later if row["delivery_id"] in stored])
+    assert_rows(job.resent(), [row.values() for row in first + later if row["delivery_id"] not in stored])
+    assert AD_EVENTS.read(spark, f"{feed.folder}/log").count() == len(stored)
