@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MILLION = 1_000_000.0
+_LOT = 2**32
 
 
 def exact_sum(value: Column, times: Column | int = 1) -> Column:
@@ -16,18 +17,20 @@ def exact_sum(value: Column, times: Column | int = 1) -> Column:
     Adding doubles drifts with row order, and casting every row to a decimal goes through text and more
     than doubles the cost of a scan. So whole units and millionths are added as two integers, and become a
     decimal once per group. Amounts below a billion with up to six decimals are exact, and others are as good as
-    their double. A total beyond 64 bits is an overflow error.
+    their double. Multiples of 2^32 are counted apart, so only a total beyond 10^22 is an overflow error.
     """
-    millionths = F.rint(value * _MILLION)
+    lots = F.rint(value / _LOT)
+    rest = value - lots * _LOT
+    millionths = F.rint(rest * _MILLION)
     whole = (millionths / _MILLION).cast("long")
     fraction = (millionths - whole * _MILLION).cast("long")
-    finer = value - millionths / _MILLION
+    finer = rest - millionths / _MILLION
     total = (
-        F.sum(whole * times)
-        + F.sum(fraction * times) * F.lit(Decimal("0.000001"))
-        + F.sum(finer * times).cast("decimal(20,12)")
+        F.sum(lots * times).cast("decimal(13,0)") * F.lit(Decimal(_LOT))
+        + F.sum(whole * times)
+        + (F.sum(fraction * times) * F.lit(Decimal("0.000001")) + F.sum(finer * times).cast("decimal(20,12)"))
     )
-    return total.cast("decimal(32,12)")
+    return total.cast("decimal(34,12)")
 
 
 def rounded_ratio(numerator: Column, count: Column, digits: int) -> Column:

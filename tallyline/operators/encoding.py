@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import lookup_by_counts
 from tallyline.session import summary_frame
 from tallyline.sources import files
 
@@ -26,17 +27,18 @@ def index_labels(
     """``frame`` with its text labels numbered from 0, most frequent first, ties by code point.
 
     A null label gets a null. Up to ``max_broadcast_labels`` different labels are broadcast, which leaves
-    ``frame`` unshuffled. A larger set is numbered and joined on the cluster.
+    ``frame`` unshuffled. A larger set is numbered on the cluster and joined with the frequent labels salted.
     """
     counts = frame.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
-    labels = counts.orderBy(F.desc("_rows"), column).select(column)
+    labels = counts.orderBy(F.desc("_rows"), column)
     first_labels = labels.take(max_broadcast_labels + 1)
     if len(first_labels) <= max_broadcast_labels:
-        numbered = [(label, number) for number, (label,) in enumerate(first_labels)]
-        numbers = F.broadcast(summary_frame(frame.sparkSession, numbered, f"`{column}` string, `{output}` int"))
+        numbered = [(label, number) for number, (label, _) in enumerate(first_labels)]
+        numbers = summary_frame(frame.sparkSession, numbered, f"`{column}` string, `{output}` int")
+        joined = frame.join(F.broadcast(numbers), column, "left")
     else:
-        numbers = numbered_in_order(labels, output)
-    return frame.join(numbers, column, "left").select(*frame.columns, output)
+        joined = lookup_by_counts(frame, numbered_in_order(labels, output), column, "_rows")
+    return joined.select(*frame.columns, output)
 
 
 def quantile_buckets(

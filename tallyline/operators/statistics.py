@@ -21,20 +21,30 @@ def covariation(frame: DataFrame, x: str, y: str, nulls: Literal["zero", "skip"]
     if nulls not in ("zero", "skip"):
         raise ValueError(f"nulls must be 'zero' or 'skip', not {nulls!r}")
     pairs = frame.dropna(subset=[x, y]) if nulls == "skip" else frame
+    return pairs.agg(*covariation_figures(x, y))
+
+
+def covariation_figures(x: str, y: str) -> list[Column]:
+    """The aggregates behind ``covariation``, with a null counting as 0."""
     first, second = or_zero(F.col(x)), or_zero(F.col(y))
     # A constant's computed deviation can be a rounding error above 0, so compare its extremes instead.
     both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
     covariance = F.covar_samp(first, second)
     correlation = F.when(both_vary, F.try_divide(covariance, F.stddev_samp(first) * F.stddev_samp(second)))
-    return pairs.agg(
+    return [
         F.count("*").alias("rows"),
         F.round(correlation, 5).alias("correlation"),
         F.round(covariance, 5).alias("covariance"),
-    )
+    ]
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, minimum and maximum of its values."""
+    return frame.agg(descriptions(columns).alias("profiles")).select(F.inline("profiles"))
+
+
+def descriptions(columns: Sequence[str]) -> Column:
+    """Aggregate: the rows of ``describe`` as an array."""
     statistics = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
     profiles = (
         F.struct(
@@ -43,7 +53,7 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for column in columns
     )
-    return frame.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return F.array(*profiles)
 
 
 def quantile_profile(

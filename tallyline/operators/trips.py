@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.clock import LOCAL_ZONE, Zone, local_date, local_time
 from tallyline.functions.numbers import exact_sum, rounded_ratio
-from tallyline.operators.statistics import covariation
+from tallyline.operators.statistics import covariation, covariation_figures, descriptions
 
 CASH = "Cash"
+TIP_DATES = 3
 
+_LENGTHS = ("trip_seconds", "trip_miles")
 _HOURS_PER_DAY_QUARTER = 6
 _SECONDS_PER_HOUR = 3600
 
@@ -22,35 +24,62 @@ def price_against_distance(trips: DataFrame) -> DataFrame:
 
 def by_payment_type(trips: DataFrame) -> DataFrame:
     """Trips per payment type, least popular first."""
-    types = trips.groupBy("payment_type").agg(F.count("*").alias("trips"))
-    return types.orderBy("trips", F.asc_nulls_last("payment_type"))
+    return _least_popular_first(trips.groupBy("payment_type").agg(F.count("*").alias("trips")))
 
 
 def mean_total(trips: DataFrame, payment_type: str = CASH) -> DataFrame:
     """The mean price of the trips paid in one way, at five decimals."""
-    total = F.col("trip_total")
-    paid = trips.where(F.col("payment_type") == payment_type)
-    return paid.agg(rounded_ratio(exact_sum(total), F.count(total), 5).alias("mean_total"))
+    return trips.where(F.col("payment_type") == payment_type).agg(_mean_total(F.col("trip_total")))
 
 
 def longest(trips: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` trips that lasted longest by the meter. Distance, then the other columns, break ties."""
-    leading = ("trip_seconds", "trip_miles")
-    others = (F.asc_nulls_last(name) for name in trips.columns if name not in leading)
-    return trips.orderBy(*map(F.desc_nulls_last, leading), *others).limit(k)
+    others = (F.asc_nulls_last(name) for name in trips.columns if name not in _LENGTHS)
+    return trips.orderBy(*map(F.desc_nulls_last, _LENGTHS), *others).limit(k)
 
 
-def top_tip_dates(trips: DataFrame, k: int = 3, zone: Zone = LOCAL_ZONE) -> DataFrame:
+def top_tip_dates(trips: DataFrame, k: int = TIP_DATES, zone: Zone = LOCAL_ZONE) -> DataFrame:
     """The ``k`` local days with the most tips. A tip belongs to the day on which its trip ends."""
-    return (
-        trips.where(F.col("trip_end_timestamp").isNotNull() & F.col("tips").isNotNull())
-        .groupBy(local_date("trip_end_timestamp", zone).alias("date"))
-        .agg(exact_sum(F.col("tips")).cast("double").alias("tips"))
-        .orderBy(F.desc("tips"), "date")
-        .limit(k)
+    return _most_tips(trips.groupBy(local_date("trip_end_timestamp", zone).alias("date")).agg(_tips()), k)
+
+
+def overall_figures(trips: DataFrame) -> DataFrame:
+    """One row, from one scan, with an array of result rows for each question about all trips together."""
+    lengths = [-F.col(name).cast("double") for name in _LENGTHS]
+    order = [*lengths, *(F.col(name) for name in trips.columns if name not in _LENGTHS)]
+    nulls_last = F.struct(*(part for value in order for part in (value.isNull(), value)))
+    rows, *moves = covariation_figures("trip_miles", "trip_total")
+    cash = F.when(F.col("payment_type") == CASH, F.col("trip_total"))
+    return trips.agg(
+        F.array(F.struct(rows.alias("trips"), *moves)).alias("price_against_distance"),
+        descriptions(["trip_miles", "trip_total"]).alias("profile"),
+        F.array(F.struct(_mean_total(cash))).alias("mean_cash_total"),
+        F.array_compact(F.array(F.min_by(F.struct(*trips.columns), nulls_last))).alias("longest_trip"),
     )
 
 
+def small_groups(trips: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFrame:
+    """Trips and tips per starting hour, per payment type and per day of ending, from one scan."""
+    start, end = local_time("trip_start_timestamp", zone), local_date("trip_end_timestamp", zone)
+    keyed = trips.withColumns({"date": start.cast("date"), "hour": F.hour(start), "end_date": end})
+    sets = [["hour", "date"], ["payment_type"], ["end_date"]]
+    kind = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, keys[0]) for keys in sets))
+    groups = keyed.groupingSets(sets, *(key for keys in sets for key in keys))
+    return groups.agg(kind.alias("per"), F.count("*").alias("trips"), _tips())
+
+
+def small_group_answers(groups: DataFrame) -> dict[str, DataFrame]:
+    """The questions that ``small_groups`` can answer, by name."""
+    starts, payments, ends = (groups.where(F.col("per") == key) for key in ("hour", "payment_type", "end_date"))
+    return {
+        "payment_types": _least_popular_first(payments.select("payment_type", "trips")),
+        "top_tip_dates": _most_tips(ends.select(F.col("end_date").alias("date"), "tips"), TIP_DATES),
+        "demand_by_hour": demand_by_hour(starts),
+        "demand_by_day_quarter": demand_by_day_quarter(starts),
+        "demand_by_date": demand_by_date(starts),
+    }
+
+
 def quality_audit(trips: DataFrame, max_miles_per_hour: float = 100) -> DataFrame:
     """How many trips show each ``fault`` that distorts means and rankings. A trip can show several."""
     start, end = F.col("trip_start_timestamp"), F.col("trip_end_timestamp")
@@ -98,6 +127,22 @@ def demand_by_date(starts: DataFrame) -> DataFrame:
     return _busiest_first(starts, "date")
 
 
+def _mean_total(total: Column) -> Column:
+    return rounded_ratio(exact_sum(total), F.count(total), 5).alias("mean_total")
+
+
+def _tips() -> Column:
+    return exact_sum(F.col("tips")).cast("double").alias("tips")
+
+
+def _most_tips(days: DataFrame, k: int) -> DataFrame:
+    return days.dropna().orderBy(F.desc("tips"), "date").limit(k)
+
+
+def _least_popular_first(payment_types: DataFrame) -> DataFrame:
+    return payment_types.orderBy("trips", F.asc_nulls_last("payment_type"))
+
+
 def _day_quarter() -> Column:
     return F.floor(F.col("hour") / _HOURS_PER_DAY_QUARTER).cast("int")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.clock import LOCAL_ZONE, Zone
 from tallyline.functions.numbers import or_zero
-from tallyline.operators import ad_audit, ad_billing, ad_ctr, ad_traffic, fleet, statistics
+from tallyline.operators import ad_audit, ad_billing, ad_ctr, ad_traffic, fleet
 from tallyline.operators import trips as trip_questions
 from tallyline.operators.tallies import roll_up
 from tallyline.sources import files
@@ -49,23 +49,23 @@ def ad_report(spark: SparkSession, log_path: str, report_folder: str) -> DataFra
 def trip_report(
     spark: SparkSession, trips_path: str, cars_path: str, report_folder: str, zone: Zone = LOCAL_ZONE
 ) -> DataFrame:
-    """Prices, payment, taxis, demand, tips and cars. Headlines pass over groups whose key is null."""
+    """Prices, payment, taxis, demand, tips and cars, from three scans of the trips.
+
+    Headlines pass over groups whose key is null.
+    """
     trips, cars = TAXI_TRIPS.read(spark, trips_path), TAXI_CARS.read(spark, cars_path)
-    shared = {"taxis": fleet.taxi_totals(trips), "hours": trip_questions.hourly_starts(trips, zone)}
-    totals, starts = store_all(spark, shared, files.join(report_folder, _ROLL_UPS)).values()
+    shared = {
+        "taxis": fleet.taxi_totals(trips),
+        "groups": trip_questions.small_groups(trips, zone),
+        "overall": trip_questions.overall_figures(trips),
+    }
+    totals, groups, overall = store_all(spark, shared, files.join(report_folder, _ROLL_UPS)).values()
     results = {
-        "price_against_distance": trip_questions.price_against_distance(trips),
-        "profile": statistics.describe(trips, ["trip_miles", "trip_total"]),
-        "payment_types": trip_questions.by_payment_type(trips),
+        **{question: overall.select(F.inline(question)) for question in overall.columns},
+        **trip_questions.small_group_answers(groups),
         "top_taxis": fleet.top_taxis(totals),
-        "mean_cash_total": trip_questions.mean_total(trips),
         "taxis_over_mileage": fleet.taxis_over_mileage(totals),
-        "longest_trip": trip_questions.longest(trips),
         "mean_revenue": fleet.mean_revenue(totals),
-        "demand_by_hour": trip_questions.demand_by_hour(starts),
-        "demand_by_day_quarter": trip_questions.demand_by_day_quarter(starts),
-        "top_tip_dates": trip_questions.top_tip_dates(trips, zone=zone),
-        "demand_by_date": trip_questions.demand_by_date(starts),
         "cars_by_make": fleet.cars_by_make(cars),
         "trips_by_car_model": fleet.trips_by_car_model(totals, cars),
     }

@@ -76,3 +76,11 @@ def test_the_packing_stage_drops_its_inputs_and_survives_saving(spark, awkward_d
     save_model(stage, str(tmp_path / "stage"))
     assert stage.transform(ads).columns == ["ad_id", "ctr", "features"]
     assert_rows(load_model(str(tmp_path / "stage")).transform(ads), stage.transform(ads))
+
+
+def test_a_frequent_label_is_numbered_right_when_it_is_salted(spark):
+    label = F.when(F.col("id") >= 3, "hot").when(F.col("id") > 0, F.col("id").cast("string"))
+    rows = spark.range(3000).withColumn("label", label)
+    numbered = encoding.index_labels(rows, "label", "number", max_broadcast_labels=1)
+    wanted = [("hot", 0, 2997), ("1", 1, 1), ("2", 2, 1), (None, None, 1)]
+    assert_rows(numbered.groupBy("label", "number").count(), wanted)

@@ -61,3 +61,8 @@ def test_correlation_counts_nulls_as_zero_unless_told_to_skip_them(spark):
 def test_a_constant_has_no_correlation(spark):
     pairs = spark.range(0, 21, 1, 7).select(F.lit(0.1).alias("x"), F.col("id").cast("double").alias("y"))
     assert_rows(statistics.covariation(pairs, "x", "y"), [(21, None, 0.0)])
+
+
+def test_a_distance_beyond_64_bits_counts(spark):
+    rows = [{"taxi_id": 1, "trip_miles": 1e19}, {"taxi_id": 2, "trip_miles": 1e19}, {"taxi_id": 2, "trip_miles": -1e19}]
+    assert_rows(fleet.taxis_over_mileage(fleet.taxi_totals(frame(spark, TAXI_TRIPS, rows))), [(1,)])
