@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.functions.clock import LOCAL_ZONE
 from tallyline.ml import ctr
-from tallyline.plans import ctr_model, daily_retrain, incremental, intake, reports, training_sets
+from tallyline.plans import ctr_model, daily_retrain, incremental, intake, reports, species_model, training_sets
 from tallyline.queries.catalog import QUERIES, purpose_of
 from tallyline.session import open_session
 from tallyline.sources import csv_files
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS, SchemaError
 from tallyline.streaming.ads import CampaignSpend, ClickAudit, DailyLeaders, DailyStats, HourlyPlatform
 from tallyline.streaming.closed_hours import ClosedHours
+from tallyline.streaming.ingest import IngestOnce
 from tallyline.streaming.scoring import CtrScoring
 from tallyline.streaming.trips import CarModelUsage, SlidingDemand
 
@@ -34,6 +36,7 @@ _STREAMING_JOBS = {
     "click-audit": ClickAudit,
     "daily-leaders": DailyLeaders,
     "closed-hours": ClosedHours,
+    "ingest-once": IngestOnce,
     "trip-demand": SlidingDemand,
 }
 
@@ -43,6 +46,7 @@ _ARGUMENTS = {
     "name": {"help": "the query; 'list' shows them all", "choices": QUERIES, "metavar": "name"},
     "table": {"help": "the kind of table", "choices": _MERGED_TABLES},
     "job": {"help": "the streaming job", "choices": _STREAMING_JOBS},
+    "kind": {"help": "the kind of table or streaming job", "choices": _MERGED_TABLES | _STREAMING_JOBS},
     "data_dir": {"help": "folder with the tables as <name>.parquet"},
     "log": {"help": "Parquet ad log"},
     "trips": {"help": "Parquet trips"},
@@ -51,6 +55,8 @@ _ARGUMENTS = {
     "train": {"help": "Parquet training ads"},
     "test": {"help": "Parquet test ads"},
     "ads": {"help": "Parquet ads to score; they need no label"},
+    "flowers": {"help": "Parquet flower samples"},
+    "classifier": {"help": "folder of the saved species classifier"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "folder": {"help": "folder that the job keeps its output in"},
     "output": {"help": "folder to create; it must not exist"},
@@ -60,7 +66,7 @@ _ARGUMENTS = {
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files_per_batch": {"help": "most files to take in one batch", "type": int},
     "single_file": {"help": "write one file, through one task", "action": "store_true"},
-    "wide_grid": {"help": "also try the light penalties that plain ratios need", "action": "store_true"},
+    "standard_grid": {"help": "try only the 27 settings that suit rates per 100 views", "action": "store_true"},
 }
 
 
@@ -101,10 +107,10 @@ def build_training_sets(spark: SparkSession, log: str, folder: str) -> DataFrame
 
 
 def train_ctr(
-    spark: SparkSession, train: str, test: str, *, model: str = DEFAULT_MODEL_FOLDER, wide_grid: bool = False
+    spark: SparkSession, train: str, test: str, *, model: str = DEFAULT_MODEL_FOLDER, standard_grid: bool = False
 ) -> DataFrame:
     """Tune the linear click-through model, save the best and report its errors."""
-    return ctr_model.train_model(spark, train, test, model, ctr.WIDE_GRID if wide_grid else ctr.STANDARD_GRID)
+    return ctr_model.train_model(spark, train, test, model, ctr.STANDARD_GRID if standard_grid else ctr.WIDE_GRID)
 
 
 def compare_ctr(spark: SparkSession, train: str, test: str, *, model: str = DEFAULT_MODEL_FOLDER) -> DataFrame:
@@ -132,6 +138,16 @@ def retrain_ctr(spark: SparkSession, log: str, folder: str) -> DataFrame:
     return daily_retrain.retrain_daily(AD_EVENTS.read(spark, log), folder).orderBy("test_date", ascending=False)
 
 
+def train_species(spark: SparkSession, flowers: str, classifier: str) -> DataFrame:
+    """Tune the species classifier on labelled flowers, save the best and report every setting's accuracy."""
+    return species_model.train_model(spark, flowers, classifier)
+
+
+def predict_species(spark: SparkSession, classifier: str, flowers: str, output: str) -> None:
+    """Name the species of flowers with a saved classifier and write them as Parquet."""
+    species_model.predict(spark, classifier, flowers, output)
+
+
 def merge(spark: SparkSession, table: str, load: str, log: str, folder: str) -> None:
     """Merge one load of the ad log into a stored table, exactly once."""
     is_new = _MERGED_TABLES[table](spark, folder).apply(load, AD_EVENTS.read(spark, log))
@@ -151,6 +167,12 @@ def stream(
     _STREAMING_JOBS[job](spark, folder).follow(inbox, every, files_per_batch).awaitTermination()
 
 
+def read_table(spark: SparkSession, kind: str, folder: str, *, output: str | None = None) -> DataFrame | None:
+    """Show what 'merge' or 'stream' has stored so far, or write it out as plain Parquet."""
+    rows = (_MERGED_TABLES | _STREAMING_JOBS)[kind](spark, folder).read()
+    return rows.write.parquet(output) if output else rows
+
+
 def stream_car_models(
     spark: SparkSession,
     inbox: str,
@@ -159,9 +181,11 @@ def stream_car_models(
     *,
     every: str | None = None,
     files_per_batch: int | None = None,
-) -> None:
-    """Keep trips and miles per car model current from arriving trips."""
-    CarModelUsage(spark, folder, TAXI_CARS.read(spark, cars)).follow(inbox, every, files_per_batch).awaitTermination()
+) -> DataFrame:
+    """Keep trips and miles per car model current from arriving trips, and show them."""
+    job = CarModelUsage(spark, folder, TAXI_CARS.read(spark, cars))
+    job.follow(inbox, every, files_per_batch).awaitTermination()
+    return job.read().orderBy(F.desc("trips"))
 
 
 def stream_predict_ctr(
@@ -191,8 +215,11 @@ _COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
     predict_ctr,
     predict_from_log,
     retrain_ctr,
+    train_species,
+    predict_species,
     merge,
     stream,
+    read_table,
     stream_car_models,
     stream_predict_ctr,
 )

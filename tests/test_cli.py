@@ -4,12 +4,15 @@ import pandas as pd
 import pytest
 
 from tallyline.cli import main
+from tallyline.ml.models import load_model
 from tallyline.queries.catalog import QUERIES
 from tallyline.sources.tables import AD_EVENTS, TAXI_CARS, TAXI_TRIPS
 from tests.made_up import story, write
 
 
-@pytest.mark.parametrize("command", ["build-training-sets", "train-ctr", "predict-ctr", "predict-from-log"])
+@pytest.mark.parametrize(
+    "command", ["build-training-sets", "train-ctr", "predict-ctr", "predict-from-log", "train-species", "predict-species"]
+)
 def test_jobs_need_both_of_their_paths(command, capsys):
     with pytest.raises(SystemExit, match="2"):
         main([command, "only-one"])
@@ -44,16 +47,19 @@ def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
 def test_three_commands_lead_from_the_log_to_predictions(spark, sample_dir, tmp_path):
     model = ["--model", f"{tmp_path}/model"]
     main(["build-training-sets", AD_EVENTS.path_in(sample_dir), str(tmp_path)])
-    main(["train-ctr", f"{tmp_path}/train", f"{tmp_path}/test", "--wide-grid", *model])
+    main(["train-ctr", f"{tmp_path}/train", f"{tmp_path}/test", *model])
     main(["predict-ctr", f"{tmp_path}/validate", f"{tmp_path}/predictions", *model])
     lines = pd.concat(pd.read_csv(path, header=None) for path in (tmp_path / "predictions").glob("*.csv"))
     assert sorted(lines[0]) == sorted(pd.read_parquet(tmp_path / "validate").ad_id)
+    assert load_model(f"{tmp_path}/model").stages[-1].coefficients.numNonzeros() and lines[1].nunique() > 1
 
 
-def test_merged_and_streamed_tables_are_plain_parquet(spark, tmp_path):
+def test_merged_and_streamed_tables_can_be_written_out_as_plain_parquet(spark, tmp_path):
     log = write(tmp_path / "inbox" / "day.parquet", AD_EVENTS, story(1, "vvc"))
     for _ in range(2):
         main(["merge", "revenue", "day", log, f"{tmp_path}/revenue"])
         main(["stream", "campaign-spend", f"{tmp_path}/inbox", f"{tmp_path}/spend"])
-    assert list(pd.read_parquet(tmp_path / "revenue" / "current").events) == [3]
-    assert list(pd.read_parquet(tmp_path / "spend" / "current").spend) == [0.4]
+    main(["read-table", "revenue", f"{tmp_path}/revenue", "--output", f"{tmp_path}/revenue-now"])
+    main(["read-table", "campaign-spend", f"{tmp_path}/spend", "--output", f"{tmp_path}/spend-now"])
+    assert list(pd.read_parquet(tmp_path / "revenue-now").events) == [3]
+    assert list(pd.read_parquet(tmp_path / "spend-now").spend) == [0.4]
