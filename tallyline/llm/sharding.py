@@ -32,10 +32,10 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = SEED, bucket_b
     """``rows`` with their ``shard``, from 0, and their ``slot`` in it, gapless from 0."""
     if shards < 1:
         raise ValueError(f"at least one shard is needed, not {shards}")
-    records = rows.select(F.struct("*").alias("row"))
     spelled = F.col("row").cast("string")
+    records = rows.select(F.struct("*").alias("row")).withColumn("hash", F.xxhash64(spelled))
     total, size, most_copies = (
-        records.groupBy(F.xxhash64(spelled))
+        records.groupBy("hash")
         .agg(F.count("*").alias("copies"), F.sum(F.octet_length(spelled) + _RECORD_OVERHEAD).alias("bytes"))
         .agg(F.sum("copies"), F.sum("bytes"), F.max("copies"))
         .fillna(1)
@@ -44,7 +44,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = SEED, bucket_b
     buckets = max(shards, math.ceil(size / bucket_bytes))
     scattered = (
         _numbered_copies(records, most_copies)
-        .withColumn("draw", F.xxhash64(F.lit(seed), spelled, "copy"))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "hash", "copy"))
         .select(F.pmod("draw", F.lit(buckets)).alias("bucket"), F.struct("draw", "row").alias("record"))
     )
 
@@ -116,10 +116,12 @@ def _numbered_copies(records: DataFrame, most_copies: int) -> DataFrame:
     if most_copies == 1:
         return records.withColumn("copy", F.lit(0).cast("long"))
     copies, first = F.col("copies"), F.col("run") * _COPIES_PER_RUN
-    merged = records.groupBy("row").agg(F.count("*").alias("copies"))
+    # Grouping by the rows themselves would rewrite their maps and negative zeros. Two spellings tell all apart.
+    digest = F.sha2(F.concat(F.to_json("row"), F.col("row").cast("string")), 256)
+    merged = records.groupBy("hash", digest).agg(F.first("row").alias("row"), F.count("*").alias("copies"))
     runs = merged.withColumn("run", numbers_below(F.ceil(copies / _COPIES_PER_RUN)))
     if most_copies > _COPIES_PER_RUN:
-        runs = runs.repartition(F.col("row").cast("string"), "run")
+        runs = runs.repartition("hash", "run")
     return runs.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1)))
 
 
