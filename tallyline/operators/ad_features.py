@@ -54,11 +54,13 @@ def ad_features(log: DataFrame) -> DataFrame:
     return features_from_totals(ad_totals(log))
 
 
-def daily_features(daily_totals: DataFrame, seen_before: DataFrame) -> DataFrame:
+def daily_features(daily_totals: DataFrame, seen_before: DataFrame | None = None) -> DataFrame:
     """From totals per ``date``: each ad's features as they were known on that day, and that day's rate.
 
-    ``seen_before`` has the key and the first ``date`` of the ads that are older than these totals.
+    ``seen_before`` has the key and the first ``date`` of the ads that are older than these totals, if any are.
     """
-    both = daily_totals.unionByName(seen_before.withColumnRenamed("date", "first_date"), allowMissingColumns=True)
+    both = daily_totals
+    if seen_before is not None:
+        both = both.unionByName(seen_before.withColumnRenamed("date", "first_date"), allowMissingColumns=True)
     aged = both.withColumn("first_date", F.min("first_date").over(Window.partitionBy(*AD_KEY)))
     return features_from_totals(aged.where(F.col("date").isNotNull()), "date")
