@@ -11,11 +11,22 @@ from tallyline.sources import files
 from tallyline.sources.parquet import store
 
 _SALTS = 4096
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """``frame`` as a table in the shared folder: computed once, free of lineage and safe from lost executors."""
-    return store(frame, files.scratch_folder(frame.sparkSession, purpose))
+    """``frame`` as a table in the shared folder: computed once, free of lineage and safe from lost executors.
+
+    Nothing reads the shuffles behind a written table again, so Spark is told to free their files right away.
+    A job's local disk then has to hold its largest step and not the sum of all steps.
+    """
+    spark = frame.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES, "false")
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return store(frame, files.scratch_folder(spark, purpose))
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
