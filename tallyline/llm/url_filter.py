@@ -32,10 +32,14 @@ _CALIBRATION_SHARE = 0.2
 
 @dataclass(frozen=True)
 class UrlModel:
-    """For each ``context``, the log-likelihood ``ratios`` of the next symbols; and the calibrating line."""
+    """For each ``context``, the log-likelihood ``ratios`` of the next symbols; and the calibrating line.
+
+    Contexts ``seen`` more than ``rare_count`` times are broadcast. The rare ones are looked up by a shuffle.
+    """
 
     contexts: DataFrame
     order: int
+    rare_count: int
     slope: float = 1.0
     intercept: float = 0.0
 
@@ -43,22 +47,44 @@ class UrlModel:
         """``url``, its mean ``log_ratio`` and its ``block_probability``, once for each different address."""
         # Steps are grouped by a digest. By the address itself, the work would grow with the square of its length.
         different = urls.select(_url()).withColumn("digest", F.sha2("url", 256)).dropDuplicates(["digest"])
-        steps = _steps(different, self.order)
+        means = self._rated(_steps(different, self.order)).groupBy("digest").agg(F.avg("ratio").alias("log_ratio"))
+        scored = different.join(means, "digest").drop("digest")
+        return scored.withColumn("block_probability", 1 / (1 + F.exp(-self.intercept - self.slope * scored.log_ratio)))
+
+    def _rated(self, steps: DataFrame) -> DataFrame:
+        """Each step's ``digest``, and its ``ratio`` by the longest form of its context that the model has."""
+        frequent = self.contexts.where(F.col("seen") > self.rare_count).select("context", "ratios")
         for length in range(self.order + 1):
-            known = F.broadcast(self.contexts.toDF(f"context_{length}", f"ratios_{length}"))
+            known = F.broadcast(frequent.toDF(f"context_{length}", f"ratios_{length}"))
             steps = steps.join(known, F.col("context") % _BASE**length == F.col(f"context_{length}"), "left")
         longest = F.coalesce(*(f"ratios_{length}" for length in range(self.order, -1, -1)))
-        ratio = F.coalesce(F.element_at(longest, F.col("symbol")), F.lit(0.0))
-        scored = different.join(steps.groupBy("digest").agg(F.avg(ratio).alias("log_ratio")), "digest").drop("digest")
-        return scored.withColumn("block_probability", 1 / (1 + F.exp(-self.intercept - self.slope * scored.log_ratio)))
+        ratio = F.coalesce(F.element_at(longest, F.col("symbol")), F.lit(0.0)).alias("ratio")
+        if not self.rare_count:
+            return steps.select("digest", ratio)
+
+        # A form is seen at least as often as a longer one, so a rare form is longer than any frequent one.
+        settled = F.col(f"context_{self.order}").isNotNull()
+        others = steps.where(~settled).select("digest", F.struct("context", "symbol").alias("step"), ratio)
+        rare = self.contexts.where(F.col("seen") <= self.rare_count).select(F.col("context").alias("form"), "ratios")
+        found = (
+            others.select("step.*")
+            .distinct()
+            .withColumn("form", F.explode(_shorter_forms(self.order)))
+            .join(F.broadcast(frequent.select(F.col("context").alias("form"))), "form", "left_anti")
+            .join(rare.hint("merge"), "form")
+            .groupBy(F.struct("context", "symbol").alias("step"))
+            .agg(F.max_by(F.element_at("ratios", F.col("symbol")), "form").alias("rare_ratio"))
+        )
+        others = salted_lookup(others, found, "step", "digest").select("digest", F.coalesce("rare_ratio", "ratio"))
+        return steps.where(settled).select("digest", ratio).union(others)
 
 
-def fit_url_model(examples: DataFrame, order: int = 5, min_count: int = 4, max_contexts: int = 50_000) -> UrlModel:
+def fit_url_model(examples: DataFrame, order: int = 5, min_count: int = 4, max_broadcast: int = 50_000) -> UrlModel:
     """Learn from all rows of ``url`` and boolean ``blocked``: four fifths give the counts, the rest calibrate.
 
-    Contexts have up to ``order`` symbols. The model holds those seen ``min_count`` times, and of them the
-    ``max_contexts`` most frequent, which bounds its broadcast at about 400 bytes each. Others back off to their
-    shorter forms. Rows with a null ``blocked`` are skipped. Unless both kinds are held out, scores count for nothing
+    Contexts have up to ``order`` symbols. The model holds all that are seen ``min_count`` times, and others back off
+    to their shorter forms. At most ``max_broadcast`` are broadcast, at about 400 bytes each, which has no bearing on
+    the scores. Rows with a null ``blocked`` are skipped. Unless both kinds are held out, scores count for nothing
     and every address gets the smoothed share of blocked examples, one half if there are none.
     """
     if not 0 <= order <= _LONGEST_ORDER:
@@ -66,9 +92,9 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_count: int = 4, max_c
     examples = staged(examples.select(_url(), "blocked").dropna().distinct(), "url-examples")
     held_out = uniform_draw(key="url") < _CALIBRATION_SHARE
     counts = _context_counts(examples.where(~held_out), order)
-    frequent = counts.where((F.col("seen") >= min_count) | (F.col("context") == 0))
-    tree = staged(frequent.orderBy(F.desc("seen"), "context").limit(max_contexts), "url-contexts")
-    model = UrlModel(staged(_smoothed_ratios(tree, order), "url-model"), order)
+    tree = staged(counts.where((F.col("seen") >= min_count) | (F.col("context") == 0)), "url-contexts")
+    rare_count = _rare_count(tree, max_broadcast)
+    model = UrlModel(staged(_smoothed_ratios(tree, order, rare_count), "url-model"), order, rare_count)
     return _calibrated(model, examples.join(model.score(examples.where(held_out)), "url", "left"))
 
 
@@ -136,7 +162,17 @@ def _shorter_forms(order: int) -> Column:
     return F.array_distinct(F.array(*(F.col("context") % _BASE**length for length in range(order + 1))))
 
 
-def _smoothed_ratios(tree: DataFrame, order: int) -> DataFrame:
+def _rare_count(tree: DataFrame, max_broadcast: int) -> int:
+    """The lowest count that at most ``max_broadcast`` contexts exceed: 0 if all of them can be broadcast."""
+    so_far = 0
+    for seen, contexts in tree.groupBy("seen").count().orderBy(F.desc("seen")).take(max_broadcast + 1):
+        so_far += contexts
+        if so_far > max_broadcast:
+            return seen
+    return 0
+
+
+def _smoothed_ratios(tree: DataFrame, order: int, rare_count: int) -> DataFrame:
     """Witten-Bell: a context trusts its shorter form in proportion to the different symbols that follow it."""
 
     def summary(kind: str) -> Column:
@@ -152,16 +188,24 @@ def _smoothed_ratios(tree: DataFrame, order: int) -> DataFrame:
     def chances(kind: str) -> Column:
         return F.aggregate(F.col("forms")[kind], F.array_repeat(F.lit(1 / _EDGE), _EDGE), interpolate)
 
-    forms = tree.select(F.col("context").alias("form"), summary("allowed"), summary("blocked"))
+    figures = F.struct(F.col("context").alias("form"), summary("allowed"), summary("blocked"))
+    frequent = tree.where(F.col("seen") > rare_count).select(F.col("context").alias("form"), figures.alias("frequent"))
+    links = tree.select("context", "seen", F.explode(_shorter_forms(order)).alias("form"))
+    if rare_count:
+        # Nearly all contexts share the shortest forms, so links to frequent forms stay out of the shuffle by form.
+        rare = tree.where(F.col("seen") <= rare_count).select(F.col("context").alias("form"), figures.alias("rare"))
+        frequent_forms = F.broadcast(frequent.select("form"))
+        to_rare = links.join(frequent_forms, "form", "left_anti").join(rare.hint("merge"), "form")
+        links = links.join(frequent_forms, "form", "left_semi").unionByName(to_rare, allowMissingColumns=True)
+    form = F.coalesce("frequent", "rare") if rare_count else F.col("frequent")
     chains = (
-        tree.select("context", F.explode(_shorter_forms(order)).alias("form"))
-        .repartition("context")
-        .join(F.broadcast(forms), "form")
-        .groupBy("context")
-        .agg(F.sort_array(F.collect_list(F.struct("form", "allowed", "blocked"))).alias("forms"))
+        links.repartition("context")
+        .join(F.broadcast(frequent), "form", "left")
+        .groupBy("context", "seen")
+        .agg(F.sort_array(F.collect_list(form)).alias("forms"))
     )
     ratios = F.zip_with(chances("blocked"), chances("allowed"), lambda blocked, allowed: F.log(blocked / allowed))
-    return chains.select("context", ratios.alias("ratios"))
+    return chains.select("context", "seen", ratios.alias("ratios"))
 
 
 def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -57,6 +58,25 @@ def test_scores_equal_a_plain_variable_order_model_and_are_calibrated(spark):
     assert sum(row.block_probability for row in scored) == pytest.approx(sum(unseen.values()), rel=0.1)
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 40])
+def test_scores_are_the_same_however_few_contexts_are_broadcast(spark, max_broadcast):
+    chance = random.Random(2)
+    examples = table(spark, set(addresses(chance, 300)), "url string, blocked boolean")
+    unseen = table(spark, [*addresses(chance, 100), ("x://\u00c9 newsino", False), (None, False)], examples.schema.toDDL())
+    whole, split = url_filter.fit_url_model(examples), url_filter.fit_url_model(examples, max_broadcast=max_broadcast)
+    assert split.contexts.where(F.col("seen") > split.rare_count).count() <= max_broadcast < split.contexts.count()
+    assert_rows(split.score(unseen), whole.score(unseen).collect())
+
+
+def test_a_large_model_keeps_every_context_that_is_seen_often_enough(spark):
+    chance = random.Random(3)
+    rows = [("".join(chance.choices(string.ascii_lowercase, k=100)), number % 2 == 0) for number in range(300)]
+    examples = table(spark, rows, "url string, blocked boolean")
+    counted = examples.where(uniform_draw(key="url") >= 0.2).collect()
+    wanted = {context[start:] for url, _ in counted for context, _ in steps(url, 5) for start in range(6)}
+    assert url_filter.fit_url_model(examples, min_count=1).contexts.count() == len(wanted) > 50_000
+
+
 def test_rules_fit_hosts_and_paths_and_the_longest_wins(spark):
     cases = [
         ("https://A.Example.NET/en/x?q=/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
