@@ -20,13 +20,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tallyline.functions.sampling import uniform_draw
-from tallyline.llm.frames import shuffle_partitions, staged
+from tallyline.llm.frames import staged
 from tallyline.llm.label_model import LabelModel, fit_label_model, logistic
 from tallyline.llm.shingles import scrambled, shingle_hashes
 from tallyline.llm.voters import (
@@ -39,7 +39,6 @@ from tallyline.llm.voters import (
     term_hits,
 )
 from tallyline.llm.words import as_lists, count_pairs, over_texts, plain, slices, split_words
-from tallyline.session import persisted
 
 THRESHOLD = 0.5
 
@@ -54,7 +53,7 @@ class Features:
     """A count for each of ``terms``, two for the ``pooled`` terms together, and the text's length.
 
     The pooled counts are of all words that fit, and of the different ones beyond the first. They lend weight to
-    lexicon terms that are too rare in the sample to earn their own.
+    lexicon terms that are too rare in the corpus to earn their own.
     """
 
     terms: Sequence[str]
@@ -110,32 +109,34 @@ def fit_toxicity(
     lexicons: Mapping[str, Sequence[str]] = ENGLISH_LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_labelled: int = 20_000,
-    max_unlabelled: int = 20_000,
     max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and from ``labels`` (``doc_id``, ``toxic``) of some of them.
 
-    Votes are counted over all documents. Lexicons are learned from a seeded sample of at most ``max_labelled``
-    labelled documents. The classifier is fitted on those and at most ``max_unlabelled`` more, drawn without regard
-    to labels. Each of the two learns at most ``max_terms`` terms.
+    Lexicons are learned from a seeded sample of at most ``max_labelled`` labelled documents. Votes are counted over
+    all documents. The classifier's terms and weights are learned from all documents too, with near copies counting
+    once. The lexicons and the classifier each learn at most ``max_terms`` terms.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    ids = docs.select("doc_id").dropna().distinct()
-    anchors = staged(_sample(known.join(ids, "doc_id"), max_labelled), "toxicity-labels")
-    sample = _training_sample(docs, anchors.join(_sample(ids, max_unlabelled), "doc_id", "full"))
-    labelled = sample.where(F.col("toxic").isNotNull())
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
+    originals = _originals(rows, known)
+    anchors = staged(_sample(originals.where(F.col("toxic").isNotNull()), max_labelled), "toxicity-labels")
+    labelled = rows.join(F.broadcast(anchors.select("key", "toxic")), "key").dropDuplicates(["key"])
+    labelled = labelled.select(F.make_valid_utf8("text").alias("text"), "toxic")
 
     voters = Voters({**lexicons, **learned_lexicons(labelled, max_terms)}, patterns)
-    label_model = _fit_to_votes(docs, labelled.select("doc_id", "toxic"), voters)
+    ballots = staged(rows.select("key", over_texts(voters.ballots, "int").alias("ballot")), "toxicity-ballots")
+    label_model = _fit_to_votes(ballots, anchors.select("key", "toxic"), voters)
 
-    def posteriors(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.ballots(texts).to_numpy()))
+    def posteriors(cast: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(cast.to_numpy()))
 
-    posterior = F.coalesce(F.col("toxic").cast("double"), over_texts(posteriors, "double"))
-    with persisted(sample.select("text", posterior.alias("toxic"))) as examples:
-        leaning = associated_terms(examples, least_odds=8, least_evidence=0.8, limit=max_terms)
-        features = Features(sorted({*voters.terms, *(found.term for found in leaning)}), voters.terms)
-        return ToxicityModel(voters, label_model, features, *_fit_classifier(examples, features))
+    posterior = F.coalesce(F.col("toxic").cast("double"), F.arrow_udf(posteriors, "double")("ballot"))
+    beliefs = originals.join(ballots.distinct(), "key").select("key", "repeated", posterior.alias("toxic"))
+    examples = _with_texts(staged(beliefs, "toxicity-posteriors"), rows)
+    leaning = associated_terms(examples, least_odds=8, least_evidence=0.8, limit=max_terms)
+    features = Features(sorted({*voters.terms, *(found.term for found in leaning)}), voters.terms)
+    return ToxicityModel(voters, label_model, features, *_fit_classifier(examples, features))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -144,11 +145,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(uniform_draw(key="doc_id"), "doc_id").limit(size)
+    return rows.orderBy(uniform_draw(key="doc_id"), "doc_id", "key").limit(size)
 
 
-def _training_sample(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The chosen documents, with one example for each family of near copies, a labelled one if possible.
+def _originals(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """One document of each family of near copies, labelled if possible: ``key``, ``doc_id``, ``toxic``, ``repeated``.
 
     Otherwise every word of a much copied toxic page would look toxic. Families are told by bands of MinHashes.
     """
@@ -162,24 +163,25 @@ def _training_sample(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         paired = (scrambled(smallest[::2]) + smallest[1::2]).view(np.int64)
         return as_lists(paired.T.ravel(), np.full(len(texts), _FAMILY_BANDS))
 
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .repartition(shuffle_partitions(docs), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.make_valid_utf8(F.max("text")).alias("text"))
-    )
-    rank = F.struct(F.col("toxic").isNull().alias("unlabelled"), "doc_id")
-    banded = rows.select(rank.alias("rank"), F.explode(over_texts(bands, "array<long>")).alias("band"))
-    with_first = banded.withColumn("first", F.min("rank").over(Window.partitionBy("band")))
-    copies = with_first.where(F.col("rank") != F.col("first")).select("rank.doc_id")
-    return staged(rows.join(F.broadcast(copies), "doc_id", "left_anti"), "toxicity-sample")
-
-
-def _fit_to_votes(docs: DataFrame, anchors: DataFrame, voters: Voters) -> LabelModel:
+    signed = rows.select("key", "doc_id", over_texts(bands, "array<long>").alias("bands"))
+    different = signed.groupBy(signed.columns).agg((F.count("*") > 1).alias("repeated")).join(known, "doc_id", "left")
+    rank = F.struct(F.col("toxic").isNull().alias("unlabelled"), "doc_id", "key", "toxic", "repeated")
+    banded = different.select(rank.alias("rank"), F.posexplode("bands").alias("place", "band"))
+    firsts = banded.groupBy("place", "band").agg(F.min("rank").alias("rank"))
+    first_in_all = firsts.groupBy("rank").count().where(F.col("count") == _FAMILY_BANDS)
+    return staged(first_in_all.select("rank.*").drop("unlabelled"), "toxicity-originals")
+
+
+def _with_texts(beliefs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` once for each of ``beliefs``. Only repeated rows need a shuffle to be made distinct."""
+    single, repeated = (rows.join(beliefs.where(F.col("repeated") == kind), "key") for kind in (False, True))
+    once = staged(repeated.dropDuplicates(["key"]).select("text", "toxic"), "toxicity-repeats")
+    return single.select("text", "toxic").union(once).withColumn("text", F.make_valid_utf8("text"))
+
+
+def _fit_to_votes(ballots: DataFrame, anchors: DataFrame, voters: Voters) -> LabelModel:
     """There are at most three tallies for each combination of votes, and the voters are few."""
-    ballots = docs.select("doc_id", over_texts(voters.ballots, "int").alias("ballot"))
-    tallies = ballots.join(F.broadcast(anchors), "doc_id", "left").groupBy("ballot", "toxic").count()
+    tallies = ballots.join(F.broadcast(anchors), "key", "left").groupBy("ballot", "toxic").count()
     rows = np.array(tallies.collect(), dtype=float).reshape(-1, 3)
     cast, labels, counts = rows[np.lexsort(rows.T)].T
     return fit_label_model(cast, counts, labels, len(voters.names))

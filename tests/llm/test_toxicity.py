@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyline.functions.sampling import uniform_draw
 from tallyline.llm import queries, toxicity
 from tallyline.llm.label_model import fit_label_model
 from tallyline.llm.tables import LABELS
@@ -75,6 +76,19 @@ def test_the_given_voters_teach_the_classifier_without_any_labels(spark):
     assert rude > 0.5 > plain and hinted > plain
 
 
+def test_a_word_is_learned_from_a_few_unlabelled_documents_that_a_sample_would_miss(spark):
+    chance, insults, size = random.Random(4), ["you idiot", "pathetic", "scum", "shut up", "stupid"], 20_200
+    drawn = spark.range(size).toDF("doc_id").orderBy(uniform_draw(key="doc_id"), "doc_id").collect()
+    texts = [prose(chance, 8) for _ in range(size - 100)]
+    texts += [" ".join([prose(chance, 8), *chance.sample(insults, 3), "blorft"]) for _ in range(100)]
+    rows = [(row.doc_id, text) for row, text in zip(drawn, texts)]
+    repeats = [(size, "you idiot, pathetic scum with a teapot")] * 100
+    model = toxicity.fit_toxicity(table(spark, [*rows, *repeats]), table(spark, [], LABELLED))
+    assert "blorft" in model.features.terms and "teapot" not in model.features.terms
+    plain, hinted = scores(spark, model, ["a plain text", "a blorft text"])
+    assert hinted > 10 * plain
+
+
 def test_an_empty_table_gives_a_model_that_rejects_nothing(spark):
     model = toxicity.fit_toxicity(table(spark, []), table(spark, [], LABELLED))
     assert scores(spark, model, ["anything"]) == [0.0] and scores(spark, model, []) == []
