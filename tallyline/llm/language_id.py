@@ -47,7 +47,15 @@ _DECLARED = (
     r"(?i)<(?:html\b[^<>]*?[\s:]lang|meta\b[^<>]*?content-language[^<>]*?\scontent)"
     r"""\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 )
-_NOT_PROSE = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|[a-z/!?][^<>]*+>)|&#?\w++;"
+_NAME_END = r"(?=[\s/>])"
+_COMMENT = r"!--.*?(?:-->|\z)"
+_CODE = rf"(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^<>]*+>|\z)"
+# The search for an aside's end stops at the next tag of its name, so an unclosed one can't take a later one's end
+# and many unclosed ones don't each cost a scan of the page. Closed ones directly inside it are stepped over.
+_INSIDE = rf"[^<]++|<(?!/?\2{_NAME_END})"
+_CLOSING = rf"</\2{_NAME_END}[^<>]*+>"
+_ASIDE = rf"(nav|aside|footer){_NAME_END}(?:{_INSIDE}|<\2(?:{_INSIDE})*+{_CLOSING})*+{_CLOSING}"
+_NOT_PROSE = rf"(?is)<(?:{_COMMENT}|{_CODE}|{_ASIDE}|[a-z/!?][^<>]*+>)|&#?\w++;"
 _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]*+)"
 
 
@@ -94,7 +102,8 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     styles, menus and footers. Missing evidence is neutral: a null or wordless page has no ``text_language`` and is
     named by the rest, a declared language that the model doesn't know says nothing, and a page without a host
     gets the crawl's prior. Ties go to the first language by name, and a model without languages names none.
-    Repeated rows all count and each get their result. Other columns are not read.
+    Repeated rows all count and each get their result. Other columns are not read. A menu or footer that is never
+    closed is read as prose.
     """
     declared = F.nullif(F.lower(F.regexp_extract("html", _DECLARED, 1)), F.lit(""))
     host = F.regexp_replace(host_of("url"), r"^.*@|\.?(:\d*)?$", "")

@@ -51,6 +51,23 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     assert named == {(at, *case[2:]) for at, case in enumerate(cases)}
 
 
+def test_prose_after_custom_elements_and_unclosed_menus_is_read(spark, model):
+    chance = random.Random(3)
+    text, noise = f"<p>{prose(chance, 30, LETTERS['de'])}</p>", prose(chance, 300, LETTERS["en"])
+    pages = [
+        *(f"<{name}-bar>the</{name}-bar>{text}" for name in ("nav", "aside", "footer", "script", "style")),
+        *(f"<{tag}>the{text}" for tag in ("nav", "aside class=x", "FOOTER", "nav/")),
+        f"<nav>the{text}<nav>{noise}</nav>",
+        f"<nav>{noise}<nav>{noise}</nav>{noise}</NAV >{text}",
+        f"<footer>{'<a>the way</a>' * 20_000}</footer>{text}",
+        "<nav>" * 50_000 + text,
+        *(f"{text}{opening}{noise}" for opening in ("<script>", "<style media=all>", "<!--")),
+    ]
+    rows = [(at, None, f"<body>they{page}") for at, page in enumerate(pages)]
+    found = language_id.identify_languages(table(spark, rows, PAGE), model)
+    assert_rows(found.select("page_id", "text_language"), [(at, "de") for at in range(len(pages))])
+
+
 def test_a_tie_goes_to_the_first_language_and_no_pages_give_no_rows(spark, model):
     found = language_id.identify_languages(table(spark, [(1, None, None)], PAGE), model)
     assert_rows(found, [(1, "de", 1 / 3, None, None, "")])
