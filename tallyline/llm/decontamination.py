@@ -2,7 +2,8 @@
 
 Tokens are the runs of letters and digits, in lower case. A mask such as ``##-###`` hashes the tokens at its
 ``#`` and ignores those at its ``-``. Each mask is laid on every position of every text. Where a document and a
-benchmark item have the same hash, the tokens around the hit are compared.
+benchmark item have the same hash, the tokens around the hit are compared. An item too short for any mask is
+found by the hash of all its tokens.
 
 Whole texts of any length count. Null and empty texts overlap nothing, and neither does an empty benchmark. Rows
 are told apart by id and text together, so null and repeated ids are judged by their own text.
@@ -11,6 +12,7 @@ are told apart by id and text together, so null and repeated ids are judged by t
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -29,20 +31,18 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 class OverlapRule:
     """Texts overlap where ``window`` aligned tokens agree but for ``substitutions``.
 
-    A place beyond a text's end counts as a substitution. An item too short for that must occur whole, and one
-    under ``shortest_item`` tokens is no evidence of a leak and is ignored. The masks must be lossless: wherever
-    the substitutions fall, one of them has to fit into the window without touching any.
+    A place beyond a text's end counts as a substitution. An item too short for that must occur whole, even if it
+    is a single token. The masks must be lossless: wherever the substitutions fall, one of them has to fit into the
+    window without touching any.
     """
 
     window: int = 13
     substitutions: int = 3
     masks: tuple[str, ...] = ("####-#", "##-###", "##-#----##")
-    shortest_item: int = 8
 
     def __post_init__(self) -> None:
-        spans = [len(mask) for mask in self.masks]
-        if min(spans) > self.shortest_item or max(spans) > self.window or any(mask[0] != "#" for mask in self.masks):
-            raise ValueError("masks must start with # and fit the window, and one must fit the shortest item")
+        if any(len(mask) > self.window or mask[0] != "#" for mask in self.masks):
+            raise ValueError("masks must start with # and fit the window")
         placements = [
             {start + place for place in places} for places in self.places for start in range(self.window - places[-1])
         ]
@@ -108,14 +108,14 @@ def _identity() -> Column:
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, block_tokens: int) -> DataFrame:
     items = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", _tokens(rule, padding=1))
     items = items.withColumn("length", F.size("tokens") - 2 * rule.window)
-    items = staged(items.where(F.col("length") >= rule.shortest_item).distinct(), "benchmark-tokens")
-    blocks = math.ceil((items.agg(F.sum("length")).first()[0] or 1) / block_tokens)
-
-    doc_seeds = _seeds(docs.select(_identity(), _tokens(rule, padding=0)), rule)
-    found = [
-        staged(_verified(_hits(doc_seeds, items.where(F.pmod("item", F.lit(blocks)) == block), rule), rule), "overlaps")
-        for block in range(blocks)
-    ]
+    items = staged(items.where(F.col("length") > 0).distinct(), "benchmark-tokens")
+    unmasked = F.when(F.col("length") < min(map(len, rule.masks)), F.col("length"))
+    tokens, short_lengths = items.agg(F.sum("length"), F.sort_array(F.collect_set(unmasked))).first()
+    blocks = math.ceil((tokens or 1) / block_tokens)
+
+    texts = docs.select(_identity(), _tokens(rule, padding=0))
+    parts = (items.where(F.pmod("item", F.lit(blocks)) == block) for block in range(blocks))
+    found = [staged(_verified(_hits(texts, part, rule, short_lengths), rule), "overlaps") for part in parts]
     return reduce(lambda earlier, block: earlier.union(block), found)
 
 
@@ -126,19 +126,23 @@ def _tokens(rule: OverlapRule, padding: int) -> Column:
     return F.concat(margin, hashes, margin).alias("tokens")
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _seed(kind: int, places: Sequence[int]) -> Column:
+    return F.xxhash64(F.lit(kind), *(F.get("tokens", F.col("at") + place) for place in places))
+
+
+def _seeds(texts: DataFrame, rule: OverlapRule, runs: Sequence[Column]) -> DataFrame:
     last = F.greatest(F.size("tokens") - rule.window - 1, F.lit(rule.window))
-    seeds = [
-        F.xxhash64(F.lit(mask), *(F.get("tokens", F.col("at") + place) for place in places))
-        for mask, places in enumerate(rule.places)
-    ]
+    seeds = [_seed(mask, places) for mask, places in enumerate(rule.places)]
     positions = texts.withColumn("at", F.explode(F.sequence(F.lit(rule.window), last)))
-    return positions.withColumn("seed", F.explode(F.array(*seeds)))
+    return positions.withColumn("seed", F.explode(F.array(*seeds, *runs)))
 
 
-def _hits(doc_seeds: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+def _hits(texts: DataFrame, items: DataFrame, rule: OverlapRule, short_lengths: Sequence[int]) -> DataFrame:
     """Equal seeds, with both texts' tokens from a window before the hit to a window after it."""
-    item_seeds = _seeds(items, rule).select("seed", "item", F.col("at").alias("item_at"))
+    runs = {length: _seed(-length, range(length)) for length in short_lengths}
+    whole = [F.when(F.col("length") == length, run) for length, run in runs.items()]
+    doc_seeds = _seeds(texts, rule, list(runs.values()))
+    item_seeds = _seeds(items, rule, whole).select("seed", "item", F.col("at").alias("item_at"))
     hits = doc_seeds.join(F.broadcast(item_seeds), "seed").join(
         F.broadcast(items.withColumnRenamed("tokens", "item_tokens")), "item"
     )

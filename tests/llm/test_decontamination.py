@@ -19,7 +19,7 @@ def all_overlaps(docs, items):
         for item_id, passage in items:
             ours, theirs = (re.findall(r"[^\W_]+", each.lower()) for each in (text, passage))
             needed = min(10, len(theirs))
-            for shift in range(-len(theirs), len(ours)) if len(theirs) >= 8 else ():
+            for shift in range(-len(theirs), len(ours)):
                 agree = [at for at, word in enumerate(ours) if 0 <= at - shift < len(theirs) and word == theirs[at - shift]]
                 windows = [(first, last) for first, last in zip(agree, agree[needed - 1 :]) if last - first < 13]
                 if windows:
@@ -41,6 +41,17 @@ def test_overlaps_equal_brute_force_in_one_block_or_several(spark, block_tokens)
     assert 80 < len(wanted) < 250
 
 
+def test_short_items_are_found_where_they_are_quoted_whole(spark):
+    items = [(size, " ".join(f"s{size}w{at}" for at in range(size))) for size in range(1, 8)]
+    settings = ["{}", "before {}", "{} after", "before: {}! after"]
+    quoting = [(size, setting.format(text.upper())) for size, text in items for setting in settings]
+    clean = [(-size, text.replace(f"w{at}", "x")) for size, text in items for at in range(size)]
+    docs, benchmark = table(spark, [*quoting, *clean]), table(spark, [*items, (8, "?!")], ITEMS)
+    wanted = [*((size, True, 1, size, size) for size, _ in quoting), *((at, False, 0, None, 0) for at, _ in clean)]
+    assert_rows(decontamination.flag_contaminated(docs, benchmark), wanted)
+    assert_rows(decontamination.drop_contaminated(docs, benchmark), clean)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=("#####",))
