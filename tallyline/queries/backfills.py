@@ -98,12 +98,13 @@ FROM {counts_per("date, ad_id")} QUALIFY rank <= 10
 def stream_ads_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per ad, as published, still open or set aside for being late.
 
-    What is late depends on the order of arrival, which stored files don't keep. So the job takes the log where it
-    lies, in three batches by reporting day.
+    What is late depends on the order of arrival, which stored files don't keep. So the log is delivered to an inbox
+    in three loads by reporting day, and the stream resumes from its checkpoint for each.
     """
-    job = ClosedHours(spark, scratch_folder(spark, "closed-hours"))
-    for number, events in enumerate(date_loads(AD_EVENTS.load(spark, data_dir)).values()):
-        job.take_batch(events, number)
+    inbox, job = scratch_folder(spark, "inbox"), ClosedHours(spark, scratch_folder(spark, "closed-hours"))
+    for events in date_loads(AD_EVENTS.load(spark, data_dir)).values():
+        events.write.parquet(inbox, mode="append")
+        job.follow(inbox).awaitTermination()
     return job.read()
 
 

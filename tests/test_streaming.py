@@ -179,6 +179,13 @@ def test_hours_count_once_after_a_stop_between_a_batchs_writes_and_its_progress(
     assert_rows(hours.select("hour_start", "status", "events"), [(NOON, "published", 1), (NOON + 2 * HOUR, "open", 2)])
 
 
+def test_the_closed_hours_query_streams_each_load_from_one_checkpoint(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfills, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    hours = backfills.stream_ads_closed_hours(spark, awkward_dir)
+    assert sorted(path.name for path in tmp_path.glob("closed-hours/checkpoint/commits/[0-9]")) == ["0", "1", "2"]
+    assert_matches_sql(hours, backfills.STREAM_ADS_CLOSED_HOURS_SQL, awkward_dir)
+
+
 def test_a_file_dated_a_month_back_still_counts_once(spark, feed, tmp_path):
     job, month_ago = CampaignSpend(spark, feed.folder), time.time() - timedelta(30).total_seconds()
     feed.deliver(job, AD_EVENTS, [event()])
