@@ -45,7 +45,8 @@ THRESHOLD = 0.5
 _PIVOT_WORDS = 400
 _PENALTY = 0.3
 _FAMILY_BANDS = 4
-_TRAINING_ROWS = T.StructType([T.StructField("features", VectorUDT()), T.StructField("toxic", T.DoubleType())])
+_CORPUS_PARTS = 4
+_FEATURE_ROWS = T.StructType([T.StructField("key", T.LongType()), T.StructField("features", VectorUDT())])
 
 
 @dataclass(frozen=True)
@@ -132,11 +133,11 @@ def fit_toxicity(
         return pa.array(label_model.posterior(cast.to_numpy()))
 
     posterior = F.coalesce(F.col("toxic").cast("double"), F.arrow_udf(posteriors, "double")("ballot"))
-    beliefs = originals.join(ballots.distinct(), "key").select("key", "repeated", posterior.alias("toxic"))
-    examples = _with_texts(staged(beliefs, "toxicity-posteriors"), rows)
-    leaning = associated_terms(examples, least_odds=8, least_evidence=0.8, limit=max_terms)
+    beliefs = originals.join(ballots.distinct(), "key").select("key", posterior.alias("toxic"))
+    beliefs = staged(beliefs, "toxicity-posteriors")
+    leaning = associated_terms(_texts_in_parts(rows, beliefs), least_odds=8, least_evidence=0.8, limit=max_terms)
     features = Features(sorted({*voters.terms, *(found.term for found in leaning)}), voters.terms)
-    return ToxicityModel(voters, label_model, features, *_fit_classifier(examples, features))
+    return ToxicityModel(voters, label_model, features, *_fit_classifier(rows, beliefs, features))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -149,7 +150,7 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _originals(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """One document of each family of near copies, labelled if possible: ``key``, ``doc_id``, ``toxic``, ``repeated``.
+    """One document of each family of near copies, labelled if possible: ``key``, ``doc_id`` and ``toxic``.
 
     Otherwise every word of a much copied toxic page would look toxic. Families are told by bands of MinHashes.
     """
@@ -157,26 +158,31 @@ def _originals(rows: DataFrame, known: DataFrame) -> DataFrame:
     def bands(texts: pa.Array) -> pa.Array:
         owners, hashes = shingle_hashes(texts, width=5)
         smallest = np.full((2 * _FAMILY_BANDS, len(texts)), np.iinfo(np.uint64).max)
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
         for minima in smallest:
             hashes = scrambled(hashes)
-            np.minimum.at(minima, owners, hashes)
+            minima[owners[starts]] = np.minimum.reduceat(hashes, starts)
         paired = (scrambled(smallest[::2]) + smallest[1::2]).view(np.int64)
         return as_lists(paired.T.ravel(), np.full(len(texts), _FAMILY_BANDS))
 
     signed = rows.select("key", "doc_id", over_texts(bands, "array<long>").alias("bands"))
-    different = signed.groupBy(signed.columns).agg((F.count("*") > 1).alias("repeated")).join(known, "doc_id", "left")
-    rank = F.struct(F.col("toxic").isNull().alias("unlabelled"), "doc_id", "key", "toxic", "repeated")
+    different = signed.distinct().join(known, "doc_id", "left")
+    rank = F.struct(F.col("toxic").isNull().alias("unlabelled"), "doc_id", "key", "toxic")
     banded = different.select(rank.alias("rank"), F.posexplode("bands").alias("place", "band"))
     firsts = banded.groupBy("place", "band").agg(F.min("rank").alias("rank"))
     first_in_all = firsts.groupBy("rank").count().where(F.col("count") == _FAMILY_BANDS)
     return staged(first_in_all.select("rank.*").drop("unlabelled"), "toxicity-originals")
 
 
-def _with_texts(beliefs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` once for each of ``beliefs``. Only repeated rows need a shuffle to be made distinct."""
-    single, repeated = (rows.join(beliefs.where(F.col("repeated") == kind), "key") for kind in (False, True))
-    once = staged(repeated.dropDuplicates(["key"]).select("text", "toxic"), "toxicity-repeats")
-    return single.select("text", "toxic").union(once).withColumn("text", F.make_valid_utf8("text"))
+def _with_beliefs(rows: DataFrame, beliefs: DataFrame) -> DataFrame:
+    """One of ``rows`` for each of ``beliefs``. The same shuffle serves to drop repeats and to join."""
+    return rows.dropDuplicates(["key"]).join(beliefs, "key")
+
+
+def _texts_in_parts(rows: DataFrame, beliefs: DataFrame) -> list[DataFrame]:
+    """``text`` and ``toxic`` for all of ``beliefs``, in disjoint parts, so that no shuffle holds the whole corpus."""
+    texts = rows.select("key", F.make_valid_utf8("text").alias("text"))
+    return [_with_beliefs(texts.where(F.pmod("key", _CORPUS_PARTS) == part), beliefs) for part in range(_CORPUS_PARTS)]
 
 
 def _fit_to_votes(ballots: DataFrame, anchors: DataFrame, voters: Voters) -> LabelModel:
@@ -187,8 +193,11 @@ def _fit_to_votes(ballots: DataFrame, anchors: DataFrame, voters: Voters) -> Lab
     return fit_label_model(cast, counts, labels, len(voters.names))
 
 
-def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: a text is a toxic and a clean example, weighted by its posterior."""
+def _fit_classifier(docs: DataFrame, beliefs: DataFrame, features: Features) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels: a text is a toxic and a clean example, weighted by its posterior.
+
+    Features are taken where the texts are read, so only sparse vectors are shuffled to meet the posteriors.
+    """
     vector_type = to_arrow_type(VectorUDT.sqlType())
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,9 +211,10 @@ def _fit_classifier(examples: DataFrame, features: Features) -> tuple[np.ndarray
                 as_lists(values, lengths),
             ]
             packed = pa.StructArray.from_arrays(sparse, [field.name for field in vector_type])
-            yield pa.record_batch({"features": packed.cast(vector_type), "toxic": rows["toxic"]})
+            yield pa.record_batch({"key": rows["key"], "features": packed.cast(vector_type)})
 
-    both = examples.mapInArrow(vectors, _TRAINING_ROWS).withColumn("label", F.explode(F.lit([0.0, 1.0])))
+    described = docs.select("key", F.make_valid_utf8("text").alias("text")).mapInArrow(vectors, _FEATURE_ROWS)
+    both = _with_beliefs(described, beliefs).drop("key").withColumn("label", F.explode(F.lit([0.0, 1.0])))
     weighted = both.withColumn("weight", 1 - F.abs(F.col("label") - F.col("toxic")))
     training = staged(weighted.hint("rebalance"), "toxicity-features")
     texts = training.count() // 2

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -106,16 +107,19 @@ def term_hits(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarra
     return places[np.nonzero(found >= 0)[0]], found[found >= 0]
 
 
-def associated_terms(examples: DataFrame, least_odds: float, least_evidence: float, limit: int) -> list[Association]:
+def associated_terms(
+    parts: Sequence[DataFrame], least_odds: float, least_evidence: float, limit: int
+) -> list[Association]:
     """The ``limit`` terms with most evidence of leaning to toxic, from rows of ``text`` and ``toxic`` in 0 to 1.
 
     Evidence is the log-likelihood ratio against the overall toxic share, divided by the log of the number of
     terms tried. A text counts for a term at most twice, so that one long text can't make a lexicon.
+
+    The ``parts`` are counted one after the other, so local disk holds the shuffles of only one at a time. Terms
+    are judged by their counts over all parts together.
     """
-    counts = examples.select("text", F.col("toxic").cast("double")).mapInArrow(
-        _count_terms, "term string, toxic double, clean double"
-    )
-    counts = staged(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
+    counted = [_term_counts(part) for part in parts]
+    counts = counted[0] if len(counted) == 1 else _summed(reduce(DataFrame.unionByName, counted))
     tried, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -137,7 +141,7 @@ def associated_terms(examples: DataFrame, least_odds: float, least_evidence: flo
 def learned_lexicons(examples: DataFrame, limit: int) -> dict[str, list[str]]:
     """Sure and likely words and stems, in any language, from rows of ``text`` and ``toxic``."""
     lexicons = {f"{grade}_{kind}": [] for grade in ("sure", "likely") for kind in ("words", "stems")}
-    for term, odds, evidence in associated_terms(examples, least_odds=40, least_evidence=0.75, limit=limit):
+    for term, odds, evidence in associated_terms([examples], least_odds=40, least_evidence=0.75, limit=limit):
         grade = "sure" if odds >= 60 and evidence >= 1.2 else "likely"
         lexicons[f"{grade}_{'stems' if term.endswith('*') else 'words'}"].append(term)
     return lexicons
@@ -152,16 +156,27 @@ def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
+def _term_counts(examples: DataFrame) -> DataFrame:
+    weighted = examples.select("text", F.col("toxic").cast("double"))
+    return _summed(weighted.mapInArrow(_count_terms, "term string, toxic double, clean double"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return staged(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in (batch[part] for batch in batches for part in slices(batch["text"])):
         words, toxic = split_words(plain(examples["text"])), examples["toxic"].to_numpy()
         texts, codes, _ = count_pairs(words.owners, words.codes)
         for form in _forms(words.vocabulary):
-            terms = form.dictionary_encode(null_encoding="encode")
-            owners, found, variants = count_pairs(texts, terms.indices.to_numpy()[codes])
+            terms = form.dictionary_encode()
+            numbers = terms.indices.fill_null(-1).to_numpy()[codes]
+            present = np.flatnonzero(numbers >= 0)
+            owners, found, variants = count_pairs(texts[present], numbers[present])
             weights = np.minimum(variants, _MOST_PER_TEXT)
             totals = {
                 name: np.bincount(found, weights * shares[owners], len(terms.dictionary)).astype(float)
                 for name, shares in {"toxic": toxic, "clean": 1 - toxic}.items()
             }
-            yield pa.record_batch({"term": terms.dictionary, **totals}).drop_null()
+            yield pa.record_batch({"term": terms.dictionary, **totals})

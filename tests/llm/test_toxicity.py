@@ -10,11 +10,14 @@ import numpy as np
 import pytest
 
 from tallyline.functions.sampling import uniform_draw
-from tallyline.llm import queries, toxicity
+from tallyline.llm import frames, queries, toxicity
 from tallyline.llm.label_model import fit_label_model
 from tallyline.llm.tables import LABELS
+from tallyline.llm.voters import associated_terms
+from tallyline.sources.parquet import store
 from tests.comparing import assert_rows
 from tests.llm.made_up import cluttered, prose, table, with_clutter, words
+from tests.llm.test_frames import shuffle_files
 
 LABELLED = "doc_id long, toxic int"
 
@@ -89,6 +92,35 @@ def test_a_word_is_learned_from_a_few_unlabelled_documents_that_a_sample_would_m
     assert hinted > 10 * plain
 
 
+def test_no_step_of_a_fit_shuffles_half_of_the_corpus(spark, monkeypatch):
+    chance, session, shuffled = random.Random(5), spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def store_and_measure(frame, folder):
+        session.conf.set(frames._FREE_SHUFFLE_FILES, "false")
+        earlier = shuffle_files(spark)
+        stored = store(frame, folder)
+        shuffled.append(sum(map(os.path.getsize, shuffle_files(spark) - earlier)))
+        return stored
+
+    monkeypatch.setattr(frames, "store", store_and_measure)
+    vocabulary = words(chance, 200)
+    texts = (" ".join(chance.choices(vocabulary, k=2000)) for _ in range(400))
+    docs = frames.staged(table(session, enumerate(texts)).repartition(4, "doc_id"), "corpus")
+    toxicity.fit_toxicity(docs, table(session, [], LABELLED))
+    whole_corpus, *steps = shuffled
+    assert 0 < max(steps) < whole_corpus / 2
+
+
+def test_terms_counted_in_parts_lean_as_they_do_counted_at_once(spark):
+    chance = random.Random(6)
+    rows = [(prose(chance, 10), 0.0) for _ in range(300)] + [(f"{prose(chance, 10)} blorft", 0.75) for _ in range(6)]
+    parts = [table(spark, part, "text string, toxic double") for part in (rows, rows[::3], rows[1::3], rows[2::3], [])]
+    at_once, in_parts = (associated_terms(some, 8, 1.0, 100) for some in (parts[:1], parts[1:]))
+    assert in_parts == at_once and "blorft" in {found.term for found in in_parts}
+    assert not associated_terms(parts[1:2], 8, 1.0, 100)
+
+
 def test_an_empty_table_gives_a_model_that_rejects_nothing(spark):
     model = toxicity.fit_toxicity(table(spark, []), table(spark, [], LABELLED))
     assert scores(spark, model, ["anything"]) == [0.0] and scores(spark, model, []) == []
