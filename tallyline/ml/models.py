@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import nullcontext
+from itertools import takewhile
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,8 @@ CLASS_NUMBER = "class_number"
 MAX_CLASSES = 10_000
 
 _PARTS_OF_A_SAVED_MODEL = frozenset({"metadata", "stages"})
+_MOST_FITS_AT_ONCE = 8
+_PARTITIONS_PER_CORE = 4
 
 
 def fit_pipeline(frame: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
@@ -49,7 +54,10 @@ def fit_each(
 
     prepared = PipelineModel(before).transform(rows).drop(*features)
     with persisted(prepared) if len(learners) > 1 else nullcontext():
-        fitted = in_parallel(rows.sparkSession, lambda learner: learner.copy().setLabelCol(label).fit(prepared), learners)
+        threads = _fits_at_once(prepared) if len(learners) > 1 else 1
+        fitted = in_parallel(
+            rows.sparkSession, lambda learner: learner.copy().setLabelCol(label).fit(prepared), learners, threads
+        )
     if numbering:
         # Unseen labels are let through only from now on: during the fit this would add a class without rows.
         numbering.setHandleInvalid("keep")
@@ -65,13 +73,19 @@ def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
 
 
 def side_by_side(models: Sequence[PipelineModel], rows: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Complete ``rows`` with every model's answer, so that one scan can judge them all; and those columns."""
-    answers = [f"_answer_{number}" for number in range(len(models))]
+    """Complete ``rows`` with every model's answer, so that one scan can judge them all; and those columns.
+
+    Leading stages that all models have in common, as those of one ``fit_each`` do, run only once.
+    """
+    given, answers = rows.columns, [f"_answer_{number}" for number in range(len(models))]
+    steps = zip(*(model.stages for model in models))
+    shared = [stages[0] for stages in takewhile(lambda stages: all(each is stages[0] for each in stages), steps)]
+    rows = _answering(shared).transform(rows)
     for model, answer in zip(models, answers):
-        scored = model.transform(rows)
+        scored = _answering(model.stages[len(shared) :]).transform(rows)
         output = PREDICTED_CLASS if isinstance(model.stages[-1], IndexToString) else PREDICTION
         rows = scored.select(*rows.columns, F.col(output).alias(answer))
-    return rows, [F.col(answer) for answer in answers]
+    return rows.select(*given, *answers), [F.col(answer) for answer in answers]
 
 
 def save_model(model: PipelineModel, folder: str) -> None:
@@ -86,6 +100,28 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(folder)
 
 
+def _fits_at_once(rows: DataFrame) -> int:
+    """Enough fits to keep the cores busy, and no more.
+
+    A tree learner caches a copy of the rows of its own, with a weight for every tree. On a large table, copies for
+    fits that only wait for cores would push each other out of memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(_MOST_FITS_AT_ONCE, math.ceil(_PARTITIONS_PER_CORE * cores / rows.rdd.getNumPartitions()))
+
+
+def _answering(stages: Sequence[Transformer]) -> PipelineModel:
+    """The stages as a model in which forests name the class without first making columns of their votes."""
+    return PipelineModel(
+        [
+            stage.copy({stage.rawPredictionCol: "", stage.probabilityCol: ""})
+            if isinstance(stage, RandomForestClassificationModel)
+            else stage
+            for stage in stages
+        ]
+    )
+
+
 def _transform(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """A plain linear model is applied as column arithmetic, which spares building a vector for every row."""
     match model.stages:

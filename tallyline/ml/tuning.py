@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import chain, product
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import Classifier
@@ -20,6 +20,9 @@ from tallyline.session import in_parallel, summary_frame
 TRAIN_SHARE = 0.8
 HELD_OUT = "_held_out"
 
+# Every task of a scan holds all of its models.
+_MODELS_PER_SCAN = 8
+
 Setting = Mapping[str, int | float | str]
 Family = tuple[Estimator, Sequence[Setting]]
 
@@ -89,12 +92,13 @@ def grid_search(
 
     with training_rows(marked, [*features, label, HELD_OUT]) as rows:
 
-        def validate(model: PipelineModel) -> float | None:
-            scored, (answer,) = side_by_side([model], rows.where(held_out))
-            return scored.agg(metric(F.col(label), answer)).first()[0]
+        def validate(batch: Sequence[PipelineModel]) -> Sequence[float | None]:
+            scored, answers = side_by_side(batch, rows.where(held_out))
+            return scored.agg(*(metric(F.col(label), answer) for answer in answers)).first()
 
         models = fit_each(rows.where(~held_out), candidates, features, label)
-        scores = iter(in_parallel(frame.sparkSession, validate, models))
+        batches = [models[start : start + _MODELS_PER_SCAN] for start in range(0, len(models), _MODELS_PER_SCAN)]
+        scores = chain.from_iterable(in_parallel(frame.sparkSession, validate, batches))
         trials = {name: [Trial(each, next(scores)) for each in settings] for name, (_, settings) in families.items()}
         best = {name: best_trial(trials[name], larger_is_better=classifies) for name in families}
         chosen = [_with_setting(learner, best[name].setting) for name, (learner, _) in families.items()]

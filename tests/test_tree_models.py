@@ -17,7 +17,7 @@ from tallyline.ml.tuning import fit_boosted, grid, grid_search, is_held_out
 from tallyline.operators.ad_features import FEATURES
 from tallyline.plans import ctr_model, species_model
 from tallyline.queries import ctr_models, sample_models
-from tallyline.session import summary_frame
+from tallyline.session import in_parallel, summary_frame
 from tallyline.sources.tables import CTR_TEST, CTR_TRAIN, FLOWER_MEASUREMENTS, FLOWER_SAMPLES
 from tests.brute_force import complete_rows, rmse
 from tests.comparing import assert_rows
@@ -161,6 +161,33 @@ def test_a_much_repeated_row_is_dealt_over_all_partitions(spark):
         assert sorted(row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()) == [250, 250, 251, 251]
 
 
+@pytest.mark.parametrize(("partitions", "fits"), [(1, 8), (4, 2), (9, 1)])
+def test_fewer_forests_are_fitted_at_once_as_the_table_grows(spark, monkeypatch, partitions, fits):
+    used = []
+
+    def noting_threads(session, action, items, threads=8):
+        used.append(threads)
+        return in_parallel(session, action, items, threads)
+
+    monkeypatch.setattr("tallyline.ml.models.in_parallel", noting_threads)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    rows = spark.range(0, 200, 1, partitions).selectExpr("id % 2 AS x", "string(id % 2) AS kind")
+    models = fit_each(rows, [learners.forest_classifier(trees, depth=1) for trees in (2, 3)], ["x"], "kind")
+    assert used == [fits] and [model.stages[2].getNumTrees for model in models] == [2, 3]
+
+
+def test_forests_scored_together_pack_their_features_once_and_answer_as_they_do_alone(spark):
+    rows = spark.range(0, 300, 1, 2).selectExpr("id % 17 AS x", "id % 5 AS y", "string((x + y) div 7) AS kind")
+    models = fit_each(rows, [learners.forest_classifier(2, depth) for depth in (1, 4)], ["x", "y"], "kind")
+    scored, answers = side_by_side(models, rows)
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("UDF(struct(") == 1
+    assert scored.columns[:-2] == rows.columns and not scored.where(answers[0] != answers[1]).isEmpty()
+    for model, answer in zip(models, answers):
+        alone = model.transform(rows)
+        assert "probability" in alone.columns
+        assert_rows(scored.select("x", "y", answer.alias("predicted")), alone.select("x", "y", "predicted"))
+
+
 def test_classes_are_numbered_by_frequency_and_limited(spark, monkeypatch):
     rows = summary_frame(spark, [(0, "common")] * 50 + [(x, "a rare one") for x in range(1, 11)], "x int, kind string")
     assert fit_pipeline(rows, learners.tree_classifier(), ["x"], "kind").stages[0].labels == ["common", "a rare one"]
