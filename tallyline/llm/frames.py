@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources import files
@@ -12,6 +13,7 @@ from tallyline.sources.parquet import store
 
 _SALTS = 4096
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
@@ -19,14 +21,13 @@ def staged(frame: DataFrame, purpose: str) -> DataFrame:
 
     Nothing reads the shuffles behind a written table again, so Spark is told to free their files right away.
     A job's local disk then has to hold its largest step and not the sum of all steps.
+
+    Rows go to Python in batches of about 4 MB. A task holds each batch several times over outside the JVM's heap,
+    so Spark's usual 10,000 rows of whole texts would cost an executor hundreds of MB.
     """
     spark = frame.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES, "false")
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _configured(spark, {_FREE_SHUFFLE_FILES: "true", _ARROW_BATCH_BYTES: "4000000"}):
         return store(frame, files.scratch_folder(spark, purpose))
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -66,3 +67,18 @@ def unpacked(frame: DataFrame, **added: Column) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often a lambda inside refers to it."""
     return F.transform(F.array(value), body)[0]
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -168,7 +168,8 @@ def _originals(rows: DataFrame, known: DataFrame) -> DataFrame:
     signed = rows.select("key", "doc_id", over_texts(bands, "array<long>").alias("bands"))
     different = signed.distinct().join(known, "doc_id", "left")
     rank = F.struct(F.col("toxic").isNull().alias("unlabelled"), "doc_id", "key", "toxic")
-    banded = different.select(rank.alias("rank"), F.posexplode("bands").alias("place", "band"))
+    # No list is empty. A plain explode would have Spark check that by hashing every text in a second Python worker.
+    banded = different.select(rank.alias("rank"), F.posexplode_outer("bands").alias("place", "band"))
     firsts = banded.groupBy("place", "band").agg(F.min("rank").alias("rank"))
     first_in_all = firsts.groupBy("rank").count().where(F.col("count") == _FAMILY_BANDS)
     return staged(first_in_all.select("rank.*").drop("unlabelled"), "toxicity-originals")

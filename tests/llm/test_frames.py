@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,19 @@ def test_a_failed_staging_leaves_the_session_as_it_was(spark):
     assert spark.conf.get(frames._FREE_SHUFFLE_FILES) == before
 
 
+def test_long_texts_reach_python_in_small_batches_while_a_table_is_staged(spark):
+    def measured(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    settings = spark.conf.getAll
+    texts = spark.range(0, 2000, 1, 1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    batches = frames.staged(texts.mapInArrow(measured, "rows long, bytes long"), "batches")
+    rows, largest = batches.agg(F.sum("rows"), F.max("bytes")).first()
+    assert rows == 2000 and largest < 5_000_000
+    assert spark.conf.getAll == settings
+
+
 def test_a_salted_lookup_keeps_hot_unknown_and_null_keys(spark):
     rows = [*(("hot", at) for at in range(50)), ("hot", 0), ("hot", None), ("unknown", 1), (None, 2)]
     values = table(spark, [("hot", 7), ("unused", 8)], "key string, value long")

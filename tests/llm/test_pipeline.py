@@ -49,6 +49,21 @@ def test_empty_tables_give_empty_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})).isEmpty()
 
 
+def test_no_step_of_the_toxicity_stage_needs_two_python_workers_in_a_task(spark, tmp_path, monkeypatch, capsys):
+    def explained_store(frame, folder):
+        frame.explain()
+        python_steps.append(len(re.findall("ArrowEvalPython|MapInArrow", capsys.readouterr().out)))
+        return store(frame, folder)
+
+    chance, python_steps = random.Random(2), []
+    docs = [{"doc_id": at, "text": prose(chance, 30) + " idiot scum" * (at % 2)} for at in range(20)]
+    labels = [{"doc_id": at, "toxic": at % 2} for at in range(10)]
+    data_dir = write_tables(tmp_path, {DOCUMENTS: docs, LABELS: labels})
+    monkeypatch.setattr(frames, "store", explained_store)
+    frames.staged(corpus_pipeline.drop_toxic(spark, DOCUMENTS.load(spark, data_dir), data_dir), "kept")
+    assert max(python_steps) == 1
+
+
 @pytest.mark.parametrize("query", [queries.source_mix, queries.benchmark_leaks, queries.url_verdicts])
 def test_native_operators_run_no_python_and_no_cross_join(spark, sample_dir, monkeypatch, capsys, query):
     def explained_store(frame, folder):
