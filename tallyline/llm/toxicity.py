@@ -37,8 +37,9 @@ from tallyline.llm.voters import (
     associated_terms,
     learned_lexicons,
     term_hits,
+    words_for,
 )
-from tallyline.llm.words import as_lists, count_pairs, over_texts, plain, slices, split_words
+from tallyline.llm.words import as_lists, count_pairs, over_texts, slices
 
 THRESHOLD = 0.5
 
@@ -70,7 +71,7 @@ class Features:
 
         Counts are damped by the root of the length, as a long text holds a few of any words by chance.
         """
-        words = split_words(plain(texts))
+        words = words_for(texts, self.terms)
         places, found = term_hits(words, self.terms)
         pool = np.unique(places[among(self.terms, self.pooled)[found]])
         different, _, _ = count_pairs(words.owners[pool], words.codes[pool])

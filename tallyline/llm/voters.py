@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.frames import staged
-from tallyline.llm.words import Words, count_pairs, plain, slices, split_words
+from tallyline.llm.words import Words, count_pairs, plain, sifted_words, slices, split_words
 
 # Common abusive English, by kind.
 ENGLISH_LEXICONS = {
@@ -76,7 +76,8 @@ class Voters:
 
     def ballots(self, texts: pa.Array) -> pa.Array:
         """For each text a number with one bit per voter."""
-        words, terms = split_words(plain(texts)), self.terms
+        terms = self.terms
+        words = words_for(texts, terms)
         places, found = term_hits(words, terms)
 
         def per_text(owners: np.ndarray) -> np.ndarray:
@@ -98,6 +99,12 @@ def among(terms: Sequence[str], lexicon: Sequence[str]) -> np.ndarray:
     return pc.is_in(pa.array(terms, pa.string()), pa.array(lexicon, pa.string())).to_numpy(zero_copy_only=False)
 
 
+def words_for(texts: pa.Array, terms: Sequence[str]) -> Words:
+    """The words of the texts that may fit one of ``terms``, with the number of all words in each text."""
+    stems = [term[:-1] for term in terms if term.endswith("*")]
+    return sifted_words(texts, [term for term in terms if not term.endswith("*")], stems)
+
+
 def term_hits(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each time that a word fits a term, the word's place in ``words`` and the term's in ``terms``."""
     wanted = pa.array(terms, words.vocabulary.type)
@@ -118,8 +125,7 @@ def associated_terms(
     The ``parts`` are counted one after the other, so local disk holds the shuffles of only one at a time. Terms
     are judged by their counts over all parts together.
     """
-    counted = [_term_counts(part) for part in parts]
-    counts = counted[0] if len(counted) == 1 else _summed(reduce(DataFrame.unionByName, counted))
+    counts = _term_counts(parts)
     tried, all_toxic, all_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
@@ -150,33 +156,62 @@ def learned_lexicons(examples: DataFrame, limit: int) -> dict[str, list[str]]:
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The words themselves, then their stems of each length; null where a word is too short."""
     yield vocabulary
-    lengths = pc.utf8_length(vocabulary)
     for length in _STEM_LENGTHS:
-        stems = pc.utf8_rpad(pc.utf8_slice_codeunits(vocabulary, 0, length), length + 1, "*")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield _stems(vocabulary, length)
+
 
+def _stems(vocabulary: pa.Array, length: int) -> pa.Array:
+    stems = pc.utf8_rpad(pc.utf8_slice_codeunits(vocabulary, 0, length), length + 1, "*")
+    return pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), length), stems, None)
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    weighted = examples.select("text", F.col("toxic").cast("double"))
-    return _summed(weighted.mapInArrow(_count_terms, "term string, toxic double, clean double"))
+
+def _term_counts(parts: Sequence[DataFrame]) -> DataFrame:
+    """``term``, ``toxic`` and ``clean`` for every word and stem in the parts.
+
+    A stem counts what its words do, less the surplus of texts that have too many of them. So stems are made once
+    for each different word of the corpus, and not again wherever the word occurs.
+    """
+    weighted = (part.select("text", F.col("toxic").cast("double")) for part in parts)
+    counted = (part.mapInArrow(_count_words, "term string, toxic double, clean double") for part in weighted)
+    totals = _summed(reduce(DataFrame.unionByName, [staged(_summed(part), "words") for part in counted]))
+    term = F.col("term")
+    stems = (
+        F.when(~term.endswith("*") & (F.length(term) >= length), F.concat(F.substring(term, 1, length), F.lit("*")))
+        for length in _STEM_LENGTHS
+    )
+    return staged(_summed(totals.withColumn("term", F.explode(F.array(term, *stems))).where(term.isNotNull())), "terms")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return staged(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of words, and as negative counts the surplus of stems.
+
+    Only words that crowd a stem within a text can crowd a longer one there, so each length has fewer to look at.
+    """
     for examples in (batch[part] for batch in batches for part in slices(batch["text"])):
         words, toxic = split_words(plain(examples["text"])), examples["toxic"].to_numpy()
+        vocabulary = words.vocabulary
         texts, codes, _ = count_pairs(words.owners, words.codes)
-        for form in _forms(words.vocabulary):
-            terms = form.dictionary_encode()
-            numbers = terms.indices.fill_null(-1).to_numpy()[codes]
-            present = np.flatnonzero(numbers >= 0)
-            owners, found, variants = count_pairs(texts[present], numbers[present])
-            weights = np.minimum(variants, _MOST_PER_TEXT)
-            totals = {
-                name: np.bincount(found, weights * shares[owners], len(terms.dictionary)).astype(float)
-                for name, shares in {"toxic": toxic, "clean": 1 - toxic}.items()
-            }
-            yield pa.record_batch({"term": terms.dictionary, **totals})
+        yield _totals(vocabulary, codes, toxic[texts], 1)
+        for length in _STEM_LENGTHS:
+            stems = _stems(vocabulary, length).dictionary_encode()
+            numbers = stems.indices.fill_null(-1).to_numpy()[codes]
+            _, groups, sizes = np.unique((texts << 32) + numbers, return_inverse=True, return_counts=True)
+            crowded = np.flatnonzero((sizes > _MOST_PER_TEXT)[groups] & (numbers >= 0))
+            if not len(crowded):
+                break
+            owners, found, variants = count_pairs(texts[crowded], numbers[crowded])
+            present, found = np.unique(found, return_inverse=True)
+            yield _totals(stems.dictionary.take(present), found, toxic[owners], _MOST_PER_TEXT - variants)
+            vocabulary, texts, codes = vocabulary.take(codes[crowded]), texts[crowded], np.arange(len(crowded))
+
+
+def _totals(terms: pa.Array, found: np.ndarray, toxic: np.ndarray, weights: np.ndarray | int) -> pa.RecordBatch:
+    totals = {
+        name: np.bincount(found, weights * shares, len(terms)).astype(float)
+        for name, shares in {"toxic": toxic, "clean": 1 - toxic}.items()
+    }
+    return pa.record_batch({"term": terms, **totals})

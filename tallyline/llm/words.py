@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 _SLICE_BYTES = 2 << 20
 _ROW_BYTES = 64
+_HEAD_BYTES = 8
+_SIEVE_BITS = 20
+_FIRST_BYTES = np.array([256**size - 1 for size in range(_HEAD_BYTES + 1)], np.uint64)
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _BLANK_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
@@ -40,6 +43,35 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[filled], owners, np.bincount(owners, minlength=len(texts)))
 
 
+def sifted_words(texts: pa.Array, whole: Sequence[str], prefixes: Sequence[str]) -> Words:
+    """The words of the ``plain`` texts that are among ``whole`` or start with one of ``prefixes``, and a few others.
+
+    Words are sifted by a hash of their first bytes, so most never become strings. ``counts`` covers them all.
+    """
+    offsets, content = _padded(plain(texts))
+    edges = np.flatnonzero(np.diff(content != ord(" "), prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    heads = _heads(content, starts, ends - starts)
+
+    bounds, spellings = _padded(pa.array([*whole, *prefixes], pa.string()))
+    sizes = np.diff(bounds) - _HEAD_BYTES
+    wanted = _heads(spellings, bounds[:-1], sizes)
+    widths = np.where(np.arange(len(sizes)) < len(whole), _HEAD_BYTES, np.minimum(sizes, _HEAD_BYTES))
+    passed = np.zeros(len(starts), bool)
+    for width in np.unique(widths).tolist():
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[_slots(wanted[widths == width], width)] = True
+        passed |= sieve.take(_slots(heads, width))
+
+    kept = np.flatnonzero(passed)
+    cuts = pa.py_buffer(np.append(edges, len(content)))
+    words_and_gaps = pa.LargeStringArray.from_buffers(len(edges), cuts, pa.py_buffer(content))
+    encoded = words_and_gaps.take(2 * kept).dictionary_encode()
+    firsts = np.searchsorted(edges, offsets) // 2
+    owners = np.searchsorted(firsts, kept, side="right") - 1
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, np.diff(firsts))
+
+
 def plain(texts: pa.Array) -> pa.Array:
     """The texts in lower case, with a space for everything but letters and digits. Null becomes empty."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _WIDE_PUNCTUATION, " ")
@@ -73,3 +105,24 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
     return F.arrow_udf(sliced, result_type)(F.make_valid_utf8(text))
+
+
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of the texts, each followed by enough spaces to read a head from anywhere in it."""
+    nothing, spaces = pa.array(["", " " * _HEAD_BYTES], pa.large_string())
+    _, offsets, content = pc.binary_join_element_wise(texts.cast(pa.large_string()), nothing, spaces).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+    return offsets, np.frombuffer(content, np.uint8, offsets[-1])
+
+
+def _heads(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The first bytes of each word as one number, with zeros beyond the word's end."""
+    from_each_byte = np.ndarray(max(0, len(content) - _HEAD_BYTES + 1), "<u8", content, strides=(1,))
+    return from_each_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+
+
+def _slots(heads: np.ndarray, width: int) -> np.ndarray:
+    slots = heads & _FIRST_BYTES[width]
+    slots *= np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(64 - _SIEVE_BITS)
+    return slots.view(np.int64)
