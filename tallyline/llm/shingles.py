@@ -15,12 +15,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyline.llm.frames import shuffle_partitions, text_fingerprint
-from tallyline.llm.words import as_lists, count_pairs, split_words
+from tallyline.llm.word_hashes import word_hashes
+from tallyline.llm.words import as_lists, count_pairs, word_spans
 
 SKETCH_WORDS = 8
 
@@ -31,7 +31,8 @@ _BLOCKS_PER_BUCKET = 2
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit numbers."""
     mixed = values * np.uint64(0x9E3779B97F4A7C15)
-    return mixed ^ (mixed >> np.uint64(32))
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,16 +40,17 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
     A text with fewer words has them all as one shingle, and one without words has none.
     """
-    words = split_words(pc.ascii_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
-    padded = np.concatenate([word_hashes, np.zeros(width, np.uint64)])
-    words_left = np.cumsum(words.counts)[words.owners] - np.arange(len(word_hashes))
-    hashes = np.zeros_like(word_hashes)
-    for shift in range(width):
-        hashes = scrambled(hashes + padded[shift : shift + len(hashes)] * (words_left > shift))
-    starts = (words_left >= width) | (words_left == words.counts[words.owners])
-    return words.owners[starts], hashes[starts]
+    words = word_spans(pc.ascii_lower(texts))
+    filled = np.flatnonzero(words.counts)
+    counts = words.counts[filled]
+    lengths = np.maximum(counts, width)
+    padded = np.insert(word_hashes(words), np.cumsum(counts).repeat(lengths - counts), 0)
+    hashes = scrambled(padded)
+    for shift in range(1, width):
+        hashes[:-shift] += padded[shift:]
+        hashes = scrambled(hashes)
+    overhanging = np.cumsum(lengths)[:, None] - np.arange(1, width)
+    return filled.repeat(lengths - width + 1), np.delete(hashes, overhanging.ravel())
 
 
 def ordered_sets(docs: DataFrame, corpus_bytes: int, width: int, least_shared: Fraction) -> DataFrame:

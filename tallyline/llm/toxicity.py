@@ -39,7 +39,7 @@ from tallyline.llm.voters import (
     term_hits,
     words_for,
 )
-from tallyline.llm.words import as_lists, count_pairs, over_texts, slices
+from tallyline.llm.words import CACHE_BYTES, as_lists, count_pairs, over_texts, slices
 
 THRESHOLD = 0.5
 
@@ -155,18 +155,7 @@ def _originals(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     Otherwise every word of a much copied toxic page would look toxic. Families are told by bands of MinHashes.
     """
-
-    def bands(texts: pa.Array) -> pa.Array:
-        owners, hashes = shingle_hashes(texts, width=5)
-        smallest = np.full((2 * _FAMILY_BANDS, len(texts)), np.iinfo(np.uint64).max)
-        starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        for minima in smallest:
-            hashes = scrambled(hashes)
-            minima[owners[starts]] = np.minimum.reduceat(hashes, starts)
-        paired = (scrambled(smallest[::2]) + smallest[1::2]).view(np.int64)
-        return as_lists(paired.T.ravel(), np.full(len(texts), _FAMILY_BANDS))
-
-    signed = rows.select("key", "doc_id", over_texts(bands, "array<long>").alias("bands"))
+    signed = rows.select("key", "doc_id", over_texts(_bands, "array<long>").alias("bands"))
     different = signed.distinct().join(known, "doc_id", "left")
     rank = F.struct(F.col("toxic").isNull().alias("unlabelled"), "doc_id", "key", "toxic")
     # No list is empty. A plain explode would have Spark check that by hashing every text in a second Python worker.
@@ -176,6 +165,18 @@ def _originals(rows: DataFrame, known: DataFrame) -> DataFrame:
     return staged(first_in_all.select("rank.*").drop("unlabelled"), "toxicity-originals")
 
 
+def _bands(texts: pa.Array) -> pa.Array:
+    smallest = np.full((2 * _FAMILY_BANDS, len(texts)), np.iinfo(np.uint64).max)
+    for part in slices(texts, CACHE_BYTES):
+        owners, hashes = shingle_hashes(texts[part], width=5)
+        starts = np.flatnonzero(np.diff(owners, prepend=-1) != 0)
+        for minima in smallest[:, part]:
+            hashes = scrambled(hashes)
+            minima[owners[starts]] = np.minimum.reduceat(hashes, starts)
+    paired = (scrambled(smallest[::2]) + smallest[1::2]).view(np.int64)
+    return as_lists(paired.T.ravel(), np.full(len(texts), _FAMILY_BANDS))
+
+
 def _with_beliefs(rows: DataFrame, beliefs: DataFrame) -> DataFrame:
     """One of ``rows`` for each of ``beliefs``. The same shuffle serves to drop repeats and to join."""
     return rows.dropDuplicates(["key"]).join(beliefs, "key")

@@ -89,8 +89,7 @@ class Voters:
         hits = np.unique(places)
         votes.append(per_text(count_pairs(words.owners[hits], words.codes[hits])[0]) > 1)
         votes.append(per_text(words.owners[hits]) > _DENSE_SHARE * words.counts)
-        for pattern in self.patterns.values():
-            votes.append(pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False))
+        votes.extend(_matches(texts, list(self.patterns.values())))
         return pa.array(sum(vote.astype(np.int32) << bit for bit, vote in enumerate(votes)))
 
 
@@ -153,6 +152,17 @@ def learned_lexicons(examples: DataFrame, limit: int) -> dict[str, list[str]]:
     return lexicons
 
 
+def _matches(texts: pa.Array, patterns: Sequence[str]) -> np.ndarray:
+    """For each pattern, which texts hold it. One search for all of them together rules out most texts."""
+    matches = np.zeros((len(patterns), len(texts)), bool)
+    either = pc.match_substring_regex(texts, "|".join(f"(?:{pattern})" for pattern in patterns))
+    places = pc.indices_nonzero(either).to_numpy()
+    suspects = texts.take(places)
+    for found, pattern in zip(matches, patterns):
+        found[places] = pc.match_substring_regex(suspects, pattern).to_numpy(zero_copy_only=False)
+    return matches
+
+
 def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
     """The words themselves, then their stems of each length; null where a word is too short."""
     yield vocabulary
@@ -173,13 +183,15 @@ def _term_counts(parts: Sequence[DataFrame]) -> DataFrame:
     """
     weighted = (part.select("text", F.col("toxic").cast("double")) for part in parts)
     counted = (part.mapInArrow(_count_words, "term string, toxic double, clean double") for part in weighted)
-    totals = _summed(reduce(DataFrame.unionByName, [staged(_summed(part), "words") for part in counted]))
+    totals, *others = (staged(_summed(part), "words") for part in counted)
+    if others:
+        totals = staged(_summed(reduce(DataFrame.unionByName, others, totals)), "words")
     term = F.col("term")
-    stems = (
-        F.when(~term.endswith("*") & (F.length(term) >= length), F.concat(F.substring(term, 1, length), F.lit("*")))
-        for length in _STEM_LENGTHS
-    )
-    return staged(_summed(totals.withColumn("term", F.explode(F.array(term, *stems))).where(term.isNotNull())), "terms")
+    words, surplus = totals.where(~term.endswith("*")), totals.where(term.endswith("*"))
+    length = F.explode(F.lit(list(_STEM_LENGTHS)))
+    beginnings = words.withColumns({"letters": F.length(term), "length": length}).where("length <= letters")
+    stems = beginnings.select(F.concat(F.left(term, "length"), F.lit("*")).alias("term"), "toxic", "clean")
+    return words.unionByName(staged(_summed(stems.unionByName(surplus)), "stems"))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -197,21 +209,43 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, codes, _ = count_pairs(words.owners, words.codes)
         yield _totals(vocabulary, codes, toxic[texts], 1)
         for length in _STEM_LENGTHS:
-            stems = _stems(vocabulary, length).dictionary_encode()
-            numbers = stems.indices.fill_null(-1).to_numpy()[codes]
-            _, groups, sizes = np.unique((texts << 32) + numbers, return_inverse=True, return_counts=True)
-            crowded = np.flatnonzero((sizes > _MOST_PER_TEXT)[groups] & (numbers >= 0))
-            if not len(crowded):
+            stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
+            numbers = stems.indices.to_numpy()
+            codes = _in_order_of_stems(texts, codes, numbers)
+            groups = texts << 32 | numbers[codes]
+            surplus = np.flatnonzero(groups[_MOST_PER_TEXT:] == groups[:-_MOST_PER_TEXT])
+            if not len(surplus):
                 break
-            owners, found, variants = count_pairs(texts[crowded], numbers[crowded])
-            present, found = np.unique(found, return_inverse=True)
-            yield _totals(stems.dictionary.take(present), found, toxic[owners], _MOST_PER_TEXT - variants)
-            vocabulary, texts, codes = vocabulary.take(codes[crowded]), texts[crowded], np.arange(len(crowded))
+            present, found = _used(stems.dictionary, numbers[codes[surplus]])
+            yield _totals(_stems(present, length), found, toxic[texts[surplus]], -1)
+            crowded = _distinct(surplus + np.arange(_MOST_PER_TEXT + 1)[:, None], len(codes))
+            texts, (vocabulary, codes) = texts[crowded], _used(vocabulary, codes[crowded])
+
+
+def _in_order_of_stems(texts: np.ndarray, codes: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """``codes`` with the words of a stem next to each other within each of the ascending ``texts``."""
+    order = np.sort(stems.astype(np.int64) << 32 | np.arange(len(stems))) & 0xFFFFFFFF
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return order[np.sort(texts << 32 | ranks[codes]) & 0xFFFFFFFF]
+
+
+def _used(vocabulary: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The entries that ``codes`` refer to, and the codes renumbered for them."""
+    used, renumbered = _distinct(codes, len(vocabulary)), np.empty(len(vocabulary), np.int64)
+    renumbered[used] = np.arange(len(used))
+    return vocabulary.take(used), renumbered[codes]
+
+
+def _distinct(numbers: np.ndarray, bound: int) -> np.ndarray:
+    seen = np.zeros(bound, bool)
+    seen[numbers] = True
+    return np.flatnonzero(seen)
 
 
-def _totals(terms: pa.Array, found: np.ndarray, toxic: np.ndarray, weights: np.ndarray | int) -> pa.RecordBatch:
+def _totals(terms: pa.Array, found: np.ndarray, toxic: np.ndarray, sign: int) -> pa.RecordBatch:
     totals = {
-        name: np.bincount(found, weights * shares, len(terms)).astype(float)
+        name: sign * np.bincount(found, shares, len(terms)).astype(float)
         for name, shares in {"toxic": toxic, "clean": 1 - toxic}.items()
     }
     return pa.record_batch({"term": terms, **totals})

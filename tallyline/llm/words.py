@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,13 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Arrays with a number for each word of this much text stay in the processor's cache.
+CACHE_BYTES = 256 << 10
+
 _SLICE_BYTES = 2 << 20
 _ROW_BYTES = 64
 _HEAD_BYTES = 8
 _SIEVE_BITS = 20
 _FIRST_BYTES = np.array([256**size - 1 for size in range(_HEAD_BYTES + 1)], np.uint64)
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_BLANK_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
+_PLAIN_ASCII = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
 
 
 class Words(NamedTuple):
@@ -33,6 +37,40 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+class Spans(NamedTuple):
+    """The words of several texts, left where they are in the texts' bytes.
+
+    Word ``i`` is ``content[edges[2 * i] : edges[2 * i + 1]]``. Text ``t`` has ``counts[t]`` words.
+    """
+
+    content: np.ndarray
+    edges: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        """Where each word starts."""
+        return self.edges[::2]
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of bytes in each word."""
+        return self.edges[1::2] - self.starts
+
+    def strings(self, places: np.ndarray) -> pa.Array:
+        """The words with the given numbers."""
+        if not len(places):
+            return pa.array([], pa.large_string())
+        buffers = pa.py_buffer(self.edges), pa.py_buffer(self.content)
+        return pa.LargeStringArray.from_buffers(len(self.edges) - 1, *buffers).take(2 * places)
+
+
+def word_spans(texts: pa.Array) -> Spans:
+    """The words that ``split_words`` finds, without making strings of them."""
+    offsets, content = _padded(texts.fill_null(""))
+    return _spans(offsets, content, (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r"))))
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space. A null text has none."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
@@ -48,36 +86,27 @@ def sifted_words(texts: pa.Array, whole: Sequence[str], prefixes: Sequence[str])
 
     Words are sifted by a hash of their first bytes, so most never become strings. ``counts`` covers them all.
     """
-    offsets, content = _padded(plain(texts))
-    edges = np.flatnonzero(np.diff(content != ord(" "), prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    heads = _heads(content, starts, ends - starts)
-
-    bounds, spellings = _padded(pa.array([*whole, *prefixes], pa.string()))
-    sizes = np.diff(bounds) - _HEAD_BYTES
-    wanted = _heads(spellings, bounds[:-1], sizes)
-    widths = np.where(np.arange(len(sizes)) < len(whole), _HEAD_BYTES, np.minimum(sizes, _HEAD_BYTES))
-    passed = np.zeros(len(starts), bool)
-    for width in np.unique(widths).tolist():
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[_slots(wanted[widths == width], width)] = True
-        passed |= sieve.take(_slots(heads, width))
-
-    kept = np.flatnonzero(passed)
-    cuts = pa.py_buffer(np.append(edges, len(content)))
-    words_and_gaps = pa.LargeStringArray.from_buffers(len(edges), cuts, pa.py_buffer(content))
-    encoded = words_and_gaps.take(2 * kept).dictionary_encode()
-    firsts = np.searchsorted(edges, offsets) // 2
-    owners = np.searchsorted(firsts, kept, side="right") - 1
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), owners, np.diff(firsts))
+    texts, sift = plain(texts), _sifter(tuple(whole), tuple(prefixes))
+    kept, owners, counts = [], [], []
+    for part in [*slices(texts, CACHE_BYTES)] or [slice(0, 0)]:
+        offsets, content = _padded(texts[part])
+        words = _spans(offsets, content, content != ord(" "))
+        places = sift(words)
+        kept.append(words.strings(places))
+        owners.append(part.start + np.searchsorted(np.cumsum(words.counts), places, side="right"))
+        counts.append(words.counts)
+    encoded = pa.concat_arrays(kept).dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(owners), np.concatenate(counts))
 
 
 def plain(texts: pa.Array) -> pa.Array:
     """The texts in lower case, with a space for everything but letters and digits. Null becomes empty."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _WIDE_PUNCTUATION, " ")
-    _, offsets, content = lowered.buffers()
-    blanked = pa.py_buffer(content.to_pybytes().translate(_BLANK_PUNCTUATION))
-    return pa.Array.from_buffers(lowered.type, len(lowered), [None, offsets, blanked])
+    texts = texts.fill_null("")
+    wide = pc.invert(pc.string_is_ascii(texts))
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts.filter(wide)), _WIDE_PUNCTUATION, " ")
+    _, offsets, content = pc.replace_with_mask(texts, wide, lowered).buffers()
+    blanked = pa.py_buffer(content.to_pybytes().translate(_PLAIN_ASCII))
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, blanked])
 
 
 def count_pairs(owners: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,10 +120,10 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about 2 MB, which bound the working memory whatever the size of a batch."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about ``size`` bytes, which bound the working memory whatever the size of a batch."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -107,6 +136,38 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text:
     return F.arrow_udf(sliced, result_type)(F.make_valid_utf8(text))
 
 
+def eight_bytes(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The eight bytes from each of ``starts`` as one number, the first byte lowest."""
+    return np.ndarray(max(0, len(content) - _HEAD_BYTES + 1), "<u8", content, strides=(1,))[starts]
+
+
+@lru_cache(maxsize=1)
+def _sifter(whole: tuple[str, ...], prefixes: tuple[str, ...]) -> Callable[[Spans], np.ndarray]:
+    """A sieve for each length of prefix, behind one on the fewest bytes that spares them most words."""
+    bounds, spellings = _padded(pa.array([*whole, *prefixes], pa.string()))
+    sizes = np.diff(bounds) - _HEAD_BYTES
+    wanted = _heads(spellings, bounds[:-1], sizes)
+    widths = np.where(np.arange(len(sizes)) < len(whole), _HEAD_BYTES, np.minimum(sizes, _HEAD_BYTES))
+    narrowest = widths.min(initial=_HEAD_BYTES)
+    coarse = _sieve(wanted, narrowest)
+    fine = {width: _sieve(wanted[widths == width], width) for width in np.unique(widths).tolist()}
+
+    def sift(words: Spans) -> np.ndarray:
+        heads = _heads(words.content, words.starts, words.sizes)
+        places = np.flatnonzero(coarse.take(_slots(heads, narrowest)))
+        heads, passed = heads[places], np.zeros(len(places), bool)
+        for width, sieve in fine.items():
+            passed |= sieve.take(_slots(heads, width))
+        return places[passed]
+
+    return sift
+
+
+def _spans(offsets: np.ndarray, content: np.ndarray, in_word: np.ndarray) -> Spans:
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    return Spans(content, edges, np.diff(np.searchsorted(edges, offsets) // 2))
+
+
 def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and bytes of the texts, each followed by enough spaces to read a head from anywhere in it."""
     nothing, spaces = pa.array(["", " " * _HEAD_BYTES], pa.large_string())
@@ -117,8 +178,13 @@ def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _heads(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The first bytes of each word as one number, with zeros beyond the word's end."""
-    from_each_byte = np.ndarray(max(0, len(content) - _HEAD_BYTES + 1), "<u8", content, strides=(1,))
-    return from_each_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+    return eight_bytes(content, starts) & _FIRST_BYTES.take(sizes, mode="clip")
+
+
+def _sieve(heads: np.ndarray, width: int) -> np.ndarray:
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[_slots(heads, width)] = True
+    return sieve
 
 
 def _slots(heads: np.ndarray, width: int) -> np.ndarray:
