@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 from itertools import takewhile
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
@@ -29,6 +30,10 @@ _PARTS_OF_A_SAVED_MODEL = frozenset({"metadata", "stages"})
 _MOST_FITS_AT_ONCE = 8
 _PARTITIONS_PER_CORE = 4
 
+# Fits run where their rows are cached. With one copy, the executor that happened to cache the most holds up every
+# fit; a second lets a freer one take the work. Serialized, the copies are compressed.
+_SHARED_BY_FITS = StorageLevel.MEMORY_AND_DISK_2
+
 
 def fit_pipeline(frame: DataFrame, learner: Estimator, features: Sequence[str], label: str) -> PipelineModel:
     """Fit ``learner`` on the complete rows of ``frame``, as one model that takes the plain feature columns."""
@@ -53,7 +58,7 @@ def fit_each(
         before, after, label = [numbering, *before], [naming], CLASS_NUMBER
 
     prepared = PipelineModel(before).transform(rows).drop(*features)
-    with persisted(prepared) if len(learners) > 1 else nullcontext():
+    with persisted(prepared, _SHARED_BY_FITS) if len(learners) > 1 else nullcontext():
         threads = _fits_at_once(prepared) if len(learners) > 1 else 1
         fitted = in_parallel(
             rows.sparkSession, lambda learner: learner.copy().setLabelCol(label).fit(prepared), learners, threads

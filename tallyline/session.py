@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,12 +34,12 @@ def open_session(
 
 
 @contextmanager
-def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+def persisted(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Cache ``frame`` inside the block. Its lineage stays, so blocks of a lost executor are rebuilt."""
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:

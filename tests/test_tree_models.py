@@ -176,6 +176,24 @@ def test_fewer_forests_are_fitted_at_once_as_the_table_grows(spark, monkeypatch,
     assert used == [fits] and [model.stages[2].getNumTrees for model in models] == [2, 3]
 
 
+def test_forests_fitted_together_share_rows_cached_twice_and_grow_as_they_do_alone(spark, monkeypatch):
+    forests, given = [learners.forest_classifier(3, depth) for depth in (2, 4)], []
+    fit = type(forests[0]).fit
+
+    def noting_storage(learner, prepared):
+        given.append((prepared, prepared.storageLevel))
+        return fit(learner, prepared)
+
+    monkeypatch.setattr(type(forests[0]), "fit", noting_storage)
+    rows = spark.range(0, 300, 1, 3).selectExpr("id % 17 AS x", "id % 5 AS y", "string((x + y) div 7) AS kind")
+    together = fit_each(rows, forests, ["x", "y"], "kind")
+    assert [(level.replication, level.deserialized) for _, level in given] == [(2, False)] * 2
+    assert not any(prepared.storageLevel.useMemory for prepared, _ in given)
+    for forest, model in zip(forests, together):
+        (alone,) = fit_each(rows, [forest], ["x", "y"], "kind")
+        assert model.transform(rows).collect() == alone.transform(rows).collect()
+
+
 def test_forests_scored_together_pack_their_features_once_and_answer_as_they_do_alone(spark):
     rows = spark.range(0, 300, 1, 2).selectExpr("id % 17 AS x", "id % 5 AS y", "string((x + y) div 7) AS kind")
     models = fit_each(rows, [learners.forest_classifier(2, depth) for depth in (1, 4)], ["x", "y"], "kind")
