toxicity_scores: count terms where the texts are read

Symptom: Fitting the toxicity model shuffled 2.3 times its input, 1,172 MB written and read for 0.51 GB of documents.
Evidence: 565 MB were whole texts moved only to meet one posterior each, and 384 MB were word counts summed in four parts and then again; the documents were scanned 9 times.
Fix: Shuffle the posteriors to the position of their text and zip them with the file scan, so words are counted once, in place, with no new broadcast. Input that is not a plain file scan keeps the join in four parts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 692 -> 672 s, shuffle 1.28 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 8.30 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2876 -> 2703 s, shuffle 10.22 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 91.80 -> 79.53 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 421 -> 412 s, shuffle 0.50 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 79 -> 79 MB.

@@ -14,6 +14,7 @@ both labels counts as toxic. Without labels the given voters work alone. An empt
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tallyline.functions.sampling import uniform_draw
 from tallyline.llm.frames import staged
 from tallyline.llm.label_model import LabelModel, fit_label_model, logistic
+from tallyline.llm.scans import is_file_scan, joined_in_place
 from tallyline.llm.shingles import scrambled, shingle_hashes
 from tallyline.llm.voters import (
     ENGLISH_LEXICONS,
@@ -136,7 +138,8 @@ def fit_toxicity(
     posterior = F.coalesce(F.col("toxic").cast("double"), F.arrow_udf(posteriors, "double")("ballot"))
     beliefs = originals.join(ballots.distinct(), "key").select("key", posterior.alias("toxic"))
     beliefs = staged(beliefs, "toxicity-posteriors")
-    leaning = associated_terms(_texts_in_parts(rows, beliefs), least_odds=8, least_evidence=0.8, limit=max_terms)
+    with _texts_in_parts(rows, beliefs) as parts:
+        leaning = associated_terms(parts, least_odds=8, least_evidence=0.8, limit=max_terms)
     features = Features(sorted({*voters.terms, *(found.term for found in leaning)}), voters.terms)
     return ToxicityModel(voters, label_model, features, *_fit_classifier(rows, beliefs, features))
 
@@ -182,10 +185,19 @@ def _with_beliefs(rows: DataFrame, beliefs: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["key"]).join(beliefs, "key")
 
 
-def _texts_in_parts(rows: DataFrame, beliefs: DataFrame) -> list[DataFrame]:
-    """``text`` and ``toxic`` for all of ``beliefs``, in disjoint parts, so that no shuffle holds the whole corpus."""
+@contextmanager
+def _texts_in_parts(rows: DataFrame, beliefs: DataFrame) -> Iterator[list[DataFrame]]:
+    """``text`` and ``toxic`` for all of ``beliefs``, in disjoint parts, so that no shuffle holds the whole corpus.
+
+    Texts that come straight from files meet their beliefs where they are read, so they need only one part.
+    """
     texts = rows.select("key", F.make_valid_utf8("text").alias("text"))
-    return [_with_beliefs(texts.where(F.pmod("key", _CORPUS_PARTS) == part), beliefs) for part in range(_CORPUS_PARTS)]
+    if is_file_scan(texts):
+        with joined_in_place(texts, beliefs, "key") as whole:
+            yield [whole]
+    else:
+        parts = (texts.where(F.pmod("key", _CORPUS_PARTS) == part) for part in range(_CORPUS_PARTS))
+        yield [_with_beliefs(part, beliefs) for part in parts]
 
 
 def _fit_to_votes(ballots: DataFrame, anchors: DataFrame, voters: Voters) -> LabelModel:

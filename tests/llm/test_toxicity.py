@@ -112,6 +112,47 @@ def test_no_step_of_a_fit_shuffles_half_of_the_corpus(spark, monkeypatch):
     assert 0 < max(steps) < whole_corpus / 2
 
 
+def test_texts_in_files_are_not_shuffled_and_others_only_in_parts(spark, monkeypatch):
+    chance, session, shuffled = random.Random(7), spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def store_and_measure(frame, folder):
+        session.conf.set(frames._FREE_SHUFFLE_FILES, "false")
+        earlier = shuffle_files(spark)
+        stored = store(frame, folder)
+        shuffled.append(sum(map(os.path.getsize, shuffle_files(spark) - earlier)))
+        return stored
+
+    def steps_of_fit(docs):
+        shuffled.clear()
+        toxicity.fit_toxicity(docs, table(session, [], LABELLED))
+        return shuffled
+
+    monkeypatch.setattr(frames, "store", store_and_measure)
+    vocabulary = words(chance, 200)
+    in_memory = table(session, enumerate(" ".join(chance.choices(vocabulary, k=4000)) for _ in range(200)))
+    in_files = frames.staged(in_memory.repartition(4, "doc_id"), "corpus")
+    (whole_corpus,) = shuffled
+    assert 0 < sum(steps_of_fit(in_files)) < whole_corpus / 10
+    assert 0 < max(steps_of_fit(in_memory)) < whole_corpus / 2
+
+
+def test_texts_in_files_give_the_same_model_with_nulls_and_repeats(spark):
+    chance, insults = random.Random(8), ["you idiot", "pathetic", "scum", "shut up", "stupid"]
+    texts = [prose(chance, 20) for _ in range(200)]
+    texts += [" ".join([prose(chance, 20), *chance.sample(insults, 3), "blorft"]) for _ in range(40)]
+    odd = [(None, None), (None, "no id"), (3, "a second text"), (300, None), (301, ""), (302, texts[-1])]
+    rows = [*enumerate(texts), *odd, *odd, *[(303, "you idiot, pathetic scum with a teapot")] * 50]
+    chance.shuffle(rows)
+    docs, labels = table(spark, rows), table(spark, [(0, 0), (3, 0), (200, 1), (201, None), (None, 1)], LABELLED)
+    shuffled = toxicity.fit_toxicity(docs, labels)
+    in_place = toxicity.fit_toxicity(frames.staged(docs.repartition(3), "corpus"), labels)
+    assert in_place.features == shuffled.features
+    assert "blorft" in in_place.features.terms and "teapot" not in in_place.features.terms
+    assert [*in_place.weights, in_place.intercept] == pytest.approx([*shuffled.weights, shuffled.intercept], abs=1e-6)
+
+
 def test_terms_counted_in_parts_lean_as_they_do_counted_at_once(spark):
     chance = random.Random(6)
     rows = [(prose(chance, 10), 0.0) for _ in range(300)] + [(f"{prose(chance, 10)} blorft", 0.75) for _ in range(6)]
