@@ -27,9 +27,11 @@ def store(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Da
     return read_stored(frame.sparkSession, folder, frame.schema)
 
 
-def store_all(spark: SparkSession, frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``store`` each frame in the subfolder of its name, side by side."""
-    stored = in_parallel(spark, lambda name: store(frames[name], files.join(folder, name)), frames)
+def store_all(
+    spark: SparkSession, frames: Mapping[str, DataFrame], folder: str, threads: int = 8
+) -> dict[str, DataFrame]:
+    """``store`` each frame in the subfolder of its name, up to ``threads`` of them side by side."""
+    stored = in_parallel(spark, lambda name: store(frames[name], files.join(folder, name)), frames, threads)
     return dict(zip(frames, stored))
 
 

@@ -59,13 +59,17 @@ class IngestOnce(StreamingJob):
         return self.read()
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
-        """``batch`` has the deliveries, and for each of their event ids a row that tells whether it ``is_new``."""
-        with persisted(batch):
-            firsts = batch.where("is_new").select("delivery_id", "is_new")
-            deliveries = batch.where(F.col("is_new").isNull()).drop("is_new").join(firsts, "delivery_id", "left")
+        """``batch`` has the deliveries, and for each of their event ids a row that tells whether it ``is_new``.
+
+        It is cached by delivery id, so one shuffle serves both sides of the join and both outputs.
+        """
+        with persisted(batch.where("is_new IS NOT FALSE").repartition("delivery_id")) as rows:
+            firsts = rows.where("is_new").select("delivery_id", "is_new")
+            deliveries = rows.where(F.col("is_new").isNull()).drop("is_new").join(firsts, "delivery_id", "left")
             is_stored = F.col("event_id").isNull() | F.col("is_new").isNotNull()
             outputs = {
                 f"{name}/batch={number}": deliveries.where(test).select(self.source.schema.names).hint("rebalance")
                 for name, test in {"log": is_stored, "resent": ~is_stored}.items()
             }
-            store_all(self.spark, outputs, self.folder)
+            # The first write fills the cache for the second. Side by side, each would build it.
+            store_all(self.spark, outputs, self.folder, threads=1)

@@ -194,10 +194,11 @@ def test_a_file_dated_a_month_back_still_counts_once(spark, feed, tmp_path):
         assert feed.deliver(job, AD_EVENTS, [event()]).first().events == events
 
 
-def test_only_the_first_delivery_of_an_event_is_stored_across_restarts_and_repeats(spark, feed):
-    def delivery(number, event_id, hours, **changes):
-        return {"delivery_id": number, "event_id": event_id, "arrival_time": NOON + hours * HOUR, **event(**changes)}
+def delivery(number, event_id, hours, **changes):
+    return {"delivery_id": number, "event_id": event_id, "arrival_time": NOON + hours * HOUR, **event(**changes)}
+
 
+def test_only_the_first_delivery_of_an_event_is_stored_across_restarts_and_repeats(spark, feed):
     job = IngestOnce(spark, feed.folder)
     first = [delivery(1, 7, 1), delivery(3, 7, 0), delivery(2, 7, 0, ad_cost=1.0), delivery(4, 8, 0), delivery(5, None, 0)]
     later = [delivery(6, 7, 9000), delivery(0, 8, -1), delivery(7, None, 0), delivery(8, 9, 9000)]
@@ -208,3 +209,29 @@ def test_only_the_first_delivery_of_an_event_is_stored_across_restarts_and_repea
     assert_rows(job.read(), [row.values() for row in first + later if row["delivery_id"] in stored])
     assert_rows(job.resent(), [row.values() for row in first + later if row["delivery_id"] not in stored])
     assert AD_EVENTS.read(spark, f"{feed.folder}/log").count() == len(stored)
+
+
+def test_deliveries_with_null_or_repeated_ids_and_an_empty_file_are_taken_in(spark, feed):
+    job = IngestOnce(spark, feed.folder)
+    stored = [*[delivery(1, 7, 0)] * 2, delivery(1, 7, 5, ad_cost=None), *[delivery(None, None, 0)] * 2]
+    resent = [*[delivery(2, 7, 1)] * 2, delivery(None, 8, 0)]
+    later = [delivery(1, 7, 0), delivery(3, 8, 9)]
+    for rows in (stored + resent, [], later):
+        feed.deliver(job, AD_DELIVERIES, rows)
+    assert_rows(job.read(), [row.values() for row in stored])
+    assert_rows(job.resent(), [row.values() for row in resent + later])
+
+
+def test_a_batch_of_deliveries_is_shuffled_once_for_both_outputs(spark, tmp_path):
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write(tmp_path / "inbox" / "0.parquet", AD_DELIVERIES, [delivery(number, number % 40, 0) for number in range(50)])
+    job = IngestOnce(session, str(tmp_path / "job"))
+    query = job.follow(str(tmp_path / "inbox"))
+    query.awaitTermination()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = {stage for ran in jobs for stage in ran.stageIds if tracker.getStageInfo(stage).numCompletedTasks}
+    # One shuffle by event id, one by delivery id, and the two writes.
+    assert len(stages) == 4
+    assert (job.read().count(), job.resent().count()) == (40, 10)
